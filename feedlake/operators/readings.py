@@ -62,7 +62,8 @@ def _poll_values(typed: DataFrame) -> DataFrame:
     n_values, n_rows = F.count(v), F.count(F.lit(1))
     return (typed.groupBy("site_id", "reading_time", "run_ts", "request_id")
             .agg(F.max(v).alias("value"),
-                 ((F.min(v) < F.max(v)) | ((n_values > 0) & (n_values < n_rows))).alias("ambiguous")))
+                 F.coalesce((F.min(v) < F.max(v)) | ((n_values > 0) & (n_values < n_rows)),
+                            F.lit(False)).alias("ambiguous")))
 
 
 def ambiguous_pairs(typed: DataFrame) -> DataFrame:
@@ -82,6 +83,15 @@ def newest_per_key(rows: DataFrame, keys: list[str], values: list[str],
     return rows.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in [*order, *values]])
 
 
+def unambiguous_polls(typed: DataFrame) -> DataFrame:
+    """One row per (site, reading_time, poll) with the poll's value, ambiguous pairs removed.
+
+    Shuffled once on ``(site_id, reading_time)``, so later per-key windows and
+    aggregations on those keys need no further exchange.
+    """
+    return _poll_values(typed.repartition("site_id", "reading_time")).where(~F.col("ambiguous")).drop("ambiguous")
+
+
 def current_state(typed: DataFrame, time_name: str = "reading_time", value_name: str = "value") -> DataFrame:
     """The current-state table from a set of polls: each key's value from its newest poll.
 
@@ -90,8 +100,7 @@ def current_state(typed: DataFrame, time_name: str = "reading_time", value_name:
     newest-poll pick then both run inside those partitions. Output: site_id,
     ``time_name``, ``value_name``, updated_at (the poll's run_ts) and request_id.
     """
-    per_poll = _poll_values(typed.repartition("site_id", "reading_time")).where(~F.col("ambiguous"))
-    best = newest_per_key(per_poll, ["site_id", "reading_time"], ["value"])
+    best = newest_per_key(unambiguous_polls(typed), ["site_id", "reading_time"], ["value"])
     return best.select("site_id", F.col("reading_time").alias(time_name), F.col("value").alias(value_name),
                        F.col("run_ts").alias("updated_at"), "request_id")
 

@@ -63,7 +63,8 @@ def readings_validation(energy: DataFrame, power: DataFrame) -> DataFrame:
     w = Window.partitionBy(*keys)
     v = F.col("value")
     n_values = F.count(v).over(w)
-    ambiguous = (F.min(v).over(w) < F.max(v).over(w)) | ((n_values > 0) & (n_values < F.count(F.lit(1)).over(w)))
+    ambiguous = F.coalesce((F.min(v).over(w) < F.max(v).over(w))
+                           | ((n_values > 0) & (n_values < F.count(F.lit(1)).over(w))), F.lit(False))
     valid = valid_local_time("reading_time")
     reason = (F.when(~valid, F.lit("bad_time"))
               .when(ambiguous, F.lit("ambiguous_time"))
