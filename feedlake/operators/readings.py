@@ -130,13 +130,17 @@ def production_log(typed: DataFrame, marks: DataFrame | None = None, lookback_ho
     earlier = (Window.partitionBy("site_id").orderBy("run_ts", "request_id")
                .rowsBetween(Window.unboundedPreceding, -1))
     polls = polls.withColumn("_mark", F.max("_top").over(earlier))
+    stored = F.lit(None).cast("timestamp_ntz")
     if marks is not None:
-        polls = (polls.join(marks.select("site_id", F.col("mark").alias("_stored")), "site_id", "left")
-                 .withColumn("_mark", F.greatest("_mark", "_stored")).drop("_stored"))
+        polls = polls.join(marks.select("site_id", F.col("mark").alias("_stored")), "site_id", "left")
+        stored = F.col("_stored")
+    if on_empty == "none":
+        # a log that has not started never starts: only sites with stored rows take polls
+        polls = polls.where(stored.isNotNull())
+    polls = polls.withColumn("_mark", F.greatest("_mark", stored))
     rows = cand.join(polls.select("site_id", "request_id", "_mark"), ["site_id", "request_id"], "inner")
     keep = F.col("reading_time") >= shift_hours(F.col("_mark"), -lookback_hours)
-    empty_rule = F.lit(on_empty == "all")
-    rows = rows.where(F.when(F.col("_mark").isNull(), empty_rule).otherwise(keep))
+    rows = rows.where(F.col("_mark").isNull() | keep)
     return rows.select("site_id", F.col("reading_time").alias("production_time"),
                        F.col("value").alias("production"), F.col("run_ts").alias("time_inserted"),
                        "request_id")

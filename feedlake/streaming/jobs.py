@@ -21,9 +21,13 @@ from feedlake.streaming import sinks
 
 def read_landing_stream(spark: SparkSession, base_dir: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table (``{name}.parquet`` files in ``base_dir``) as a streaming DataFrame."""
+    """A landing table as a streaming DataFrame: the ``{name}*.parquet`` files in ``base_dir``.
+
+    New files dropped into the folder (for example ``energy_readings-0042.parquet``)
+    are picked up by later micro-batches.
+    """
     reader = (spark.readStream.schema(schemas.LANDING[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
