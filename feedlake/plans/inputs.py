@@ -22,7 +22,7 @@ def fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parsed_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pl.parse_payloads(read_landing(spark, base_dir, "forecast_payloads"))
+    return pl.parse_payloads(read_landing(spark, base_dir, "forecast_payloads", spread=True))
 
 
 def five_day_flat(spark: SparkSession, base_dir: str, with_position: bool = False) -> DataFrame:

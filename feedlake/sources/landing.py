@@ -11,13 +11,30 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_landing(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_landing(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One landing table (``sites``, ``energy_readings``, ...) from ``base_dir``.
 
     The schema is declared, so the scan never infers and filters and column
-    selections made later are pushed into the Parquet reader.
+    selections made later are pushed into the Parquet reader. With ``spread`` a scan
+    that yields too few splits to use the cluster is spread over the default
+    parallelism (see ``spread_scan``).
     """
-    return spark.read.schema(schemas.LANDING[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(schemas.LANDING[name]).parquet(table_path(base_dir, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the default parallelism when it has fewer than half as many splits.
+
+    A landing file written as one row group is read by a single task, which would
+    leave the per-row work before the first shuffle (JSON parsing, text checks) on
+    one core. Large inputs arrive as many files and splits and are left as they are,
+    so this adds no exchange at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -74,11 +74,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     is_five = F.col("provider") == F.lit(FIVE_DAY)
     is_daily = F.col("provider") == F.lit(DAILY)
-    parsed = payloads.select(
-        "request_id", "site_id", "provider", "run_ts", "http_status", "body",
+    # The parse is wrapped in a one-element explode: the generator is an optimizer
+    # barrier, so each body is parsed once instead of once per check that reads it.
+    both = F.struct(
         F.when(is_five & (F.col("http_status") == 200), _parse(body, schemas.FIVE_DAY_BODY)).alias("five_day"),
-        F.when(is_daily & (F.col("http_status") == 200), _parse(body, schemas.DAILY_BODY)).alias("daily"),
-    )
+        F.when(is_daily & (F.col("http_status") == 200), _parse(body, schemas.DAILY_BODY)).alias("daily"))
+    parsed = (payloads.select("request_id", "site_id", "provider", "run_ts", "http_status", "body",
+                              F.explode(F.array(both)).alias("_p"))
+              .select("request_id", "site_id", "provider", "run_ts", "http_status", "body",
+                      "_p.five_day", "_p.daily"))
     five, daily = F.col("five_day"), F.col("daily")
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
