@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import floor_hour, ntz
-from feedlake.operators import energy, forecast_reports, forecasts, quality, readings
+from feedlake.operators import energy, forecast_reports, forecasts, geo, models, quality, readings
 from feedlake.plans import inputs
 from feedlake.sources.landing import read_landing
 
 STALE_AS_OF = "2025-11-04 00:00:00"
 HEAVY_SHARE = 0.01
+PROXIMITY_KM = 25.0
+# The energy model trains on days before the cut and predicts the rest; a day is a
+# label only when nearly all its quarter hours have a value.
+MODEL_CUT_DAY = "2025-10-27"
+MODEL_MIN_COMPLETENESS = 0.9
 
 
 def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,3 +195,27 @@ def energy_vs_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily energy beside the date's latest forecast and daylight."""
     return forecast_reports.energy_vs_weather(_daily(spark, base_dir), _combined(spark, base_dir),
                                               inputs.sites(spark, base_dir))
+
+
+def site_proximity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of sites chained by neighbours within 25 km."""
+    return geo.proximity_groups(inputs.sites(spark, base_dir), PROXIMITY_KM)
+
+
+def daily_energy_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict each site's daily energy from forecasts known before the day, for the last days of the span."""
+    daily = _daily(spark, base_dir)
+    labels = daily.where(F.col("completeness") >= MODEL_MIN_COMPLETENESS).select("site_id", "day", "energy_kwh")
+    feats = models.forecast_features(labels, inputs.five_day_history(spark, base_dir),
+                                     inputs.daily_history(spark, base_dir), inputs.sites(spark, base_dir))
+    return models.train_and_predict(labels, feats, MODEL_CUT_DAY)
+
+
+def site_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of sites with similar normalised hour-of-day production profiles."""
+    return models.profile_clusters(models.hourly_profiles(inputs.energy_current(spark, base_dir)))
+
+
+def reading_anomaly_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter-hour energy readings implausible for the site's capacity, the time of day or their neighbours."""
+    return models.anomaly_flags(inputs.energy_current(spark, base_dir), inputs.sites(spark, base_dir))
