@@ -10,7 +10,7 @@ import pytest
 from feedlake.plans import forecast_jobs, reading_jobs
 from feedlake.plans.cycle import Store
 from feedlake.streaming import jobs, sinks
-from tests.oracle import normalise
+from tests.sql_check import normalise
 
 
 def land_in_pieces(src_dir, name, dest, pieces, reverse=False):
