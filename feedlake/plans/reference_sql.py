@@ -536,6 +536,74 @@ FROM later b JOIN first_poll f ON b.site_id = f.site_id AND b.request_id = f.req
 LEFT JOIN marks m ON m.site_id = b.site_id
 WHERE b.value IS NOT NULL AND (m.mark IS NULL OR b.reading_time >= m.mark - INTERVAL 4 HOUR)"""
 
+# ---------------------------------------------------------------- sinks, streams and cycle counts
+LAND_RAW_PAYLOADS = "SELECT request_id, site_id, provider, run_ts, http_status, body FROM forecast_payloads"
+
+MULTI_SINK_FANOUT = "WITH " + _FLAT5 + """
+SELECT 'primary' AS store, * FROM hist5
+UNION ALL
+SELECT 'fallback', * FROM hist5"""
+
+STREAM_SNAPSHOT_INGEST = "WITH " + _CHECKED + """
+SELECT request_id, provider, run_ts AS time_recorded,
+       CAST(CASE provider WHEN 'five_day' THEN json_array_length(body::JSON->'DailyForecasts')
+                          ELSE json_array_length(body::JSON->'daily') END AS BIGINT) AS rows_appended
+FROM checked WHERE reason IS NULL AND provider IN ('five_day', 'daily')"""
+
+# Runs of failures by the difference of two row numbers (gaps and islands).
+STREAM_FAILURE_STREAKS = """WITH o AS (
+  SELECT *, http_status IS NULL OR http_status <> 200 AS failed,
+         row_number() OVER (PARTITION BY site_id, feed ORDER BY run_ts, request_id) AS rn
+  FROM fetch_log),
+f AS (SELECT *, rn - row_number() OVER (PARTITION BY site_id, feed ORDER BY run_ts, request_id) AS grp
+      FROM o WHERE failed)
+SELECT site_id, feed, min(run_ts) AS first_failed, max(run_ts) AS last_failed, count(*) AS failures,
+       arg_min(request_id, (run_ts, request_id)) AS first_request_id
+FROM f GROUP BY site_id, feed, grp HAVING count(*) >= 2"""
+
+STREAM_REQUEST_VOLUME = """
+SELECT date_trunc('hour', run_ts) AS window_start, feed, count(*) AS requests,
+       count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failures,
+       avg(duration_ms)::DOUBLE AS mean_duration_ms
+FROM fetch_log GROUP BY ALL"""
+
+STREAM_READING_DEDUP = "SELECT DISTINCT * FROM energy_readings"
+
+APPROX_HEAVY_SITES = """WITH c AS (SELECT site_id, count(*) AS approx_rows FROM energy_readings GROUP BY ALL)
+SELECT * FROM c WHERE approx_rows >= 0.01::DOUBLE * (SELECT count(*) FROM energy_readings)"""
+
+# Every pair within 25 km, then reachability by a recursive walk.
+SITE_PROXIMITY_GROUPS = """WITH ok AS (
+  SELECT site_id, latitude, longitude FROM sites
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+e AS (
+  SELECT a.site_id AS a, b.site_id AS b FROM ok a JOIN ok b ON a.site_id <> b.site_id
+  WHERE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 25.0),
+reach AS (
+  WITH RECURSIVE r(a, b) AS (
+    SELECT site_id, site_id FROM sites
+    UNION
+    SELECT r.a, e.b FROM r JOIN e ON r.b = e.a)
+  SELECT * FROM r)
+SELECT a AS site_id, min(b) AS group_id, count(DISTINCT b) AS group_size FROM reach GROUP BY a"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS target, (SELECT count(*) FROM ({sql})) AS rows"
+
+
+FULL_REFRESH = "\nUNION ALL\n".join([
+    _count("solar_values", ENERGY_CURRENT_UPSERT),
+    _count("solar_power_values", POWER_CURRENT_UPSERT),
+    _count("solar_production", PRODUCTION_LOG_APPEND),
+    _count("forecast_accu", FIVE_DAY_SNAPSHOT_UPSERT),
+    _count("accuweather_five_day_forecast", FIVE_DAY_HISTORY),
+    _count("forecast", DAILY_FORECAST_BOUNDED),
+    _count("openweather_forecast", DAILY_FORECAST_HISTORY),
+    _count("combined_weather", COMBINED_WEATHER_INCREMENT),
+])
+
 # Stream jobs drain to the same tables as their batch counterparts.
 BY_QUERY = {
     "forecast_payload_validation": FORECAST_PAYLOAD_VALIDATION,
@@ -552,7 +620,12 @@ BY_QUERY = {
     "combined_weather": COMBINED_WEATHER,
     "combined_weather_increment": COMBINED_WEATHER_INCREMENT,
     "unseen_snapshots_null_aware": UNSEEN_SNAPSHOTS_NULL_AWARE,
-    "multi_sink_fanout": None,
+    "multi_sink_fanout": MULTI_SINK_FANOUT,
+    "land_raw_payloads": LAND_RAW_PAYLOADS,
+    "quoted_csv_export": FLATTEN_FIVE_DAY,
+    "approx_heavy_sites": APPROX_HEAVY_SITES,
+    "site_proximity_groups": SITE_PROXIMITY_GROUPS,
+    "full_refresh": FULL_REFRESH,
     "readings_csv_scan": READINGS_CSV_SCAN,
     "readings_validation": READINGS_VALIDATION,
     "energy_current_upsert": ENERGY_CURRENT_UPSERT,
@@ -593,5 +666,9 @@ BY_QUERY = {
     "stream_power_upsert": POWER_CURRENT_UPSERT,
     "stream_lookback_append": PRODUCTION_LOG_APPEND,
     "stream_combined_refresh": COMBINED_WEATHER_INCREMENT,
+    "stream_snapshot_ingest": STREAM_SNAPSHOT_INGEST,
+    "stream_failure_streaks": STREAM_FAILURE_STREAKS,
+    "stream_request_volume": STREAM_REQUEST_VOLUME,
+    "stream_reading_dedup": STREAM_READING_DEDUP,
 }
 BY_QUERY = {k: v for k, v in BY_QUERY.items() if v}
