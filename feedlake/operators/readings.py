@@ -118,14 +118,16 @@ def production_log(typed: DataFrame, marks: DataFrame | None = None, lookback_ho
     so the whole sequence is one window over polls instead of a loop.
 
     ``typed``: valid rows (site_id, request_id, run_ts, reading_time, value); identical
-    rows count once. They are shuffled once, on ``(site_id, request_id)``, which
-    serves both the de-duplication and the join to the per-poll marks.
+    rows count once. The de-duplication hashes on every column, so even a poll far
+    larger than the others spreads over many tasks; the per-poll marks (one row per
+    poll) are joined back on ``(site_id, request_id)``, where adaptive execution
+    broadcasts them when small and splits skewed partitions otherwise.
     ``marks``: optional (site_id, mark) of a log that already exists.
     ``on_empty``: ``"all"`` appends everything for a site with no log rows; ``"none"``
     appends nothing for it (the log then never starts).
     Output: site_id, production_time, production, time_inserted, request_id.
     """
-    cand = distinct_rows(typed.where(F.col("value").isNotNull()).repartition("site_id", "request_id"))
+    cand = distinct_rows(typed.where(F.col("value").isNotNull()))
     polls = cand.groupBy("site_id", "request_id", "run_ts").agg(F.max("reading_time").alias("_top"))
     earlier = (Window.partitionBy("site_id").orderBy("run_ts", "request_id")
                .rowsBetween(Window.unboundedPreceding, -1))
