@@ -47,3 +47,54 @@ def test_proximity_groups_chain_and_edges(spark):
     assert got[5] == got[6] == (5, 2)
     assert got[7] == got[8] == (7, 2)
     assert got[9] == (9, 1)
+
+
+def _brute_groups(rows, distance_km):
+    """Groups by comparing every pair of positions and merging with union-find."""
+    import math
+    parent = {r[0]: r[0] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def dist(p, q):
+        p1, p2 = math.radians(p[1]), math.radians(q[1])
+        a = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(q[2] - p[2]) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(a)))
+
+    ok = [r for r in rows if r[1] is not None and r[2] is not None and -90 <= r[1] <= 90 and -180 <= r[2] <= 180]
+    for i, p in enumerate(ok):
+        for q in ok[i + 1:]:
+            if dist(p, q) <= distance_km:
+                a, b = find(p[0]), find(q[0])
+                parent[max(a, b)] = min(a, b)
+    members = {}
+    for r in rows:
+        members.setdefault(find(r[0]), set()).add(r[0])
+    return {s: (min(m), len(m)) for m in members.values() for s in m}
+
+
+def test_proximity_groups_match_all_pairs(spark):
+    import random
+    rnd = random.Random(7)
+    # made-up positions: a crowded spot, sites strewn over a region, a date-line strip,
+    # a polar cap, repeated positions and sites without a usable position
+    rows, sid = [], 1
+    for _ in range(120):
+        rows.append((sid, 33.4 + rnd.uniform(-0.05, 0.05), -112.0 + rnd.uniform(-0.05, 0.05))); sid += 1
+    for _ in range(150):
+        rows.append((sid, 30 + rnd.uniform(0, 4), -115 + rnd.uniform(0, 6))); sid += 1
+    for _ in range(40):
+        rows.append((sid, rnd.uniform(-1, 1), rnd.choice([1, -1]) * rnd.uniform(179.7, 180))); sid += 1
+    for _ in range(40):
+        rows.append((sid, rnd.uniform(89.5, 90), rnd.uniform(-180, 180))); sid += 1
+    for _ in range(10):
+        rows.append((sid, 45.0, 7.0)); sid += 1
+    rows += [(sid, None, 10.0), (sid + 1, 91.0, 0.0), (sid + 2, 10.0, 181.0)]
+    sites = spark.createDataFrame(rows, "site_id bigint, latitude double, longitude double")
+    got = {r.site_id: (r.group_id, r.group_size) for r in geo.proximity_groups(sites, 25.0).collect()}
+    assert got == _brute_groups(rows, 25.0)
