@@ -71,7 +71,10 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, stage: str) -> int:
     """Append rows of requests the table does not hold yet; returns the rows appended."""
     if tables.path_exists(spark, path):
-        seen = spark.read.parquet(path).select("request_id").distinct()
+        # the stored ids are first narrowed to the batch's own (a small semi join), so
+        # the history's ids are scanned once and never shuffled
+        ids = rows.select("request_id").distinct()
+        seen = spark.read.parquet(path).select("request_id").join(ids, "request_id", "left_semi").distinct()
         rows = rows.join(seen, "request_id", "left_anti")
     tables.stage_overwrite(rows, stage)
     staged = spark.read.schema(rows.schema).parquet(stage)

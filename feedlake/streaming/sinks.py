@@ -154,10 +154,13 @@ def failure_runs(requests: DataFrame, min_failures: int = 2) -> DataFrame:
 class FailureStreaks:
     """Keep the alert table of failure runs current as fetch-log rows arrive in any order.
 
-    Requests are stored once each; the runs of every (site, feed) touched by the batch
-    are recomputed from the stored requests and replace that key's alerts, so a late
-    success splits an alert into its parts and a replay repeats nothing. Alerts are
-    rare next to requests, so the alert table is rewritten whole on each batch.
+    Requests are stored once each. For every (site, feed) the batch touches, the anchor
+    is the last stored success before the batch's earliest request of that key; runs
+    after the anchor are recomputed from the stored requests and replace that key's
+    alerts from the anchor on, while alerts before it stand. In-order arrival thus
+    recomputes only the open tail of each key; a late success splits an alert into its
+    parts, and a replay repeats nothing. Alerts are rare next to requests, so the alert
+    table is rewritten whole on each batch.
     """
 
     def __init__(self, store: Store):
@@ -165,15 +168,25 @@ class FailureStreaks:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        keys = ["site_id", "feed"]
         req_path, alert_path = self.store.target("requests"), self.store.target("failure_alerts")
         staged = _stage(batch, self.store.scratch("batch", f"requests-{batch_id}"))
         _append_new(spark, staged, req_path, "feed", self.store.scratch("requests", str(batch_id)))
-        touched = staged.select("site_id", "feed").distinct()
-        history = spark.read.parquet(req_path).join(touched, ["site_id", "feed"], "left_semi")
-        fresh = _stage(failure_runs(history), self.store.scratch("alerts", str(batch_id)))
+        pos = F.struct("run_ts", "request_id")
+        first_new = staged.groupBy(*keys).agg(F.min(pos).alias("_new"))
+        history = spark.read.parquet(req_path).join(first_new, keys)
+        anchors = (history.where(~failed(F.col("http_status")) & (pos < F.col("_new")))
+                   .groupBy(*keys).agg(F.max(pos).alias("_anchor")))
+        touched = _stage(first_new.join(anchors, keys, "left").select(*keys, "_anchor"),
+                         self.store.scratch("touched", str(batch_id)))
+        tail = (history.drop("_new").join(touched, keys)
+                .where(F.col("_anchor").isNull() | (pos > F.col("_anchor"))).drop("_anchor"))
+        fresh = _stage(failure_runs(tail), self.store.scratch("alerts", str(batch_id)))
         merged = fresh
         if tables.path_exists(spark, alert_path):
-            kept = spark.read.parquet(alert_path).join(touched, ["site_id", "feed"], "left_anti")
+            first = F.struct(F.col("first_failed").alias("run_ts"), F.col("first_request_id").alias("request_id"))
+            kept = (spark.read.parquet(alert_path).join(touched.withColumn("_touched", F.lit(True)), keys, "left")
+                    .where(F.col("_touched").isNull() | (F.col("_anchor").isNotNull() & (first < F.col("_anchor")))))
             merged = _stage(kept.select(*fresh.columns).unionByName(fresh),
                             self.store.scratch("merged_alerts", str(batch_id)))
         # alerts are few; the table is rewritten whole from the staged copy

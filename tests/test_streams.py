@@ -13,7 +13,7 @@ from feedlake.streaming import jobs, sinks
 from tests.sql_check import normalise
 
 
-def land_in_pieces(src_dir, name, dest, pieces, reverse=False):
+def land_in_pieces(src_dir, name, dest, pieces, reverse=False, order=None):
     """Copy a landing table into ``pieces`` files ordered by poll time (made-up arrival).
 
     Files are cut only between requests: landing writes each poll whole.
@@ -29,7 +29,8 @@ def land_in_pieces(src_dir, name, dest, pieces, reverse=False):
             b += 1
         bounds.append(b)
     bounds.append(n)
-    order = list(range(pieces))[::-1] if reverse else list(range(pieces))
+    if order is None:
+        order = list(range(pieces))[::-1] if reverse else list(range(pieces))
     for k, i in enumerate(order):
         path = f"{dest}/{name}-{i:04d}.parquet"
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
@@ -88,6 +89,15 @@ def test_failure_streaks_any_order(spark, small, tmp_path):
     assert same(streamed, sinks.failure_runs(log))
 
 
+def test_failure_streaks_scrambled_arrival(spark, data_dir, tmp_path):
+    # made-up arrival order: late pieces land before, between and after stored runs
+    odd = os.path.join(data_dir, "odd")
+    land_in_pieces(odd, "fetch_log", tmp_path, 7, order=[3, 0, 6, 1, 5, 2, 4])
+    streamed = jobs.stream_failure_streaks(spark, str(tmp_path), max_files_per_trigger=1)
+    log = spark.read.parquet(f"{odd}/fetch_log.parquet")
+    assert same(streamed, sinks.failure_runs(log))
+
+
 def test_request_volume_counts_every_row_once(spark, small, tmp_path):
     land_in_pieces(small, "fetch_log", tmp_path, 4, reverse=True)
     streamed = jobs.stream_request_volume(spark, str(tmp_path), max_files_per_trigger=1)
