@@ -60,17 +60,20 @@ def train_and_predict(labels: DataFrame, features: DataFrame, cut_day: str) -> D
     (the mean over all training labels for sites without any). Missing forecasts are
     filled with the training means, never with zeros (which would read as a clear sky),
     and a day whose newest forecast was taken more than ``MAX_LEAD_DAYS`` ahead is
-    predicted at the site mean.
+    predicted at the site's median training label, the constant with the least
+    absolute error.
     """
     cut = F.lit(cut_day).cast("date")
     ensure_checkpoint_dir(labels.sparkSession)
     # fitting passes over the rows many times: materialise them once in the shared folder
     rows = labels.join(features, ["site_id", "day"], "left").checkpoint()
     train = rows.where(F.col("day") < cut)
-    site_mean = train.groupBy("site_id").agg(F.avg("energy_kwh").alias("site_mean"))
-    overall = train.agg(F.avg("energy_kwh")).scalar()
+    site_mean = train.groupBy("site_id").agg(F.avg("energy_kwh").alias("site_mean"),
+                                             F.median("energy_kwh").alias("site_median"))
+    overall, overall_median = train.agg(F.avg("energy_kwh"), F.median("energy_kwh")).first()
     rows = (rows.join(site_mean, "site_id", "left")
-            .withColumn("site_mean", F.coalesce(F.col("site_mean"), overall))
+            .withColumn("site_mean", F.coalesce(F.col("site_mean"), F.lit(overall)))
+            .withColumn("site_median", F.coalesce(F.col("site_median"), F.lit(overall_median)))
             .withColumn("ratio", F.when(F.col("site_mean") > 0, F.col("energy_kwh") / F.col("site_mean"))))
     fresh = F.coalesce(F.col("lead_days") <= MAX_LEAD_DAYS, F.lit(False))
     train = rows.where((F.col("day") < cut) & F.col("ratio").isNotNull() & fresh)
@@ -82,8 +85,9 @@ def train_and_predict(labels: DataFrame, features: DataFrame, cut_day: str) -> D
         LinearRegression(featuresCol="features", labelCol="ratio", regParam=0.01, elasticNetParam=0.0),
     ]).fit(train)
     top = train.agg(F.max("ratio")).scalar()
-    ratio = F.when(fresh, F.least(F.greatest(F.col("prediction"), F.lit(0.0)), top)).otherwise(F.lit(1.0))
-    return model.transform(test).select("site_id", "day", (ratio * F.col("site_mean")).alias("predicted_kwh"))
+    ratio = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), top)
+    predicted = F.when(fresh, ratio * F.col("site_mean")).otherwise(F.col("site_median"))
+    return model.transform(test).select("site_id", "day", predicted.alias("predicted_kwh"))
 
 
 def hourly_profiles(E: DataFrame) -> DataFrame:
