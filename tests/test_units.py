@@ -164,6 +164,47 @@ def test_current_state_rules(spark):
     assert len(state) == 4
 
 
+
+def _state_by_loop(rows):
+    """Current state written as a plain loop: per key, the newest poll with one value."""
+    import math
+    polls = {}
+    for site, req, run, t, v in rows:
+        key = "nan" if isinstance(v, float) and math.isnan(v) else v
+        polls.setdefault((site, t), {}).setdefault((run, req), set()).add(key)
+    out = {}
+    for key, by_poll in polls.items():
+        for (run, req) in sorted(by_poll, reverse=True):
+            values = by_poll[(run, req)]
+            if len(values) == 1:
+                out[key] = (values.pop(), req)
+                break
+    return out
+
+
+def test_current_state_matches_loop(spark):
+    import math
+    import random
+    rnd = random.Random(11)
+    # made-up polls: repeated rows, NULLs, NaN, ties in run time, and polls that give one
+    # quarter hour several values (some keys have only such polls)
+    rows = []
+    for req in range(1, 41):
+        site = rnd.choice([1, 2, None])
+        run = T(2024, 3, 9, rnd.randint(0, 5))
+        for q in rnd.sample(range(12), 6):
+            t = f"2024-03-09 {q // 4:02d}:{(q % 4) * 15:02d}:00"
+            v = rnd.choice([None, float("nan"), 1.0, 2.0, 3.0])
+            rows += [(site, req, run, t, v)] * rnd.choice([1, 1, 2, 5])
+            if rnd.random() < 0.3:
+                rows.append((site, req, run, t, rnd.choice([None, float("nan"), 1.0, 4.0])))
+    df = spark.createDataFrame(rows, READING_COLS)
+    got = {}
+    for r in readings.current_state(readings.typed_readings(df, distinct=False)).collect():
+        v = "nan" if isinstance(r.value, float) and math.isnan(r.value) else r.value
+        got[(r.site_id, str(r.reading_time))] = (v, r.request_id)
+    assert got == _state_by_loop(rows)
+
 def _log_by_loop(rows, lookback=dt.timedelta(hours=4)):
     """Poll-by-poll production log, written as a plain loop for comparison."""
     polls = {}
