@@ -9,9 +9,8 @@ cells' boxes decide most of them outright (every pair close, or no pair close).
 the remaining borderline cell pairs compare their sites with the haversine distance,
 and only the sites whose distance to the other box can be within the distance.
 
-Groups are the connected components of the cell links, found by min-label propagation
-with pointer jumping; each round is a join and an aggregation, and the labels are
-checkpointed to cut the lineage.
+Groups are the connected components of the cell links, found by alternating
+large-star and small-star contraction until the links form one star per group.
 """
 
 from __future__ import annotations
@@ -181,28 +180,48 @@ def cell_links(points: DataFrame, distance_km: float) -> tuple[DataFrame, DataFr
     return members, sure.unionByName(confirmed).unionByName(several)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges as distinct ``(a, b)`` with ``a < b``, self loops dropped."""
+    return (edges.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)`` with label = least node id of the node's component.
 
-    ``nodes``: column ``node``; ``edges``: columns ``a``, ``b`` (undirected). Each
-    round every node takes the least label among itself and its neighbours, then
-    jumps to its label's label; rounds stop when no label changes.
+    ``nodes``: column ``node``; ``edges``: columns ``a``, ``b`` (undirected). The
+    graph is contracted by alternating large-star and small-star steps until the
+    edges stop changing; it then consists of stars centred on each component's least
+    node. Large-star links every neighbour larger than a node to the least node of
+    its neighbourhood; small-star links a node and its smaller neighbours to the
+    least of them. Each step is one aggregation and one join, the edge count never
+    grows, and the rounds run until nothing changes (no cap), which takes a number
+    of rounds logarithmic in practice even along long chains. Edges are
+    checkpointed each round to cut the lineage.
     """
-    links = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = links.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (links.join(labels.withColumnRenamed("node", "b"), "b")
-                   .select(F.col("a").alias("node"), "label"))
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (best.join(best.select(F.col("node").alias("label"), F.col("label").alias("up")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("up", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+    current = _canonical(edges).checkpoint()
+    while True:
+        both = _both_ways(current)
+        least_near = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+        large = _canonical(both.where(F.col("v") > F.col("u")).join(least_near, "u")
+                           .select(F.col("v").alias("a"), F.col("m").alias("b")))
+        lower = _both_ways(large).where(F.col("v") < F.col("u"))
+        least_lower = lower.groupBy("u").agg(F.min("v").alias("m"))
+        small = _canonical(lower.join(least_lower, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+                           .unionByName(least_lower.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+        small = small.checkpoint()
+        moved = small.join(current, ["a", "b"], "left_anti").unionByName(current.join(small, ["a", "b"], "left_anti"))
+        current = small
+        if moved.isEmpty():
             break
-    return labels.select("node", "label").withColumn("label", F.col("label").cast(T.LongType()))
+    centre = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
+    return (nodes.select("node").join(centre.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.least(F.coalesce("m", "node"), F.col("node")).cast(T.LongType()).alias("label")))
 
 
 def proximity_groups(sites: DataFrame, distance_km: float = 25.0) -> DataFrame:

@@ -98,3 +98,16 @@ def test_proximity_groups_match_all_pairs(spark):
     sites = spark.createDataFrame(rows, "site_id bigint, latitude double, longitude double")
     got = {r.site_id: (r.group_id, r.group_size) for r in geo.proximity_groups(sites, 25.0).collect()}
     assert got == _brute_groups(rows, 25.0)
+
+
+def test_proximity_groups_long_chain(spark):
+    import random
+    # made-up positions: 400 sites 20 km apart along a meridian, ids in shuffled order,
+    # so the group forms only through a chain of 399 neighbour links
+    ids = list(range(1, 401))
+    random.Random(3).shuffle(ids)
+    step = 20.0 / 6371.0 * 180.0 / 3.141592653589793
+    rows = [(ids[k], -30.0 + k * step, 150.0) for k in range(400)]
+    sites = spark.createDataFrame(rows, "site_id bigint, latitude double, longitude double")
+    got = {(r.group_id, r.group_size) for r in geo.proximity_groups(sites, 25.0).collect()}
+    assert got == {(1, 400)}
