@@ -35,9 +35,19 @@ def stage_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by the output partitions before a partitioned write.
+
+    Adaptive execution sizes the rebalance from the data: small partitions share a
+    task and large ones are split, so each date gets few files and no task writes a
+    whole large date alone.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to the table at ``path`` (created on first use)."""
-    writer = df.write.mode("append")
+    writer = _rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -93,12 +103,12 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if n_changed == 0:
         return 0
     if not exists:
-        changes.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        _rebalanced(changes, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return n_changed
     touched_now = changes.select(partition_col).distinct()
     stored = spark.read.schema(batch.schema).parquet(path).join(touched_now, partition_col, "left_semi")
     merged = merge_changes(stored, changes, keys)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_rebalanced(merged, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return n_changed
 
