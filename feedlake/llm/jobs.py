@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontaminate, jaccard, lengths, packing, sharding
+from feedlake.llm import decontaminate, fertility, importance, jaccard, lengths, licenses, maxent, packing, sharding
 from feedlake.llm.tables import read_table
 
 
@@ -39,3 +39,30 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.size("passages.items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def importance_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents read like those labelled good and not toxic."""
+    return importance.resample(read_table(spark, base_dir, "documents"), wanted_documents(spark, base_dir))
+
+
+def wanted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in the documents, with how their wording differs from the known ones."""
+    return licenses.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of them, by checksum of the id, is kept from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return maxent.language_scores(read_table(spark, base_dir, "documents"), held_out)
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, vocabulary measures and verdict of the quality rules for every document."""
+    judged = fertility.quality_verdicts(read_table(spark, base_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         *fertility.MEASURES)
