@@ -12,7 +12,8 @@ that drop what cannot reach the bound:
    one of the first ``n - ceil(t * n) + 1`` columns, so only those are multiplied.
 4. Each row is first compared with the one row it overlaps most among the heads of its
    columns; a large group of near copies is joined that way without listing its pairs.
-   Then all remaining pairs between different groups are compared.
+   Then the remaining pairs between different groups are compared, unless sizes and parity
+   sketches show that they differ in too much.
 
 Every comparison is exact on the whole sets, and no column or group is capped.
 """
@@ -37,6 +38,8 @@ BLOCK_ENTRIES = 2_000_000
 FIRST_COLUMNS = np.uint64(1 << 62)
 #: Slots of the fixed-size table of ids that still have to be compared (16 MB).
 ID_SLOTS = 1 << 27
+#: 64-bit words of a set's parity sketch.
+PARITY_WORDS = 8
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -140,6 +143,15 @@ def _id_bits(nodes: DataFrame) -> np.ndarray:
     return table
 
 
+def _parity(shingles: np.ndarray) -> list[int]:
+    """For each of a fixed number of bits, whether the set has an odd number of shingles there.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    odd = np.bincount((shingles & (64 * PARITY_WORDS - 1)), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _whole_sets(size: int, bits):
     """The sets of the documents whose ids ``bits`` may hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +161,8 @@ def _whole_sets(size: int, bits):
             sets = [s.view(np.int64) for s in _sets(batch.column(1), size)]
             flat = np.concatenate([*sets, np.empty(0, dtype=np.int64)])
             bounds = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(bounds, pa.array(flat))], ["node", "shingles"])
+            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(bounds, pa.array(flat)),
+                                   pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))], ["node", "shingles", "parity"])
     return run
 
 
@@ -171,10 +184,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     # the rarest columns come first: those of one row alone use up the head of its order
     order = Window.partitionBy("node").orderBy("rows", "shingle")
     own = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("node"))
-    heads = stored(shared.withColumn("place", F.row_number().over(order) + own)
-                   .where(F.col("place") <= F.col("allowed") + 1).select("shingle", "node", "n"), "jaccard_heads")
+    heads = stored(shared.withColumn("own", own).withColumn("place", F.row_number().over(order))
+                   .where("own + place <= allowed + 1").select("shingle", "node", "n", "own"), "jaccard_heads")
 
-    pivots = heads.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("b"))).alias("p"))
+    # near copies often link with the text they were made from and not with each other: it has the fewest columns of its own
+    pivots = heads.groupBy("shingle").agg(F.min(F.struct("own", F.xxhash64("node").alias("h"), F.col("node").alias("b"))).alias("p"))
     best = (heads.join(pivots, "shingle").select(F.col("node").alias("a"), F.col("p.b").alias("b")).where("a != b")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
             .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
@@ -185,13 +199,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     main = (placed.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("shingle").agg(F.max_by("label", F.struct("rows", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
             .where("labels > 1").drop("labels"))
-    open_rows = placed.join(main, "shingle")
-    minor = open_rows.where("label != main").select(
-        "shingle", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
-    others = open_rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"))
+    parity = sets.select("node", *[F.col("parity")[k].alias(f"p{k}") for k in range(PARITY_WORDS)])
+    open_rows = placed.join(main, "shingle").join(parity, "node")
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in rows.columns if c != "shingle"])
+    minor, others = side(open_rows.where("label != main"), "a"), side(open_rows, "b")
+    # linked sets differ in at most this part of their shingles, and in at least as many as they have alone
+    most = F.lit(100 - percent) * (F.col("a_n") + F.col("b_n"))
+    differing = sum(F.bit_count(F.col(f"a_p{k}").bitwiseXOR(F.col(f"b_p{k}"))) for k in range(PARITY_WORDS))
     rest = (minor.join(others, "shingle")
-            .where((F.col("la") != F.col("lb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            .where((F.col("a_label") != F.col("b_label")) & ((100 + percent) * (F.col("a_own") + F.col("b_own")) <= most)
+                   & ((100 + percent) * F.abs(F.col("a_n") - F.col("b_n")) <= most) & ((100 + percent) * differing <= most))
+            .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
     return first.unionByName(_confirmed(rest, sets, percent))
 
 
@@ -224,7 +243,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     candidates = stored(classes.join(shared, "low", "left").where(lone <= F.floor((100 - percent) * F.col("n") / 100))
                         .select(F.col("head").alias("node")).distinct(), "jaccard_candidates")
     bits = spark.sparkContext.broadcast(_id_bits(candidates))
-    sets = stored(texts.mapInArrow(_whole_sets(size, bits), "node long, shingles array<long>")
+    sets = stored(texts.mapInArrow(_whole_sets(size, bits), "node long, shingles array<long>, parity array<long>")
                   .join(candidates, "node", "left_semi").dropDuplicates(["node"]), "jaccard_sets")
 
     # an id with several different texts connects their classes
