@@ -104,26 +104,6 @@ def _log_shares(table: np.ndarray, context: np.ndarray) -> np.ndarray:
     return _normal(scores + table[0])
 
 
-def _weights(training: DataFrame, counts) -> np.ndarray:
-    """The weight table: what each feature says about the next class, as far as gradient steps trust it.
-
-    Row 0 holds the log shares of the classes. The other rows start at the log ratio of what was observed
-    after a feature to those shares. How far to trust it is learnt for each level of evidence, because the
-    features of a context overlap.
-    """
-    spark = training.sparkSession.sparkContext
-    observed = summed(training, _observe(counts), FEATURES * CLASSES).reshape(FEATURES, CLASSES)
-    shares = (observed[0] + 1) / (observed[0] + 1).sum()
-    seen = observed.sum(axis=1)
-    table = np.log((observed + PRIOR * shares) / ((seen + PRIOR)[:, None] * shares)).astype(np.float32)
-    table[0] = np.log(shares)
-    level = np.minimum(np.log2(seen + 1) / 2, LEVELS - 1).astype(np.int64)
-    learnt = summed(training, _train(counts, spark.broadcast((table, level))), SLICES)
-    trust = learnt[:LEVELS] / max(1.0, learnt[LEVELS])
-    table[1:] *= trust[level[1:]].astype(np.float32)[:, None]
-    return table
-
-
 def _observe(counts):
     """How often each context feature was followed by each class."""
     def compute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -167,6 +147,33 @@ def _train(counts, model):
     return compute
 
 
+def _weight_table(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log ratios of what was observed after each feature to the class shares, and each feature's level of evidence.
+
+    Row 0 holds the log shares of the classes.
+    """
+    shares, seen = (observed[0] + 1) / (observed[0] + 1).sum(), observed.sum(axis=1)
+    table = np.log((observed + PRIOR * shares) / ((seen + PRIOR)[:, None] * shares)).astype(np.float32)
+    table[0] = np.log(shares)
+    return table, np.minimum(np.log2(seen + 1) / 2, LEVELS - 1).astype(np.int64)
+
+
+def _weights(halves: list[DataFrame], counts) -> np.ndarray:
+    """The weight table: what each feature says about the next class, as far as gradient steps trust it.
+
+    The features of a context overlap, and rare ones say less than they seem to. So one half of the training
+    texts is observed, and the other half teaches how far to trust each level of evidence. The final table is
+    of both halves.
+    """
+    context = halves[0].sparkSession.sparkContext
+    first, second = [summed(half, _observe(counts), FEATURES * CLASSES).reshape(FEATURES, CLASSES) for half in halves]
+    learnt = summed(halves[1], _train(counts, context.broadcast(_weight_table(first))), SLICES)
+    trust = learnt[:LEVELS] / max(1.0, learnt[LEVELS])
+    table, level = _weight_table(first + second)
+    table[1:] *= trust[level[1:]].astype(np.float32)[:, None]
+    return table
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, offsets in text_slices(batch.column(0)):
@@ -245,7 +252,9 @@ def language_scores(docs: DataFrame, held_out, id_column: str = "doc_id", text_c
     tokens, different = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     known = _word_counts(vocabulary)
     counts = context.broadcast(known)
-    weights = context.broadcast(_weights(training, counts))
+    half = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(2)) == 0
+    halves = [texts.where(~F.col("held_out") & own).select("text") for own in (half, ~half)]
+    weights = context.broadcast(_weights(halves, counts))
 
     scored = stored(texts.mapInArrow(_score(counts, weights), "doc_id long, held_out boolean, n_tokens long, frequent long, "
                                      "context double, counted double, rest array<long>")
