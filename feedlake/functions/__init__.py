@@ -7,17 +7,14 @@ from feedlake.functions.columns import (
     date_prefix,
     default_missing,
     epoch_to_local,
-    explode_days,
     floor_hour,
     format_window_bound,
     kelvin_to_fahrenheit,
     last_array_element,
     micros,
     ntz,
-    null_to_empty,
     paired_default,
     parse_local_timestamp,
-    primitive_cast,
     round_to_int,
     shift_days,
     shift_hours,
@@ -26,8 +23,7 @@ from feedlake.functions.columns import (
 )
 
 __all__ = [
-    "columns", "build_request_url", "daylight_hours", "date_prefix", "default_missing", "epoch_to_local",
-    "explode_days", "floor_hour", "format_window_bound", "kelvin_to_fahrenheit", "last_array_element",
-    "micros", "ntz", "null_to_empty", "paired_default", "parse_local_timestamp", "primitive_cast",
+    "columns", "build_request_url", "daylight_hours", "date_prefix", "default_missing", "epoch_to_local", "floor_hour", "format_window_bound", "kelvin_to_fahrenheit", "last_array_element",
+    "micros", "ntz", "paired_default", "parse_local_timestamp",
     "round_to_int", "shift_days", "shift_hours", "truncate_varchar", "valid_local_time",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # The text form of a reading time as the provider sends it.
-LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -68,11 +68,6 @@ def kelvin_to_fahrenheit(kelvin: ColumnOrName) -> Column:
     return F.lit(1.8) * (_col(kelvin) - F.lit(273.15)) + F.lit(32.0)
 
 
-def explode_days(array: ColumnOrName) -> Column:
-    """Array to rows with the element position; an empty or NULL array gives no rows."""
-    return F.posexplode(_col(array))
-
-
 def last_array_element(array: ColumnOrName) -> Column:
     """The last element of an array, NULL for an empty or NULL array."""
     return F.try_element_at(_col(array), F.lit(-1))
@@ -90,11 +85,6 @@ def paired_default(first: ColumnOrName, second: ColumnOrName) -> tuple[Column, C
             F.when(both, _col(second)).otherwise(F.lit("")))
 
 
-def null_to_empty(value: ColumnOrName) -> Column:
-    """Cast to text, with NULL written as ``''``."""
-    return F.coalesce(_col(value).cast("string"), F.lit(""))
-
-
 def date_prefix(text: ColumnOrName) -> Column:
     """The date as written in the first ten characters, ignoring any time and offset."""
     return F.substring(_col(text), 1, 10).try_cast("date")
@@ -112,11 +102,6 @@ def parse_local_timestamp(text: ColumnOrName) -> Column:
     return F.when(valid_local_time(c), c.try_cast("timestamp_ntz"))
 
 
-def primitive_cast(value: ColumnOrName, type_name: str) -> Column:
-    """A strict cast: under ANSI mode bad input fails the load instead of becoming NULL."""
-    return _col(value).cast(type_name)
-
-
 def truncate_varchar(text: ColumnOrName, length: int) -> Column:
     """Keep the first ``length`` characters (not bytes); NULL stays NULL."""
     return F.substring(_col(text), 1, int(length))

@@ -94,9 +94,9 @@ def flatten_daily_forecast(usable_daily: DataFrame) -> DataFrame:
         last_weather["description"].alias("weather_description"),
         kelvin_to_fahrenheit(F.col("x.d.temp.min")).alias("min_temp"),
         kelvin_to_fahrenheit(F.col("x.d.temp.max")).alias("max_temp"),
-        F.col("x.d.clouds").alias("cloud_pct"),
-        default_missing(F.col("x.d.rain")).alias("rain"),
-        default_missing(F.col("x.d.snow")).alias("snow"),
+        F.round(F.col("x.d.clouds").try_cast("double")).cast("int").alias("cloud_pct"),
+        default_missing(F.col("x.d.rain").try_cast("double")).alias("rain"),
+        default_missing(F.col("x.d.snow").try_cast("double")).alias("snow"),
     )
 
 

@@ -21,8 +21,6 @@ FORECAST_FEATURES = ["cloud_pct", "rain", "snow", "daylight", "daily_max", "dail
                      "five_max", "five_min", "five_precip", "lead_days", "latitude"]
 # The weather terms that move a site's output in proportion to its size.
 MODEL_FEATURES = ["cloud_pct", "rain", "snow", "five_precip", "daylight"]
-# Forecasts taken more than this many days ahead are not used: the site mean is predicted.
-MAX_LEAD_DAYS = 2
 
 
 def _latest_before(history: DataFrame, date_col: str, keys: DataFrame, values: list) -> DataFrame:
@@ -58,25 +56,24 @@ def train_and_predict(labels: DataFrame, features: DataFrame, cut_day: str) -> D
     model serves sites of every size: cloud cover, rain, snow and hours of daylight
     move every site's output in proportion. Predictions are scaled back by that mean
     (the mean over all training labels for sites without any). Missing forecasts are
-    filled with the training means, never with zeros (which would read as a clear sky),
-    and a day whose newest forecast was taken more than ``MAX_LEAD_DAYS`` ahead is
-    predicted at the site's median training label, the constant with the least
-    absolute error.
+    filled with the training means, never with zeros (which would read as a clear sky).
+    The older a forecast is, the less it says: its distance from the training mean is
+    divided by the days it was taken ahead.
     """
     cut = F.lit(cut_day).cast("date")
     ensure_checkpoint_dir(labels.sparkSession)
     # fitting passes over the rows many times: materialise them once in the shared folder
     rows = labels.join(features, ["site_id", "day"], "left").checkpoint()
     train = rows.where(F.col("day") < cut)
-    site_mean = train.groupBy("site_id").agg(F.avg("energy_kwh").alias("site_mean"),
-                                             F.median("energy_kwh").alias("site_median"))
-    overall, overall_median = train.agg(F.avg("energy_kwh"), F.median("energy_kwh")).first()
-    rows = (rows.join(site_mean, "site_id", "left")
+    site_mean = train.groupBy("site_id").agg(F.avg("energy_kwh").alias("site_mean"))
+    overall = train.agg(F.avg("energy_kwh")).first()[0]
+    means = train.agg(*[F.avg(c).alias(c) for c in MODEL_FEATURES]).first()
+    trust = 1 / F.greatest(F.col("lead_days"), F.lit(1.0))
+    weighed = {c: F.lit(means[c]) + (F.col(c) - F.lit(means[c])) * trust for c in MODEL_FEATURES if means[c] is not None}
+    rows = (rows.withColumns(weighed).join(site_mean, "site_id", "left")
             .withColumn("site_mean", F.coalesce(F.col("site_mean"), F.lit(overall)))
-            .withColumn("site_median", F.coalesce(F.col("site_median"), F.lit(overall_median)))
             .withColumn("ratio", F.when(F.col("site_mean") > 0, F.col("energy_kwh") / F.col("site_mean"))))
-    fresh = F.coalesce(F.col("lead_days") <= MAX_LEAD_DAYS, F.lit(False))
-    train = rows.where((F.col("day") < cut) & F.col("ratio").isNotNull() & fresh)
+    train = rows.where((F.col("day") < cut) & F.col("ratio").isNotNull())
     test = rows.where(F.col("day") >= cut)
     imputed = [f"{c}_f" for c in MODEL_FEATURES]
     model = Pipeline(stages=[
@@ -84,9 +81,7 @@ def train_and_predict(labels: DataFrame, features: DataFrame, cut_day: str) -> D
         VectorAssembler(inputCols=imputed, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="ratio", regParam=0.01, elasticNetParam=0.0),
     ]).fit(train)
-    top = train.agg(F.max("ratio")).scalar()
-    ratio = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), top)
-    predicted = F.when(fresh, ratio * F.col("site_mean")).otherwise(F.col("site_median"))
+    predicted = F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("site_mean")
     return model.transform(test).select("site_id", "day", predicted.alias("predicted_kwh"))
 
 

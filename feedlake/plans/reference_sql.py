@@ -320,7 +320,9 @@ DUPLICATE_LANDINGS = """WITH raw AS (
   UNION ALL
   SELECT 'power', site_id, request_id, run_ts, reading_time, watts FROM power_readings),
 per_request AS (
-  SELECT feed, request_id, min(site_id) AS site_id, count(*) AS rows_total,
+  SELECT feed, request_id,
+         (SELECT site_id FROM raw r3 WHERE r3.feed = r.feed AND r3.request_id = r.request_id
+          GROUP BY site_id ORDER BY count(*) DESC, site_id LIMIT 1) AS site_id, count(*) AS rows_total,
          (SELECT count(*) FROM (SELECT DISTINCT * FROM raw r2 WHERE r2.feed = r.feed AND r2.request_id = r.request_id)) AS rows_distinct
   FROM raw r GROUP BY feed, request_id)
 SELECT feed, request_id, site_id, rows_total, rows_distinct, rows_total - rows_distinct AS excess
@@ -344,7 +346,7 @@ ORPHAN_REFERENCES = """WITH refs AS (
   SELECT 'energy' AS source, request_id, site_id FROM energy_readings
   UNION ALL SELECT 'power', request_id, site_id FROM power_readings
   UNION ALL SELECT provider, request_id, site_id FROM forecast_payloads),
-per AS (SELECT source, request_id, site_id, count(*) AS rows FROM refs GROUP BY ALL),
+per AS (SELECT DISTINCT source, request_id, site_id, count(*) OVER (PARTITION BY source, request_id) AS rows FROM refs),
 flags AS (
   SELECT p.source, p.request_id, p.site_id,
          NOT EXISTS (SELECT 1 FROM sites s WHERE s.site_id = p.site_id) AS unknown_site,

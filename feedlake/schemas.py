@@ -96,9 +96,9 @@ DAILY_BODY = T.StructType([
             T.StructField("main", T.StringType()),
             T.StructField("description", T.StringType()),
         ]))),
-        T.StructField("clouds", T.IntegerType()),
-        T.StructField("rain", T.DoubleType()),
-        T.StructField("snow", T.DoubleType()),
+        T.StructField("clouds", T.StringType()),  # text, so that 40, 40.0 and "40" all load
+        T.StructField("rain", T.StringType()),
+        T.StructField("snow", T.StringType()),
     ]))),
 ])
 

@@ -19,14 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop objects of the session."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, through the Hadoop file system the session uses."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def stage_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``, schema included."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -75,29 +83,48 @@ def upsert_changes(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return joined.where(F.col("_stored").isNull() | (incoming > F.col("_stored"))).drop("_stored")
 
 
-def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows with the changed keys replaced by the changes (which always win)."""
+def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> DataFrame:
+    """Target rows with the changes applied: whole rows, or only the columns ``update`` of keys already stored."""
     kept = target.join(changes.select(*keys), list(keys), "left_anti")
+    if update is not None:
+        others = [c for c in target.columns if c not in keys and c not in update]
+        stored = target.select(*keys, F.struct(*others).alias("_stored")) if others else None
+        if stored is not None:
+            changes = changes.join(stored, list(keys), "left")
+            found = F.col("_stored").isNotNull()
+            changes = changes.select(*keys, *update, *[F.when(found, F.col("_stored")[c]).otherwise(F.col(c)).alias(c) for c in others])
     return kept.unionByName(changes.select(*target.columns))
 
 
+def _in_partitions(table: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of the named partitions; the values are literals, so other partitions are not listed or read."""
+    known = [v for v in values if v is not None]
+    condition = F.col(column).isin(known) if known else F.lit(False)
+    return table.where(condition | F.col(column).isNull() if None in values else condition)
+
+
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], partition_col: str, changes_path: str) -> int:
+                 order: Sequence[str], partition_col: str, changes_path: str, update: Sequence[str] | None = None) -> int:
     """Upsert ``batch`` into the Parquet table at ``path``; returns the number of keys applied.
 
     ``partition_col`` must be derived from the key (for example the reading's date),
-    so a key always lives in one partition. The applied rows are first written to
-    ``changes_path`` (an audit of the upsert that also cuts the lineage), then every
-    touched partition is rebuilt from its stored rows and the changes, and replaced
-    with dynamic partition overwrite; other partitions are not read or written.
-    A key repeated within the batch is an error: reduce the batch first.
+    so a key always lives in one partition. The batch is computed once and its days are
+    read off it (few values, whatever the table's size); only those partitions are read
+    and rebuilt from their stored rows and the changes. The applied rows stay at
+    ``changes_path``, an audit of the upsert. With ``update`` only those columns (and ``order``)
+    of keys already stored are replaced. A key repeated within the batch raises ``ValueError``.
     """
+    staged_path = f"{changes_path}-batch"
+    stage_overwrite(batch, staged_path)
+    staged = spark.read.schema(batch.schema).parquet(staged_path)
+    repeated = staged.groupBy(*keys).count().where("count > 1").select(*keys).first()
+    if repeated is not None:
+        raise ValueError(f"the batch holds a key more than once: {repeated.asDict()}")
     exists = path_exists(spark, path)
-    target = spark.read.schema(batch.schema).parquet(path) if exists else spark.createDataFrame([], batch.schema)
-    if exists:
-        touched = batch.select(partition_col).distinct()
-        target = target.join(touched, partition_col, "left_semi")
-    stage_overwrite(upsert_changes(target, batch, keys, order), changes_path)
+    days = [row[0] for row in staged.select(partition_col).distinct().collect()]
+    target = (_in_partitions(spark.read.schema(batch.schema).parquet(path), partition_col, days) if exists
+              else spark.createDataFrame([], batch.schema))
+    stage_overwrite(upsert_changes(target, staged, keys, order), changes_path)
     changes = spark.read.schema(batch.schema).parquet(changes_path)
     n_changed = changes.count()
     if n_changed == 0:
@@ -105,9 +132,9 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if not exists:
         _rebalanced(changes, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return n_changed
-    touched_now = changes.select(partition_col).distinct()
-    stored = spark.read.schema(batch.schema).parquet(path).join(touched_now, partition_col, "left_semi")
-    merged = merge_changes(stored, changes, keys)
+    changed_days = [row[0] for row in changes.select(partition_col).distinct().collect()]
+    columns = None if update is None else [*update, *[c for c in order if c not in update]]
+    merged = merge_changes(_in_partitions(target, partition_col, changed_days), changes, keys, columns)
     (_rebalanced(merged, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return n_changed

@@ -90,7 +90,9 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], tasks
                     if status != 200:
                         error = f"HTTP {status}"
                 except Exception as exc:  # recorded per request; the job goes on
-                    error = f"{type(exc).__name__}: {exc}"
+                    # the text of an error may hold the URL with its key, so only kinds are kept
+                    reason = getattr(exc, "reason", None)
+                    error = type(exc).__name__ + (f": {type(reason).__name__}" if isinstance(reason, Exception) else "")
                 out.append((site_id, feed, url, status, body, error, int((time.monotonic() - start) * 1000)))
             yield pd.DataFrame(out, columns=["site_id", "feed", "url", "http_status", "body", "error", "duration_ms"])
 

@@ -26,19 +26,17 @@ REJECT_COLUMNS = ["request_id", "site_id", "provider", "run_ts", "http_status",
 _CORRUPT = "_corrupt_record"
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def _parse(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, _with_corrupt(schema),
+    """The body as a one-element list inside an object, so that text after the first value is an error too."""
+    wrapped = T.StructType([T.StructField("bodies", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit("]}")), wrapped,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
 def _is_object(parsed: Column, body: Column) -> Column:
-    trimmed = F.trim(body)
-    return (parsed.isNotNull() & parsed[_CORRUPT].isNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+    """Exactly one complete JSON object, with white space around it or not."""
+    return F.coalesce(parsed[_CORRUPT].isNull() & (F.size(parsed["bodies"]) == 1) & F.get(parsed["bodies"], F.lit(0)).isNotNull()
+                      & body.rlike(r"^\s*\{"), F.lit(False))
 
 
 def _five_day_missing(p: Column) -> Column:
@@ -57,7 +55,7 @@ def _daily_missing(p: Column) -> Column:
             | F.exists(days, lambda d: (
                 d.isNull() | d["dt"].isNull() | d["sunrise"].isNull() | d["sunset"].isNull()
                 | d["temp"]["min"].isNull() | d["temp"]["max"].isNull()
-                | d["clouds"].isNull() | d["weather"].isNull())))
+                | d["clouds"].try_cast("double").isNull() | d["weather"].isNull())))
 
 
 def _duplicate_date(p: Column) -> Column:
@@ -83,19 +81,20 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
                               F.explode(F.array(both)).alias("_p"))
               .select("request_id", "site_id", "provider", "run_ts", "http_status", "body",
                       "_p.five_day", "_p.daily"))
-    five, daily = F.col("five_day"), F.col("daily")
+    five_parsed, daily_parsed = F.col("five_day"), F.col("daily")
+    five, daily = F.get(five_parsed["bodies"], F.lit(0)), F.get(daily_parsed["bodies"], F.lit(0))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
-        .when(is_five & ~_is_object(five, body), F.lit("not_json"))
-        .when(is_daily & ~_is_object(daily, body), F.lit("not_json"))
+        .when(is_five & ~_is_object(five_parsed, body), F.lit("not_json"))
+        .when(is_daily & ~_is_object(daily_parsed, body), F.lit("not_json"))
         .when(is_five & _five_day_missing(five), F.lit("missing_field"))
         .when(is_daily & _daily_missing(daily), F.lit("missing_field"))
         .when(is_five & _duplicate_date(five), F.lit("duplicate_date"))
         .when(~(is_five | is_daily), F.lit("unknown_provider"))
     )
     return parsed.select("request_id", "site_id", "provider", "run_ts", "http_status",
-                         five.dropFields(_CORRUPT).alias("five_day"),
-                         daily.dropFields(_CORRUPT).alias("daily"),
+                         five.alias("five_day"),
+                         daily.alias("daily"),
                          reason.alias("reason"))
 
 

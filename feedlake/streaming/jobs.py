@@ -16,21 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake import schemas
 from feedlake.plans.cycle import Store
 from feedlake.session import new_work_dir
+from feedlake.sinks import tables
+from feedlake.sources.landing import table_path
 from feedlake.streaming import sinks
 
 
 def read_landing_stream(spark: SparkSession, base_dir: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table as a streaming DataFrame: the ``{name}*.parquet`` files in ``base_dir``.
+    """A landing table as a streaming DataFrame.
 
-    New files dropped into the folder (for example ``energy_readings-0042.parquet``)
-    are picked up by later micro-batches.
+    The table is the folder ``{name}.parquet``, or the files ``{name}*.parquet`` in ``base_dir``.
+    New files dropped there (for example ``energy_readings-0042.parquet``) are picked up
+    by later micro-batches.
     """
-    reader = (spark.readStream.schema(schemas.LANDING[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schemas.LANDING[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    if tables.is_folder(spark, table_path(base_dir, name)):
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base_dir)
 
 
 def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
