@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.tables import stored, text_or_empty, with_running_totals
-from feedlake.operators.geo import connected_components
 from feedlake.session import ensure_checkpoint_dir
 
 #: Messages per stretch in which the latest original of a passage is looked up.
@@ -49,6 +48,25 @@ def _latest_original(originals: DataFrame, quotes: DataFrame) -> DataFrame:
             .select("message_id", "level", F.coalesce("near", "carried").alias("parent_id")).where("parent_id is not null"))
 
 
+def _first_messages(parents: DataFrame) -> DataFrame:
+    """``message_id, first``: the message at the head of each reply's chain of parents.
+
+    Every round doubles the distance looked up the chain, so a thread of a thousand replies takes ten. Only
+    replies that have not reached the head take part in the next round.
+    """
+    climbing, settled = parents.select("message_id", F.col("parent_id").alias("first")), None
+    while True:
+        known = climbing if settled is None else settled.unionByName(climbing)
+        above = known.select(F.col("message_id").alias("first"), F.col("first").alias("higher"))
+        looked_up = climbing.join(above, "first", "left").select(
+            "message_id", F.coalesce("higher", "first").alias("first"), F.col("higher").isNotNull().alias("moved")).checkpoint()
+        arrived = looked_up.where("not moved").drop("moved")
+        settled = arrived if settled is None else settled.unionByName(arrived)
+        climbing = looked_up.where("moved").drop("moved")
+        if climbing.isEmpty():
+            return settled
+
+
 def quoted_conversations(messages: DataFrame) -> DataFrame:
     """One row per message: ``conversation_id``, ``reply_order``, ``message_id``, ``parent_id`` and ``text`` without quotes.
 
@@ -68,11 +86,10 @@ def quoted_conversations(messages: DataFrame) -> DataFrame:
     parents = stored(_latest_original(own, quotes).groupBy("message_id").agg(
         F.max_by("parent_id", F.struct(-F.col("level"), F.col("parent_id"))).alias("parent_id")), "quotation_parents")
 
-    nodes = unique.select(F.col("message_id").alias("node"))
-    groups = connected_components(nodes, parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     written = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("passage", "text"))), lambda x: x["text"]), "\n")
     texts = parts.where("level = 0").groupBy("message_id").agg(written.alias("text"))
-    placed = (groups.select(F.col("node").alias("message_id"), F.col("label").alias("conversation_id"))
+    placed = (unique.select("message_id").join(_first_messages(parents), "message_id", "left")
+              .select("message_id", F.coalesce("first", "message_id").alias("conversation_id"))
               .join(parents, "message_id", "left").join(texts, "message_id", "left")
               .withColumn("text", text_or_empty()))
     ordered = with_running_totals(placed, ["conversation_id", "message_id"], {}, "quotation_order")
