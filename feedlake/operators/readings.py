@@ -72,6 +72,12 @@ def ambiguous_pairs(typed: DataFrame) -> DataFrame:
             .select("site_id", "request_id", "run_ts", "reading_time"))
 
 
+def ambiguous_rows(typed: DataFrame) -> DataFrame:
+    """Distinct rows of the ambiguous pairs, each with its value."""
+    pairs = ambiguous_pairs(typed).select("site_id", "request_id", "reading_time").distinct()
+    return distinct_rows(typed).join(pairs, ["site_id", "request_id", "reading_time"], "left_semi")
+
+
 def newest_per_key(rows: DataFrame, keys: list[str], values: list[str],
                    order: tuple[str, ...] = ("run_ts", "request_id")) -> DataFrame:
     """One row per key holding the values of the newest row by ``order``.
@@ -86,18 +92,17 @@ def newest_per_key(rows: DataFrame, keys: list[str], values: list[str],
 def unambiguous_polls(typed: DataFrame) -> DataFrame:
     """One row per (site, reading_time, poll) with the poll's value, ambiguous pairs removed.
 
-    Shuffled once on ``(site_id, reading_time)``, so later per-key windows and
-    aggregations on those keys need no further exchange.
+    Copies of a row combine before they are shuffled, and the polls that resend one quarter
+    hour spread over tasks.
     """
-    return _poll_values(typed.repartition("site_id", "reading_time")).where(~F.col("ambiguous")).drop("ambiguous")
+    return _poll_values(typed).where(~F.col("ambiguous")).drop("ambiguous")
 
 
 def current_state(typed: DataFrame, time_name: str = "reading_time", value_name: str = "value") -> DataFrame:
     """The current-state table from a set of polls: each key's value from its newest poll.
 
-    Ambiguous pairs never set a value; a NULL value does overwrite. The rows are
-    shuffled once, on ``(site_id, reading_time)``: the per-poll check and the
-    newest-poll pick then both run inside those partitions. Output: site_id,
+    Ambiguous pairs never set a value; a NULL value does overwrite. Both the per-poll
+    check and the newest-poll pick combine before their shuffle. Output: site_id,
     ``time_name``, ``value_name``, updated_at (the poll's run_ts) and request_id.
     """
     best = newest_per_key(unambiguous_polls(typed), ["site_id", "reading_time"], ["value"])
@@ -106,7 +111,23 @@ def current_state(typed: DataFrame, time_name: str = "reading_time", value_name:
 
 
 # ---------------------------------------------------------------- revision log
-def production_log(typed: DataFrame, marks: DataFrame | None = None, lookback_hours: int = 4,
+def _marks_before(tops: DataFrame) -> DataFrame:
+    """For each poll the greatest ``_top`` of the site's earlier polls, as ``_mark``.
+
+    One window runs over a site's days and another inside each day, so no task orders
+    all polls of a site.
+    """
+    tops = tops.withColumn("_run_day", F.coalesce(F.to_date("run_ts"), F.lit("0001-01-01").cast("date")))
+    days = (Window.partitionBy("site_id").orderBy("_run_day").rowsBetween(Window.unboundedPreceding, -1))
+    within = (Window.partitionBy("site_id", "_run_day").orderBy("run_ts", "request_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = (tops.groupBy("site_id", "_run_day").agg(F.max("_top").alias("_day_top"))
+                    .select("site_id", "_run_day", F.max("_day_top").over(days).alias("_earlier")))
+    return (tops.withColumn("_today", F.max("_top").over(within)).join(earlier_days, ["site_id", "_run_day"])
+            .select("site_id", "request_id", F.greatest("_today", "_earlier").alias("_mark")))
+
+
+def production_log(typed: DataFrame, log: DataFrame | None = None, lookback_hours: int = 4,
                    on_empty: str = "all") -> DataFrame:
     """Rows each poll appends to the production log, applying polls in order per site.
 
@@ -114,33 +135,30 @@ def production_log(typed: DataFrame, marks: DataFrame | None = None, lookback_ho
     empty, only candidates at or after ``mark - lookback_hours`` are appended, where
     ``mark`` is the greatest production time logged so far. Because every poll that
     appends anything appends its own greatest candidate, the mark before a poll is
-    simply the greatest candidate time of any earlier poll (or the stored ``marks``),
-    so the whole sequence is one window over polls instead of a loop.
+    simply the greatest candidate time of any earlier poll, so the whole sequence needs
+    windows over polls instead of a loop.
 
     ``typed``: valid rows (site_id, request_id, run_ts, reading_time, value); identical
     rows count once. The de-duplication hashes on every column, so even a poll far
     larger than the others spreads over many tasks; the per-poll marks (one row per
     poll) are joined back on ``(site_id, request_id)``, where adaptive execution
     broadcasts them when small and splits skewed partitions otherwise.
-    ``marks``: optional (site_id, mark) of a log that already exists.
+    ``log``: optional log that already exists. Its polls count as earlier ones by their own
+    order, so the rest of a poll that is partly logged is measured from the same mark as its
+    first part. Rows that ``log`` holds already are returned again.
     ``on_empty``: ``"all"`` appends everything for a site with no log rows; ``"none"``
     appends nothing for it (the log then never starts).
     Output: site_id, production_time, production, time_inserted, request_id.
     """
     cand = distinct_rows(typed.where(F.col("value").isNotNull()))
-    polls = cand.groupBy("site_id", "request_id", "run_ts").agg(F.max("reading_time").alias("_top"))
-    earlier = (Window.partitionBy("site_id").orderBy("run_ts", "request_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    polls = polls.withColumn("_mark", F.max("_top").over(earlier))
-    stored = F.lit(None).cast("timestamp_ntz")
-    if marks is not None:
-        polls = polls.join(marks.select("site_id", F.col("mark").alias("_stored")), "site_id", "left")
-        stored = F.col("_stored")
     if on_empty == "none":
-        # a log that has not started never starts: only sites with stored rows take polls
-        polls = polls.where(stored.isNotNull())
-    polls = polls.withColumn("_mark", F.greatest("_mark", stored))
-    rows = cand.join(polls.select("site_id", "request_id", "_mark"), ["site_id", "request_id"], "inner")
+        cand = cand.where(F.lit(False)) if log is None else cand.join(log.select("site_id").distinct(), "site_id", "left_semi")
+    poll = ["site_id", "request_id", "run_ts"]
+    tops = cand.groupBy(*poll).agg(F.max("reading_time").alias("_top"))
+    if log is not None:
+        logged = log.select("site_id", "request_id", F.col("time_inserted").alias("run_ts"), F.col("production_time").alias("_top"))
+        tops = tops.unionByName(logged).groupBy(*poll).agg(F.max("_top").alias("_top"))
+    rows = cand.join(_marks_before(tops), ["site_id", "request_id"])
     keep = F.col("reading_time") >= shift_hours(F.col("_mark"), -lookback_hours)
     rows = rows.where(F.col("_mark").isNull() | keep)
     return rows.select("site_id", F.col("reading_time").alias("production_time"),

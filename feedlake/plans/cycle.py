@@ -58,6 +58,9 @@ class Store:
     def rejects(self, name: str) -> str:
         return f"{self.root}/rejects/{name}"
 
+    def seen(self, name: str) -> str:
+        return f"{self.root}/seen/{name}"
+
     def scratch(self, name: str, cycle: str) -> str:
         return f"{self.root}/scratch/{cycle}/{name}"
 
@@ -84,6 +87,27 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, partition_col:
     return n
 
 
+def extend_production_log(spark: SparkSession, store: Store, energy: DataFrame, stage: str, lookback_hours: int = 4) -> int:
+    """Append what the polls in ``energy`` add to the production log; returns the rows appended.
+
+    Rows already logged are left out by comparing with the log's partitions of the same days, so
+    a repeated batch adds nothing and the rest of a partly logged poll is added.
+    """
+    path = store.target("solar_production")
+    typed = readings.typed_readings(energy, distinct=False)
+    log = spark.read.parquet(path) if tables.path_exists(spark, path) else None
+    rows = readings.production_log(typed, log, lookback_hours).withColumn("day", F.to_date("production_time"))
+    if log is not None:
+        days = [row[0] for row in typed.select(F.to_date("reading_time")).distinct().collect()]
+        rows = rows.subtract(tables.in_partitions(log, "day", days).select(rows.columns))
+    tables.stage_overwrite(rows, stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    n = staged.count()
+    if n:
+        tables.append_rows(staged, path, ["day"])
+    return n
+
+
 def stage_batch(spark: SparkSession, store: Store, energy: DataFrame, power: DataFrame,
                 payloads: DataFrame) -> dict[str, DataFrame]:
     """Replace the staging tables with the batch and return them read back from storage."""
@@ -109,16 +133,7 @@ def load_readings(spark: SparkSession, store: Store, energy: DataFrame, power: D
                  .withColumn("day", F.to_date(time_name)))
         written[name] = tables.upsert_table(spark, store.target(name), batch, ["site_id", time_name],
                                             ["updated_at", "request_id"], "day", store.scratch(name, cycle))
-    log_path = store.target("solar_production")
-    typed = readings.typed_readings(energy, distinct=False)
-    marks = None
-    if tables.path_exists(spark, log_path):
-        stored = spark.read.parquet(log_path)
-        typed = typed.join(stored.select("request_id").distinct(), "request_id", "left_anti")
-        marks = readings.high_water_mark(stored)
-    log_rows = readings.production_log(typed, marks).withColumn("day", F.to_date("production_time"))
-    written["solar_production"] = _append_new(spark, log_rows, log_path, "day",
-                                              store.scratch("solar_production", cycle))
+    written["solar_production"] = extend_production_log(spark, store, energy, store.scratch("solar_production", cycle))
     return written
 
 

@@ -96,7 +96,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], up
     return kept.unionByName(changes.select(*target.columns))
 
 
-def _in_partitions(table: DataFrame, column: str, values: list) -> DataFrame:
+def in_partitions(table: DataFrame, column: str, values: list) -> DataFrame:
     """Rows of the named partitions; the values are literals, so other partitions are not listed or read."""
     known = [v for v in values if v is not None]
     condition = F.col(column).isin(known) if known else F.lit(False)
@@ -122,7 +122,7 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         raise ValueError(f"the batch holds a key more than once: {repeated.asDict()}")
     exists = path_exists(spark, path)
     days = [row[0] for row in staged.select(partition_col).distinct().collect()]
-    target = (_in_partitions(spark.read.schema(batch.schema).parquet(path), partition_col, days) if exists
+    target = (in_partitions(spark.read.schema(batch.schema).parquet(path), partition_col, days) if exists
               else spark.createDataFrame([], batch.schema))
     stage_overwrite(upsert_changes(target, staged, keys, order), changes_path)
     changes = spark.read.schema(batch.schema).parquet(changes_path)
@@ -134,12 +134,24 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         return n_changed
     changed_days = [row[0] for row in changes.select(partition_col).distinct().collect()]
     columns = None if update is None else [*update, *[c for c in order if c not in update]]
-    merged = merge_changes(_in_partitions(target, partition_col, changed_days), changes, keys, columns)
+    merged = merge_changes(in_partitions(target, partition_col, changed_days), changes, keys, columns)
     (_rebalanced(merged, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return n_changed
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Sequence, stage_path: str) -> None:
+    """Make ``df`` the whole content of the partitions ``values``; a partition it has no rows for ends up empty."""
+    stage_overwrite(df, stage_path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(stage_path)
+    filled = {row[0] for row in staged.select(partition_col).distinct().collect()}
+    if filled:
+        (_rebalanced(staged, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+    for value in set(values) - filled:
+        staged.where(F.lit(False)).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def fan_out(df: DataFrame, sinks: Sequence[tuple[str, str]], stage_path: str,
             partition_by: Sequence[str] = ()) -> dict[str, str]:
     """Compute ``df`` once and append it to every ``(name, path)`` store.

@@ -3,8 +3,8 @@
 Each handler keeps its state in the tables it writes, so a restart from the
 checkpoint, or a replay of a micro-batch after a failure, leaves the same result:
 
-* upserts apply a poll only when it is strictly newer than the stored row;
-* appends skip requests already stored;
+* current-state tables are worked out again for the days that a micro-batch touches;
+* appends skip rows or requests already stored;
 * per-batch outputs are written to a ``batch_id`` partition with dynamic overwrite.
 
 Every handler first writes the micro-batch to a staging folder and works from that
@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from feedlake.functions import floor_hour
 from feedlake.operators import forecasts, readings
 from feedlake.operators.quality import failed
-from feedlake.plans.cycle import Store, _append_new, load_combined
+from feedlake.plans.cycle import Store, _append_new, extend_production_log, load_combined
 from feedlake.sinks import tables
 from feedlake.sources import payloads as pl
-from feedlake.sources.readings_csv import readings_validation
 
 
 def _stage(batch: DataFrame, path: str) -> DataFrame:
@@ -36,12 +35,12 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class CurrentStateUpsert:
-    """Upsert each micro-batch of reading rows into a current-state table.
+    """Keep a current-state table up to date from micro-batches of reading rows.
 
-    Order of arrival does not matter: a poll only overwrites a key when it is newer
-    (by run_ts, then request_id) than the stored row. A poll must arrive whole within
-    one micro-batch (landing writes each poll as one unit), since ambiguity is judged
-    within the poll.
+    Neither the order of arrival nor the cut between micro-batches matters, even inside a
+    poll: the distinct rows seen are kept by day, and the days that a micro-batch touches are
+    worked out again from all their rows. Rows with an unusable time are rejected per
+    micro-batch; the values of ambiguous times go to a reject table of their own, by day.
     """
 
     def __init__(self, store: Store, name: str, value_col: str, time_name: str, value_name: str):
@@ -51,37 +50,35 @@ class CurrentStateUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         raw = _stage(readings.as_value(batch, self.value_col), self.store.scratch("batch", f"{self.name}-{batch_id}"))
-        bad = readings_validation(raw, raw.limit(0)).drop("feed").where(F.col("reason") != "duplicate")
-        _write_batch_partition(bad, self.store.rejects(self.name), batch_id)
-        state = (readings.current_state(readings.typed_readings(raw, distinct=False), self.time_name, self.value_name)
-                 .withColumn("day", F.to_date(self.time_name)))
-        tables.upsert_table(spark, self.store.target(self.name), state, ["site_id", self.time_name],
-                            ["updated_at", "request_id"], "day", self.store.scratch("changes", f"{self.name}-{batch_id}"))
+        _write_batch_partition(readings.bad_rows(raw).withColumn("reason", F.lit("bad_time")), self.store.rejects(self.name), batch_id)
+        rows = readings.typed_readings(raw).withColumn("day", F.to_date("reading_time"))
+        days = [row[0] for row in rows.select("day").distinct().collect()]
+        if not days:
+            return
+        (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.store.seen(self.name)))
+        seen = tables.in_partitions(spark.read.parquet(self.store.seen(self.name)), "day", days).select(*readings.RAW_COLUMNS, "value")
+        for table, result, time_name in [
+                (self.store.target(self.name), readings.current_state(seen, self.time_name, self.value_name), self.time_name),
+                (self.store.rejects(f"{self.name}_ambiguous"), readings.ambiguous_rows(seen), "reading_time")]:
+            tables.replace_partitions(result.withColumn("day", F.to_date(time_name)), table, "day", days,
+                                      self.store.scratch(table.rsplit("/", 1)[1], f"days-{batch_id}"))
 
 
 class LookbackAppend:
     """Grow the production log from each micro-batch of energy polls.
 
-    Polls already in the log are skipped (replay). The remaining polls are applied in
-    (run_ts, request_id) order per site, starting from the mark read from the log.
-    Polls are expected to arrive in that order across micro-batches.
+    Each poll is measured from the polls before it in (run_ts, request_id) order, logged or in
+    the micro-batch, so a poll may be cut anywhere. Rows already in the log are skipped
+    (replay). Polls are expected to arrive in that order across micro-batches.
     """
 
     def __init__(self, store: Store, lookback_hours: int = 4):
         self.store, self.lookback_hours = store, lookback_hours
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         raw = _stage(batch.select(*readings.RAW_COLUMNS, "value"), self.store.scratch("batch", f"log-{batch_id}"))
-        typed = readings.typed_readings(raw, distinct=False)
-        path = self.store.target("solar_production")
-        marks = None
-        if tables.path_exists(spark, path):
-            stored = spark.read.parquet(path)
-            typed = typed.join(stored.select("request_id").distinct(), "request_id", "left_anti")
-            marks = readings.high_water_mark(stored)
-        rows = readings.production_log(typed, marks, self.lookback_hours).withColumn("day", F.to_date("production_time"))
-        _append_new(spark, rows, path, "day", self.store.scratch("log_rows", str(batch_id)))
+        extend_production_log(batch.sparkSession, self.store, raw, self.store.scratch("log_rows", str(batch_id)), self.lookback_hours)
 
 
 class SnapshotIngest:

@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,10 +14,10 @@ from feedlake.streaming import jobs, sinks
 from tests.sql_check import normalise
 
 
-def land_in_pieces(src_dir, name, dest, pieces, reverse=False, order=None):
+def land_in_pieces(src_dir, name, dest, pieces, reverse=False, order=None, whole_polls=True):
     """Copy a landing table into ``pieces`` files ordered by poll time (made-up arrival).
 
-    Files are cut only between requests: landing writes each poll whole.
+    Files are cut between requests, or with ``whole_polls=False`` at any row.
     """
     table = pq.read_table(f"{src_dir}/{name}.parquet")
     table = table.take(pc.sort_indices(table, sort_keys=[("run_ts", "ascending"), ("request_id", "ascending")]))
@@ -25,7 +26,7 @@ def land_in_pieces(src_dir, name, dest, pieces, reverse=False, order=None):
     bounds = [0]
     for i in range(1, pieces):
         b = max(round(i * n / pieces), bounds[-1])
-        while 0 < b < n and ids[b] == ids[b - 1]:
+        while whole_polls and 0 < b < n and ids[b] == ids[b - 1]:
             b += 1
         bounds.append(b)
     bounds.append(n)
@@ -53,6 +54,31 @@ def test_energy_upsert_any_order(spark, small, tmp_path):
     assert same(streamed, reading_jobs.energy_current_upsert(spark, small))
 
 
+def test_reading_streams_with_polls_cut_anywhere(spark, data_dir, tmp_path):
+    odd = os.path.join(data_dir, "odd")
+    land_in_pieces(odd, "energy_readings", tmp_path, 5, whole_polls=False)
+    assert same(jobs.stream_energy_upsert(spark, str(tmp_path), max_files_per_trigger=1), reading_jobs.energy_current_upsert(spark, odd))
+    assert same(jobs.stream_lookback_append(spark, str(tmp_path), max_files_per_trigger=1), reading_jobs.production_log_append(spark, odd))
+
+
+def test_second_part_of_a_poll(spark, tmp_path):
+    # made-up readings: the second part contradicts 02:00 and brings an hour the first part lacked
+    def part(*rows):
+        schema = "site_id long, request_id long, run_ts timestamp_ntz, reading_time string, value double"
+        return spark.createDataFrame([(1, 7, datetime(2025, 1, 2), f"2025-01-01 {t}:00", v) for t, v in rows], schema)
+    parts = [part(("02:00", 1.0)), part(("02:00", 2.0)), part(("03:00", 5.0))]
+    store = Store(str(tmp_path / "store"))
+    upsert, log = sinks.CurrentStateUpsert(store, "solar_values", "value", "reading_time", "value"), sinks.LookbackAppend(store)
+    stored = []
+    for number, rows in enumerate(parts):
+        upsert(rows, number)
+        log(rows, number)
+        stored.append([r["value"] for r in spark.read.parquet(store.target("solar_values")).collect()])
+    assert stored == [[1.0], [], [5.0]]
+    assert sorted(r["value"] for r in spark.read.parquet(store.rejects("solar_values_ambiguous")).collect()) == [1.0, 2.0]
+    assert sorted(r["production"] for r in spark.read.parquet(store.target("solar_production")).collect()) == [1.0, 2.0, 5.0]
+
+
 def test_power_upsert(spark, small, tmp_path):
     land_in_pieces(small, "power_readings", tmp_path, 3, reverse=True)
     streamed = jobs.stream_power_upsert(spark, str(tmp_path), max_files_per_trigger=1)
