@@ -46,6 +46,20 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(x.kept for x in resample(documents(spark, rows), targets.limit(0)).collect())
 
 
+def test_insults_decide_and_length_does_not(spark):
+    """Made-up texts of one vocabulary; every fourth holds a made-up insult in fifty words."""
+    r = random.Random(2)
+    words, insults = [f"word{k}" for k in range(3000)], [f"insult{k}" for k in range(5)]
+    lengths = [r.choice([60, 100, 200, 400, 3000 if k % 4 else 400]) for k in range(1200)]
+    rows = [(k, " ".join(r.choice(words if k % 4 or j % 50 else insults) for j in range(n))) for k, n in enumerate(lengths)]
+    targets = spark.createDataFrame([(k,) for k in range(600) if k % 4], "doc_id long")
+    kept = {x.doc_id: x.kept for x in resample(documents(spark, rows), targets).collect()}
+    later = range(600, 1200)
+    assert sum(kept[k] for k in later if not k % 4) <= 0.1 * 150
+    long = [k for k in later if lengths[k] == 3000]
+    assert sum(kept[k] for k in long) >= 0.9 * len(long)
+
+
 def test_scores_beat_word_counts_on_held_out_texts(spark):
     r = random.Random(3)
     sides = [[f"{k}{side}" for k in range(40)] + ["the"] * 10 for side in ("ab", "yz")]
