@@ -9,7 +9,7 @@ from feedlake.llm.tables import stored, text_or_empty, with_running_totals
 from feedlake.session import ensure_checkpoint_dir
 
 #: Messages per stretch in which the latest original of a passage is looked up.
-STRETCH = 100_000
+STRETCH = 1_000
 
 _MARKS = r"^[ \t]*(?:>[ \t]?)+"
 
