@@ -10,6 +10,8 @@ from feedlake.session import ensure_checkpoint_dir
 
 #: Messages per stretch in which the latest original of a passage is looked up.
 STRETCH = 1_000
+#: Size of a quotation found as a whole: more than any part of one has.
+WHOLE = (1 << 31) - 1
 
 _MARKS = r"^[ \t]*(?:>[ \t]?)+"
 
@@ -32,20 +34,31 @@ def passages(messages: DataFrame) -> DataFrame:
     return numbered.groupBy("message_id", "passage", "level").agg(joined.alias("text"))
 
 
+def _parts(text: Column) -> tuple[Column, Column, Column]:
+    """The paragraphs, lines and sentences of a passage, as they are compared."""
+    paragraphs = F.transform(F.split(text, r"\n\s*\n"), _normal)
+    return paragraphs, F.transform(F.split(text, "\n"), _normal), F.flatten(F.transform(paragraphs, lambda p: F.split(p, r"(?<=[.!?]) ")))
+
+
+def _longest(texts: Column) -> Column:
+    return F.array_max(F.transform(texts, lambda x: F.struct(F.length(x).alias("size"), x.alias("text"))))["text"]
+
+
 def _latest_original(originals: DataFrame, quotes: DataFrame) -> DataFrame:
-    """``quotes`` with ``parent_id``, the latest earlier message that has the passage as its own text.
+    """``quotes`` with ``parent_id``, the latest earlier message whose own text has the quoted words.
 
     A passage that very many messages hold is looked up stretch by stretch, so no task needs all of them.
     """
-    points = (originals.select("key", "message_id", F.col("message_id").alias("original"), F.lit(None).cast("int").alias("level"))
-              .unionByName(quotes.select("key", "message_id", F.lit(None).cast("long").alias("original"), "level"))
+    points = (originals.select("key", "message_id", F.col("message_id").alias("original"), F.lit(None).cast("int").alias("level"),
+                               F.lit(None).cast("int").alias("size"))
+              .unionByName(quotes.select("key", "message_id", F.lit(None).cast("long").alias("original"), "level", "size"))
               .withColumn("stretch", F.floor(F.col("message_id") / STRETCH)))
     before = Window.partitionBy("key", "stretch").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     newest = points.groupBy("key", "stretch").agg(F.max("original").alias("newest"))
     earlier = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = newest.select("key", "stretch", F.max("newest").over(earlier).alias("carried"))
     return (points.withColumn("near", F.max("original").over(before)).where("level is not null").join(carried, ["key", "stretch"])
-            .select("message_id", "level", F.coalesce("near", "carried").alias("parent_id")).where("parent_id is not null"))
+            .select("message_id", "level", "size", F.coalesce("near", "carried").alias("parent_id")).where("parent_id is not null"))
 
 
 def _first_messages(parents: DataFrame) -> DataFrame:
@@ -72,19 +85,25 @@ def quoted_conversations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``message_id``, a number that grows with time, and ``text``. The parent is the original of
     the least nested quotation that is found; of several originals with the same words the latest before the
-    reply counts. A conversation is what parents connect; its id is its first message's. A message that quotes
+    reply counts. A quotation is found where it is a whole passage, paragraph, line or sentence of a message's own words;
+    failing that, where its longest line or sentence is. A conversation is what parents connect; its id is its first message's. A message that quotes
     nothing known starts one. A NULL text is empty, and a text without own words can't be quoted. Messages with a NULL id
     are left out, repeated rows count once (of different texts with one id the least), and other columns are ignored.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     unique = messages.where("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id")).agg(
         F.min("text").alias("text"))
-    parts = stored(passages(unique).withColumn("normal", _normal(F.col("text"))).withColumn("key", F.md5("normal")), "quotation_passages")
+    parts = stored(passages(unique).withColumn("normal", _normal(F.col("text"))), "quotation_passages")
     worded = parts.where("normal != ''")
-    own = worded.where("level = 0").select("key", "message_id").distinct()
-    quotes = worded.where("level > 0").groupBy("key", "message_id").agg(F.min("level").alias("level"))
+    paragraphs, lines, sentences = _parts(F.col("text"))
+    own = (worded.where("level = 0").select("message_id", F.explode(F.concat(F.array("normal"), paragraphs, lines, sentences)).alias("part"))
+           .where("part != ''").select(F.md5("part").alias("key"), "message_id").distinct())
+    quotes = (worded.where("level > 0")
+              .select("message_id", "level", "normal", F.explode(F.array("normal", _longest(lines), _longest(sentences))).alias("part"))
+              .groupBy(F.md5("part").alias("key"), "message_id", "level")
+              .agg(F.max(F.when(F.col("part") == F.col("normal"), WHOLE).otherwise(F.length("part"))).alias("size")))
     parents = stored(_latest_original(own, quotes).groupBy("message_id").agg(
-        F.max_by("parent_id", F.struct(-F.col("level"), F.col("parent_id"))).alias("parent_id")), "quotation_parents")
+        F.max_by("parent_id", F.struct(-F.col("level"), F.col("size"), F.col("parent_id"))).alias("parent_id")), "quotation_parents")
 
     written = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("passage", "text"))), lambda x: x["text"]), "\n")
     texts = parts.where("level = 0").groupBy("message_id").agg(written.alias("text"))

@@ -95,3 +95,12 @@ def test_conversations_follow_quotations(spark):
         spark.createDataFrame(mail, "message_id long, text string")).collect()}
     assert got == {1: (1, 0, None, "Hello  all"), 2: (1, 1, 1, "Hi!"), 4: (1, 2, 2, "Fine\nthanks"), 3: (3, 0, None, "Other"),
                    5: (3, 1, 3, "I agree\nwith this"), 6: (6, 0, None, "hm"), 7: (7, 0, None, "")}
+
+
+def test_trimmed_quotations_find_their_message(spark):
+    """Made-up mail: 2 quotes a sentence, 3 a paragraph, 4 a line, 5 two of the sentences with a cut between them."""
+    mail = [(1, "Dear all. The pump is\nbroken again!\n\nWho can look at it? I am away.\nRegards"), (2, "> The pump is broken again!\nOh"),
+            (3, "> Who can look at it? I am away.\nMe"), (4, "> broken again!\nSad"), (5, "> Dear all. [...] \n> Who can look at it?\nNot me"),
+            (6, "> Who could look?\nUnknown words")]
+    got = {r.message_id: r.parent_id for r in quoted_conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: 1, 4: 1, 5: 1, 6: None}
