@@ -31,23 +31,65 @@ _CUE = re.compile(r"licen[cs]|copyright|copyleft|warrant|redistribut|permission
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Best-compressed templates whose wording is compared.
 COMPARED = 3
+#: Changed words in a row over which a notice goes on.
+GAP = 3
 
 _FOUND = ("doc_id long, block int, line int, notice string, license_id string, plain_bytes int, template_bytes int, reduction double, "
           "missing array<string>, added array<string>, exact boolean")
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Runs of neighbouring lines that each hold a word of license notices, with the first line's number."""
+def _cue_lines(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of neighbouring lines that each hold a word of license notices."""
+    start, at = None, 0
+    for line in text.split("\n"):
+        if _CUE.search(line):
+            start = at if start is None else start
+        elif start is not None:
+            yield start, at - 1
+            start = None
+        at += len(line) + 1
+    if start is not None:
+        yield start, len(text)
+
+
+def _triples(words: list[str]) -> set[tuple[str, ...]]:
+    return set(zip(words, words[1:], words[2:]))
+
+
+def _whole_notice(text: str, start: int, end: int, templates: list[tuple[list[str], set]]) -> tuple[int, int]:
+    """The span of the lines with what goes on before and after them in the words of a template, over line breaks and blank lines."""
+    own = _triples(_WORD.findall(text[start:end].lower()))
+    first, last = start, end
+    for words, triples in templates:
+        if own & triples and not triples <= own:
+            reach = 2 * sum(len(w) + 1 for w in words) + 100
+            found = list(_WORD.finditer(text, max(0, start - reach), end + reach))
+            low, high = sum(w.start() < start for w in found), sum(w.start() < end for w in found)
+            same = difflib.SequenceMatcher(None, words, [w[0].lower() for w in found], autojunk=False).get_matching_blocks()[:-1]
+            for a, b, size in same:
+                if b + size > high and (size >= 3 and b <= high + GAP and b + size >= high + 3 or b <= high and a + size == len(words)):
+                    high = b + size
+                    last = max(last, found[high - 1].end())
+            for a, b, size in reversed(same):
+                if b < low and (size >= 3 and b + size >= low - GAP and b <= low - 3 or b + size >= low and a == 0):
+                    low = b
+                    first = min(first, found[low].start())
+    return first, last
+
+
+def blocks(text: str, templates: list[tuple[list[str], set]]) -> Iterator[tuple[int, str]]:
+    """Candidate notices with the number of their first line: lines with a word of license notices, and the wording around them
+    that belongs to the same template."""
     if not _CUE.search(text):
         return
-    run: list[str] = []
-    lines = text.split("\n")
-    for number, line in enumerate([*lines, ""]):
-        if _CUE.search(line):
-            run.append(line)
-        elif run:
-            yield number - len(run), "\n".join(run)
-            run = []
+    done = 0
+    for start, end in _cue_lines(text):
+        start = max(start, done)
+        if start < end and _CUE.search(text, start, end):
+            first, last = _whole_notice(text, start, end, templates)
+            first = max(first, done)
+            yield text.count("\n", 0, first), text[first:last]
+            done = last
 
 
 class Matcher:
@@ -59,6 +101,7 @@ class Matcher:
         self._primed = {name: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options) for name, text in templates.items()}
         self._words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
+        self.wordings = [(words, _triples(words)) for words in self._words.values()]
         self.match = lru_cache(maxsize=10_000)(self._match)
 
     def _match(self, notice: str) -> tuple | None:
@@ -90,7 +133,7 @@ def _scan(templates: dict[str, str]):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for number, (line, notice) in enumerate(blocks(text or "")):
+                for number, (line, notice) in enumerate(blocks(text or "", matcher.wordings)):
                     rows.append((doc_id, number, line, notice, *(matcher.match(notice) or (None, None, None, None, [], [], False))))
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)

@@ -2,13 +2,14 @@
 
 import math
 import random
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from feedlake.llm.fertility import quality_verdicts
 from feedlake.llm.importance import resample
-from feedlake.llm.licenses import scan_licenses
+from feedlake.llm.licenses import TEMPLATES, scan_licenses
 from feedlake.llm.maxent import language_scores
 from feedlake.llm.quotations import quoted_conversations
 from tests.llm.texts import SPACED, corpus, documents, fold
@@ -87,6 +88,16 @@ def test_license_wording(spark):
     assert (got[5].missing, got[5].added) == (["3"], ["2"])
 
 
+def test_wrapped_license_notices_are_whole(spark):
+    rows = [(k, "Intro.\n\n" + textwrap.fill(TEMPLATES[name], 80) + tail) for k, (name, tail) in enumerate([
+        ("MIT-permission", ", including without\nlimitation the rights to use it"), ("BSD-3-Clause", "\nMore."), ("CC-BY-4.0", "\nMore.")])]
+    header = TEMPLATES["Apache-2.0-header"].replace("; ", ";\n").replace(". ", ".\n").replace(" at ", " at\n\n    ")
+    rows.append((3, "Intro.\n\n" + header + "\n\nMore."))
+    got = [(r.doc_id, r.line, r.license_id, r.exact) for r in scan_licenses(documents(spark, rows)).collect()]
+    assert sorted(got) == [(0, 2, "MIT-permission", True), (1, 2, "BSD-3-Clause", True), (2, 2, "CC-BY-4.0", True),
+                           (3, 2, "Apache-2.0-header", True)]
+
+
 def test_conversations_follow_quotations(spark):
     """Made-up mail: 4 answers 2, which answers 1; 5 answers 3; 6 quotes words that nobody wrote; 7 has an id only."""
     mail = [(1, "Hello  all"), (2, "> Hello all\nHi!"), (3, "Other"), (4, "> > hello all\n> Hi!\nFine\nthanks"),
