@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontaminate, fertility, importance, jaccard, lengths, licenses, maxent, packing, sharding
+from feedlake.llm import (
+    decontaminate, divergence, fertility, importance, infilling, jaccard, language, lengths, licenses, maxent, packing, sharding,
+)
 from feedlake.llm.tables import read_table
 
 
@@ -66,3 +68,23 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = fertility.quality_verdicts(read_table(spark, base_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          *fertility.MEASURES)
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents become fill-in-the-middle texts, where they are cut, and checksums of the new and the restored texts."""
+    made = infilling.fill_in_middle(read_table(spark, base_dir, "documents"), seed=42)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored_text(), 256).alias("restored_sha256"))
+
+
+def source_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from the other sources of its language, and the terms that mark it."""
+    return divergence.source_divergence(read_table(spark, base_dir, "documents"), min_docs=30, top_terms=50)
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them, by checksum of the id, is kept from training."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.predict_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

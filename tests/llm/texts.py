@@ -29,4 +29,4 @@ def corpus(seed=5, count=120):
 
 
 def documents(spark, rows):
-    return spark.createDataFrame([(i, t, "en" if i % 3 else None, "s", len(t or "")) for i, t in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "en" if (i or 0) % 3 else None, "s", len(t or "")) for i, t in rows], SCHEMA)
