@@ -274,3 +274,22 @@ def combined_increment(five_day_history: DataFrame, daily_history: DataFrame,
                  .withColumn("sunset", F.last("_set", ignorenulls=True).over(asof))
                  .where(F.col("_kind") == 0))
     return combined_projection(looked_up, F.col("_t").alias("appended_at"))
+
+
+def open_snapshots(five_day_history: DataFrame, next_hour: Column) -> DataFrame:
+    """Five-day rows that the guarded load at ``next_hour`` or later can still see as a date's newest."""
+    later = Window.partitionBy("site_id", "the_date").orderBy(micros("time_recorded")).rangeBetween(1, Window.unboundedFollowing)
+    return (five_day_history.withColumn("_s_next", F.min("time_recorded").over(later))
+            .where(F.col("_s_next").isNull() | (F.col("_s_next") >= next_hour)).drop("_s_next"))
+
+
+def merged_sun_times(daily_history: DataFrame, next_hour: Column) -> DataFrame:
+    """Daily rows that give the guarded load at ``next_hour`` or later the same sun times as the whole history.
+
+    Rows polled before that hour become one per site and date: it keeps the first poll's time
+    and the widest span.
+    """
+    early = F.col("time_recorded") < next_hour
+    return (daily_history.groupBy("site_id", "forecast_date", F.when(~early, F.col("time_recorded")).alias("_own"))
+            .agg(F.min("time_recorded").alias("time_recorded"), F.min("sunrise").alias("sunrise"), F.max("sunset").alias("sunset"))
+            .drop("_own"))

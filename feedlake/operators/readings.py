@@ -52,7 +52,7 @@ def bad_rows(raw: DataFrame) -> DataFrame:
     return distinct_rows(raw.where(~valid_local_time("reading_time")))
 
 
-def _poll_values(typed: DataFrame) -> DataFrame:
+def poll_values(typed: DataFrame) -> DataFrame:
     """One row per (site, time, poll): its value and whether the poll gave it several values.
 
     Two different numbers, or a NULL beside a number, make the pair ambiguous;
@@ -68,7 +68,7 @@ def _poll_values(typed: DataFrame) -> DataFrame:
 
 def ambiguous_pairs(typed: DataFrame) -> DataFrame:
     """``(site_id, request_id, reading_time)`` given two or more different values in one poll."""
-    return (_poll_values(typed).where("ambiguous")
+    return (poll_values(typed).where("ambiguous")
             .select("site_id", "request_id", "run_ts", "reading_time"))
 
 
@@ -95,7 +95,7 @@ def unambiguous_polls(typed: DataFrame) -> DataFrame:
     Copies of a row combine before they are shuffled, and the polls that resend one quarter
     hour spread over tasks.
     """
-    return _poll_values(typed).where(~F.col("ambiguous")).drop("ambiguous")
+    return poll_values(typed).where(~F.col("ambiguous")).drop("ambiguous")
 
 
 def current_state(typed: DataFrame, time_name: str = "reading_time", value_name: str = "value") -> DataFrame:
@@ -143,9 +143,10 @@ def production_log(typed: DataFrame, log: DataFrame | None = None, lookback_hour
     larger than the others spreads over many tasks; the per-poll marks (one row per
     poll) are joined back on ``(site_id, request_id)``, where adaptive execution
     broadcasts them when small and splits skewed partitions otherwise.
-    ``log``: optional log that already exists. Its polls count as earlier ones by their own
-    order, so the rest of a poll that is partly logged is measured from the same mark as its
-    first part. Rows that ``log`` holds already are returned again.
+    ``log``: optional rows of the log that exists, at least each poll's newest one; polls older
+    than those of ``typed`` may be left out except the one that logged a site's greatest time.
+    Its polls count as earlier ones by their own order, so the rest of a poll that is partly
+    logged is measured from the same mark as its first part. Rows logged already are returned again.
     ``on_empty``: ``"all"`` appends everything for a site with no log rows; ``"none"``
     appends nothing for it (the log then never starts).
     Output: site_id, production_time, production, time_inserted, request_id.
@@ -166,6 +167,29 @@ def production_log(typed: DataFrame, log: DataFrame | None = None, lookback_hour
                        "request_id")
 
 
+def poll_tops(typed: DataFrame) -> DataFrame:
+    """The greatest time with a value that each poll holds, in the columns of the production log, by day of the poll."""
+    return (typed.where(F.col("value").isNotNull()).groupBy("site_id", "request_id", F.col("run_ts").alias("time_inserted"))
+            .agg(F.max("reading_time").alias("production_time")).withColumn("run_day", F.to_date("time_inserted")))
+
+
+def with_carried_tops(polls: DataFrame, days: list) -> DataFrame:
+    """The polls' tops of ``days``, each day led by every site's greatest top of earlier days.
+
+    ``polls`` has the columns of ``poll_tops``. A day then tells alone how far each site's log
+    reaches before any of its polls, whatever the age of the log.
+    """
+    top = F.struct("production_time", "time_inserted", "request_id")
+    per_day = polls.groupBy("site_id", "run_day").agg(F.max(top).alias("_top"))
+    wanted = polls.select("site_id").distinct().select("site_id", F.explode(F.array(*[F.lit(d) for d in days])).alias("run_day"))
+    earlier = Window.partitionBy("site_id").orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (per_day.join(wanted, ["site_id", "run_day"], "full_outer")
+               .select("site_id", "run_day", F.max("_top").over(earlier).alias("_before"))
+               .where(F.col("_before").isNotNull()).select("site_id", "_before.*", "run_day"))
+    whole = polls.unionByName(carried).where(F.col("run_day").isin(days))
+    return whole.groupBy("site_id", "request_id", "time_inserted", "run_day").agg(F.max("production_time").alias("production_time"))
+
+
 def high_water_mark(log: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """Newest production time per site; with ``sites``, every site gets a row (NULL mark)."""
     marks = log.groupBy("site_id").agg(F.max("production_time").alias("mark"))

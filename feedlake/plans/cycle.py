@@ -21,19 +21,26 @@ Every write reads from the staged copy of the batch, not from the landing tables
 so a lost executor recomputes from committed files. Appends skip requests already
 stored, and the upserts only apply strictly newer polls, so running the same cycle
 twice writes nothing new.
+
+A cycle costs what its batch costs, however old the targets are. Repeated requests are
+looked for in the partitions that the batch's own rows fall into. How far each site's
+production log reaches, each date's newest forecast and its sun times stand in small
+tables by day, of which a cycle reads and replaces the batch's days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake import schemas
-from feedlake.functions import floor_hour
 from feedlake.operators import forecasts, readings
 from feedlake.sinks import tables
+from feedlake.sinks.versioned import VersionedTable
 from feedlake.sources import payloads as pl
 from feedlake.sources.readings_csv import readings_validation
 
@@ -61,50 +68,67 @@ class Store:
     def seen(self, name: str) -> str:
         return f"{self.root}/seen/{name}"
 
+    def index(self, name: str) -> str:
+        return f"{self.root}/index/{name}"
+
     def scratch(self, name: str, cycle: str) -> str:
         return f"{self.root}/scratch/{cycle}/{name}"
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if tables.path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def append_new(rows: DataFrame, path: str, partition_col: str) -> int:
+    """Append rows of requests the table does not hold yet; returns the rows appended.
 
-
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, stage: str) -> int:
-    """Append rows of requests the table does not hold yet; returns the rows appended."""
+    A request's rows always fall into the same partitions, so only those of ``rows`` are read.
+    """
+    spark = rows.sparkSession
     if tables.path_exists(spark, path):
-        # the stored ids are first narrowed to the batch's own (a small semi join), so
-        # the history's ids are scanned once and never shuffled
-        ids = rows.select("request_id").distinct()
-        seen = spark.read.parquet(path).select("request_id").join(ids, "request_id", "left_semi").distinct()
-        rows = rows.join(seen, "request_id", "left_anti")
-    tables.stage_overwrite(rows, stage)
-    staged = spark.read.schema(rows.schema).parquet(stage)
-    n = staged.count()
+        values = [row[0] for row in rows.select(partition_col).distinct().collect()]
+        stored = tables.in_partitions(spark.read.schema(rows.schema).parquet(path), partition_col, values)
+        rows = rows.join(stored.select("request_id").distinct(), "request_id", "left_anti")
+    n = rows.count()
     if n:
-        tables.append_rows(staged, path, [partition_col])
+        tables.append_rows(rows, path, [partition_col])
     return n
 
 
+def poll_index(spark: SparkSession, store: Store) -> VersionedTable:
+    """Per day of polls: each poll's greatest production time, and how far each site's log reached before that day."""
+    schema = "site_id bigint, request_id bigint, time_inserted timestamp_ntz, run_day date, production_time timestamp_ntz"
+    return VersionedTable(spark, store.index("production_polls"), StructType.fromDDL(schema), "run_day")
+
+
 def extend_production_log(spark: SparkSession, store: Store, energy: DataFrame, stage: str, lookback_hours: int = 4) -> int:
     """Append what the polls in ``energy`` add to the production log; returns the rows appended.
 
-    Rows already logged are left out by comparing with the log's partitions of the same days, so
-    a repeated batch adds nothing and the rest of a partly logged poll is added.
+    The polls are measured from the index of their days. Rows already logged are left out by
+    comparing with the log's partitions of the same days, so a repeated batch adds nothing and
+    the rest of a partly logged poll is added.
     """
-    path = store.target("solar_production")
+    path, index = store.target("solar_production"), poll_index(spark, store)
     typed = readings.typed_readings(energy, distinct=False)
-    log = spark.read.parquet(path) if tables.path_exists(spark, path) else None
-    rows = readings.production_log(typed, log, lookback_hours).withColumn("day", F.to_date("production_time"))
-    if log is not None:
-        days = [row[0] for row in typed.select(F.to_date("reading_time")).distinct().collect()]
-        rows = rows.subtract(tables.in_partitions(log, "day", days).select(rows.columns))
+    tops = readings.poll_tops(typed)
+    days = [row[0] for row in tops.select("run_day").distinct().collect()]
+    if not days:
+        return 0
+    known = [dt.date.fromisoformat(day) for day in index.partitions()]
+    later = [day for day in known if day >= min(days)]
+    before = [max(day for day in known if day < min(days))] if len(later) < len(known) else []
+    indexed = index.read(before + later)
+
+    rows = readings.production_log(typed, indexed, lookback_hours).withColumn("day", F.to_date("production_time"))
     tables.stage_overwrite(rows, stage)
-    staged = spark.read.schema(rows.schema).parquet(stage)
-    n = staged.count()
+    rows = spark.read.schema(rows.schema).parquet(stage)
+    if tables.path_exists(spark, path):
+        logged_days = [row[0] for row in rows.select("day").distinct().collect()]
+        log = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.subtract(tables.in_partitions(log, "day", logged_days))
+    n = rows.count()
     if n:
-        tables.append_rows(staged, path, ["day"])
+        tables.append_rows(rows, path, ["day"])
+    # what later days carried from earlier ones is worked out again
+    own = F.col("run_day").isin(before) | (F.to_date("time_inserted") == F.col("run_day"))
+    replaced = sorted({*days, *later})
+    index.replace(readings.with_carried_tops(indexed.where(own).unionByName(tops), replaced), replaced)
     return n
 
 
@@ -138,7 +162,7 @@ def load_readings(spark: SparkSession, store: Store, energy: DataFrame, power: D
 
 
 def load_forecasts(spark: SparkSession, store: Store, payloads: DataFrame, cycle: str,
-                   first_hour: Column | None, last_hour: Column | None) -> dict[str, int]:
+                   first_hour: Column | None, last_hour: Column) -> dict[str, int]:
     """Reject unusable payloads, load the four snapshot targets, then the guarded combined load."""
     parsed = pl.parse_payloads(payloads)
     tables.append_rows(pl.payload_rejects(parsed).withColumn("cycle", F.lit(cycle)), store.rejects("forecast_payloads"))
@@ -156,49 +180,67 @@ def load_forecasts(spark: SparkSession, store: Store, payloads: DataFrame, cycle
     written["forecast_accu"] = tables.upsert_table(
         spark, store.target("forecast_accu"), readings.newest_per_key(accu, keys, values), keys,
         ["run_ts", "request_id"], "the_date", store.scratch("forecast_accu", cycle))
-    written["accuweather_five_day_forecast"] = _append_new(
-        spark, forecasts.five_day_snapshot(flat5), store.target("accuweather_five_day_forecast"), "the_date",
-        store.scratch("accuweather_five_day_forecast", cycle))
-    written["forecast"] = _append_new(
-        spark, forecasts.daily_snapshot(flatd, text_limit=100), store.target("forecast"), "forecast_date",
-        store.scratch("forecast", cycle))
-    written["openweather_forecast"] = _append_new(
-        spark, forecasts.daily_snapshot(flatd), store.target("openweather_forecast"), "forecast_date",
-        store.scratch("openweather_forecast", cycle))
-    written["combined_weather"] = load_combined(spark, store, cycle, first_hour, last_hour)
+    five, daily = forecasts.five_day_snapshot(flat5), forecasts.daily_snapshot(flatd)
+    written["accuweather_five_day_forecast"] = append_new(five, store.target("accuweather_five_day_forecast"), "the_date")
+    written["forecast"] = append_new(forecasts.daily_snapshot(flatd, text_limit=100), store.target("forecast"), "forecast_date")
+    written["openweather_forecast"] = append_new(daily, store.target("openweather_forecast"), "forecast_date")
+    written["combined_weather"] = load_combined(spark, store, five, daily, cycle, first_hour, last_hour)
     return written
 
 
-def load_combined(spark: SparkSession, store: Store, cycle: str, first_hour: Column | None,
-                  last_hour: Column | None) -> int:
-    """The guarded combined load for every hour in ``[first_hour, last_hour]``.
+def load_combined(spark: SparkSession, store: Store, five: DataFrame, daily: DataFrame, cycle: str,
+                  first_hour: Column | None, last_hour: Column) -> int:
+    """The guarded combined load for every hour in ``[first_hour, last_hour]``, after new snapshots ``five`` and ``daily``.
 
-    Reads both complete histories, so it must run after they are written. With no
-    ``last_hour`` the load runs up to the end of the newest loaded hour.
+    A new row can only come from a site and date that a new snapshot touches: any other newest
+    forecast with sun times was stored before. So the load reads the forecasts and sun times that
+    are still open, for the snapshots' dates and those since two days before, and the stored
+    stamps of the same forecasts. Snapshots arrive in the order of their hours; repeated ones
+    add nothing. Without ``first_hour`` all hours up to the last count.
     """
-    five_path, daily_path = store.target("accuweather_five_day_forecast"), store.target("openweather_forecast")
-    if not (tables.path_exists(spark, five_path) and tables.path_exists(spark, daily_path)):
-        return 0
-    five, daily = spark.read.parquet(five_path), spark.read.parquet(daily_path)
-    if last_hour is None:
-        newest = five.agg(F.max("time_recorded")).scalar()
-        last_hour = F.timestamp_add("HOUR", F.lit(1), floor_hour(newest))
+    newest = VersionedTable(spark, store.index("newest_five_day"), five.schema, "the_date")
+    sun_columns = ["site_id", "time_recorded", "forecast_date", "sunrise", "sunset"]
+    daily = daily.select(*sun_columns)
+    sun = VersionedTable(spark, store.index("sun_times"), daily.schema, "forecast_date")
     if first_hour is None:
         first_hour = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    snapshots = (five.select("the_date", "time_recorded").unionByName(daily.select(F.col("forecast_date").alias("the_date"), "time_recorded"))
+                 .groupBy("the_date").agg(F.min("time_recorded").alias("first")).collect())
+    polled = min((row.first for row in snapshots if row.first), default=None) or spark.range(1).select(last_hour).first()[0]
+    since = str(polled.date() - dt.timedelta(days=2))
+    dates = sorted({str(row.the_date) for row in snapshots if row.the_date}
+                   | {day for table in (newest, sun) for day in table.partitions() if day is not None and day >= since})
+    if not dates:
+        return 0
+    kept = newest.read(dates)
+    five = kept.unionByName(five.where("the_date is not null").join(kept.select("request_id", "the_date"), ["request_id", "the_date"], "left_anti"))
+    daily = sun.read(dates).unionByName(daily.where("forecast_date is not null"))
+
     path = store.target("combined_weather")
-    stamps = _stored(spark, path, "site_id bigint, time_recorded timestamp_ntz").select("site_id", "time_recorded")
-    rows = forecasts.combined_increment(five, daily, stamps, first_hour, last_hour)
+    stamps = spark.createDataFrame([], "site_id bigint, time_recorded timestamp_ntz")
+    if tables.path_exists(spark, path):
+        days = [row[0] for row in five.select(F.to_date("time_recorded")).distinct().collect()]
+        stored = spark.read.schema("site_id bigint, time_recorded timestamp_ntz, stamp_day date").parquet(path)
+        stamps = tables.in_partitions(stored, "stamp_day", days).select("site_id", "time_recorded")
+    rows = forecasts.combined_increment(five, daily, stamps, first_hour, last_hour).withColumn("stamp_day", F.to_date("time_recorded"))
     tables.stage_overwrite(rows, store.scratch("combined_weather", cycle))
     staged = spark.read.schema(rows.schema).parquet(store.scratch("combined_weather", cycle))
     n = staged.count()
     if n:
-        tables.append_rows(staged, path)
+        tables.append_rows(staged, path, ["stamp_day"])
+    next_hour = F.timestamp_add("HOUR", F.lit(1), last_hour)
+    newest.replace(forecasts.open_snapshots(five, next_hour), dates)
+    sun.replace(forecasts.merged_sun_times(daily, next_hour), dates)
     return n
 
 
 def run_cycle(spark: SparkSession, store: Store, energy: DataFrame, power: DataFrame, payloads: DataFrame,
-              cycle: str, first_hour: Column | None = None, last_hour: Column | None = None) -> dict[str, int]:
-    """Stage the batch and update all eight targets; returns rows written per target."""
+              cycle: str, first_hour: Column | None, last_hour: Column) -> dict[str, int]:
+    """Stage the batch and update all eight targets; returns rows written per target.
+
+    The combined load runs for the whole hours from ``first_hour`` (or the first of all) to ``last_hour``.
+    """
     staged = stage_batch(spark, store, energy, power, payloads)
     written = load_readings(spark, store, staged["energy"], staged["power"], cycle)
     written.update(load_forecasts(spark, store, staged["payloads"], cycle, first_hour, last_hour))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.plans.cycle import Store
@@ -58,7 +59,7 @@ def stream_energy_upsert(spark: SparkSession, base_dir: str, max_files_per_trigg
     store = Store(new_work_dir(spark, "stream_energy_upsert"))
     handler = sinks.CurrentStateUpsert(store, "solar_values", "value", "reading_time", "value")
     _drain_twice(spark, base_dir, "energy_readings", handler, store, "energy_upsert", max_files_per_trigger)
-    return spark.read.parquet(store.target("solar_values")).select(*schemas.ENERGY_CURRENT_COLUMNS)
+    return handler.table(spark).read().select(*schemas.ENERGY_CURRENT_COLUMNS)
 
 
 def stream_power_upsert(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_power_upsert(spark: SparkSession, base_dir: str, max_files_per_trigge
     store = Store(new_work_dir(spark, "stream_power_upsert"))
     handler = sinks.CurrentStateUpsert(store, "solar_power_values", "watts", "time_recorded", "watts")
     _drain_twice(spark, base_dir, "power_readings", handler, store, "power_upsert", max_files_per_trigger)
-    return spark.read.parquet(store.target("solar_power_values")).select(*schemas.POWER_CURRENT_COLUMNS)
+    return handler.table(spark).read().select(*schemas.POWER_CURRENT_COLUMNS)
 
 
 def stream_lookback_append(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,17 +90,19 @@ def stream_snapshot_ingest(spark: SparkSession, base_dir: str, max_files_per_tri
 def stream_combined_refresh(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Combined weather table extended after each batch of landed payloads."""
     store = Store(new_work_dir(spark, "stream_combined_refresh"))
-    _drain_twice(spark, base_dir, "forecast_payloads", sinks.CombinedRefresh(store), store, "combined_refresh",
-                 max_files_per_trigger)
+    handler = sinks.CombinedRefresh(store)
+    _drain_twice(spark, base_dir, "forecast_payloads", handler, store, "combined_refresh", max_files_per_trigger)
+    newest = spark.read.parquet(store.target("ingest_log")).agg(F.max("time_recorded")).first()[0]
+    handler.complete(spark, newest)
     return spark.read.parquet(store.target("combined_weather")).select(*schemas.COMBINED_COLUMNS, "appended_at")
 
 
 def stream_failure_streaks(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per run of two or more consecutive failed requests of a site's feed."""
     store = Store(new_work_dir(spark, "stream_failure_streaks"))
-    _drain_twice(spark, base_dir, "fetch_log", sinks.FailureStreaks(store), store, "failure_streaks",
-                 max_files_per_trigger)
-    return spark.read.parquet(store.target("failure_alerts")).select(
+    handler = sinks.FailureStreaks(store)
+    _drain_twice(spark, base_dir, "fetch_log", handler, store, "failure_streaks", max_files_per_trigger)
+    return handler.alerts(spark).read().select(
         "site_id", "feed", "first_failed", "last_failed", "failures", "first_request_id")
 
 

@@ -73,9 +73,9 @@ def test_second_part_of_a_poll(spark, tmp_path):
     for number, rows in enumerate(parts):
         upsert(rows, number)
         log(rows, number)
-        stored.append([r["value"] for r in spark.read.parquet(store.target("solar_values")).collect()])
+        stored.append([r["value"] for r in upsert.table(spark).read().collect()])
     assert stored == [[1.0], [], [5.0]]
-    assert sorted(r["value"] for r in spark.read.parquet(store.rejects("solar_values_ambiguous")).collect()) == [1.0, 2.0]
+    assert sorted(r["value"] for r in upsert.ambiguous(spark).read().collect()) == [1.0, 2.0]
     assert sorted(r["production"] for r in spark.read.parquet(store.target("solar_production")).collect()) == [1.0, 2.0, 5.0]
 
 
@@ -143,9 +143,9 @@ def test_replayed_micro_batch_changes_nothing(spark, small, tmp_path):
     raw = spark.read.parquet(f"{small}/energy_readings.parquet")
     handler = sinks.CurrentStateUpsert(store, "solar_values", "value", "reading_time", "value")
     handler(raw, 0)
-    before = spark.read.parquet(store.target("solar_values")).collect()
+    before = handler.table(spark).read().collect()
     handler(raw, 0)
-    after = spark.read.parquet(store.target("solar_values")).collect()
+    after = handler.table(spark).read().collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     log = sinks.LookbackAppend(store)
     log(raw, 1)

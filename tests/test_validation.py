@@ -76,7 +76,7 @@ def test_upsert_of_named_columns(spark, tmp_path):
 def test_upsert_reads_only_the_days_of_the_batch(spark, tmp_path):
     table = spark.createDataFrame([(k, dt.date(2024, 1, k)) for k in range(1, 10)], "id long, day date")
     table.write.partitionBy("day").parquet(str(tmp_path / "days"))
-    part = tables._in_partitions(spark.read.parquet(str(tmp_path / "days")), "day", [dt.date(2024, 1, 3)])
+    part = tables.in_partitions(spark.read.parquet(str(tmp_path / "days")), "day", [dt.date(2024, 1, 3)])
     assert len(part.inputFiles()) >= 1 and part.count() == 1
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "2024-01-03" in plan.split("PartitionFilters: [")[1].split("]")[0]
