@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import date_prefix
@@ -57,3 +57,43 @@ def energy_vs_weather(daily: DataFrame, combined: DataFrame, sites: DataFrame) -
             .join(sites.select("site_id", "site_name"), "site_id", "left")
             .select("site_id", "site_name", "day", "energy_kwh", "completeness", "time_recorded", "min_temp",
                     "max_temp", "day_phrase", "day_precip", "daylight"))
+
+
+def forecast_skill(yields: DataFrame, five_day: DataFrame, daily: DataFrame) -> DataFrame:
+    """How closely each provider's forecasts, by lead, explain the yield that followed.
+
+    ``yields`` has site_id, day and ``y``, the day's yield relative to the site's mean; the
+    forecasts are flattened days with ``lead`` and ``day``. ``cloud_error`` and ``temp_error`` are the
+    root mean square distances of ``y`` from its least-squares straight line over cloud cover and
+    maximum temperature, ``condition_error`` that from the mean ``y`` of the same condition text.
+    A line over a forecast that never varies is the mean. All fits follow from sums that are
+    gathered per condition text and added up, in one pass over the pairs. NULLs are left out of
+    a line's fit; they count as one condition text.
+    """
+    pairs = (five_day.select("site_id", "day", F.lit("five_day").alias("provider"), "lead", F.lit(None).cast("double").alias("cloud"),
+                             (F.col("max_temp") - 50).alias("temp"), F.col("day_phrase").alias("condition"))
+             .unionByName(daily.select("site_id", "day", F.lit("daily").alias("provider"), "lead", (F.col("cloud_pct") / 100.0 - 0.5).alias("cloud"),
+                                       (F.col("max_temp") - 50).alias("temp"), F.col("weather_main").alias("condition")))
+             .join(yields.select("site_id", "day", (F.col("y") - 1).alias("y")), ["site_id", "day"]))
+    y = F.col("y")
+    sums = {"n": F.count(y), "y": F.sum(y), "yy": F.sum(y * y)}
+    for x in ("cloud", "temp"):
+        both = F.when(F.col(x).isNotNull(), y)
+        sums |= {f"{x}_n": F.count(x), f"{x}_x": F.sum(x), f"{x}_xx": F.sum(F.col(x) * F.col(x)), f"{x}_y": F.sum(both),
+                 f"{x}_yy": F.sum(both * both), f"{x}_xy": F.sum(F.col(x) * y)}
+    ends = {f"{x}_{end.__name__}": end(x) for x in ("cloud", "temp") for end in (F.min, F.max)}
+    texts = pairs.groupBy("provider", "lead", "condition").agg(*[v.alias(k) for k, v in (sums | ends).items()])
+    within = F.sum(F.greatest(F.col("yy") - F.col("y") * F.col("y") / F.col("n"), F.lit(0.0)))
+    total = texts.groupBy("provider", "lead").agg(
+        within.alias("within"), *[F.sum(k).alias(k) for k in sums],
+        *[(F.min if k.endswith("_min") else F.max)(k).alias(k) for k in ends])
+
+    def line_error(x: str) -> Column:
+        n = F.col(f"{x}_n")
+        spread = F.col(f"{x}_yy") - F.col(f"{x}_y") * F.col(f"{x}_y") / n
+        across = F.col(f"{x}_xx") - F.col(f"{x}_x") * F.col(f"{x}_x") / n
+        along = F.col(f"{x}_xy") - F.col(f"{x}_x") * F.col(f"{x}_y") / n
+        left = F.when(F.col(f"{x}_min") < F.col(f"{x}_max"), spread - along * along / across).otherwise(spread)
+        return F.when(n > 0, F.sqrt(F.greatest(left, F.lit(0.0)) / n))
+    return total.select("provider", "lead", F.col("n").alias("pairs"), line_error("cloud").alias("cloud_error"),
+                        line_error("temp").alias("temp_error"), F.sqrt(F.col("within") / F.col("n")).alias("condition_error"))

@@ -70,19 +70,20 @@ def _with_carried_weather(days: Column) -> Column:
                                     lambda x: F.size(x["weather"]) > 0)).alias("w")))
 
 
-def flatten_daily_forecast(usable_daily: DataFrame) -> DataFrame:
+def flatten_daily_forecast(usable_daily: DataFrame, with_position: bool = False) -> DataFrame:
     """One raw row per ``daily`` element.
 
     Local times are epoch seconds plus the payload's single ``timezone_offset`` (the
     same offset for every day, even across a clock change), as wall-clock text. The
     condition is the last listed ``weather`` entry; a day with no entry takes the
     nearest earlier day's, else NULL. Temperatures are converted from kelvin to
-    Fahrenheit, and a missing rain or snow amount is 0.0.
+    Fahrenheit, and a missing rain or snow amount is 0.0. ``with_position`` adds ``lead``,
+    the 0-based index of the day in its payload.
     """
     p = usable_daily.select("site_id", "request_id", "run_ts",
                             F.col("daily.timezone").alias("timezone"),
                             F.col("daily.timezone_offset").alias("timezone_offset"),
-                            F.explode(_with_carried_weather(F.col("daily.daily"))).alias("x"))
+                            F.posexplode(_with_carried_weather(F.col("daily.daily"))).alias("lead", "x"))
     off = F.col("timezone_offset")
     last_weather = last_array_element(F.col("x.w.weather"))
     return p.select(
@@ -97,6 +98,7 @@ def flatten_daily_forecast(usable_daily: DataFrame) -> DataFrame:
         F.round(F.col("x.d.clouds").try_cast("double")).cast("int").alias("cloud_pct"),
         default_missing(F.col("x.d.rain").try_cast("double")).alias("rain"),
         default_missing(F.col("x.d.snow").try_cast("double")).alias("snow"),
+        *([F.col("lead").cast("int").alias("lead")] if with_position else []),
     )
 
 

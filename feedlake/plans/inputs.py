@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.functions import date_prefix
 from feedlake.operators import forecasts, readings
 from feedlake.sources import payloads as pl
 from feedlake.sources.landing import read_landing
@@ -29,8 +30,14 @@ def five_day_flat(spark: SparkSession, base_dir: str, with_position: bool = Fals
     return forecasts.flatten_five_day(pl.usable(parsed_payloads(spark, base_dir), pl.FIVE_DAY), with_position)
 
 
-def daily_flat(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecasts.flatten_daily_forecast(pl.usable(parsed_payloads(spark, base_dir), pl.DAILY))
+def daily_flat(spark: SparkSession, base_dir: str, with_position: bool = False) -> DataFrame:
+    return forecasts.flatten_daily_forecast(pl.usable(parsed_payloads(spark, base_dir), pl.DAILY), with_position)
+
+
+def dated_forecasts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both providers' forecast days with ``lead``, their place in the payload, and ``day``, read as in the histories."""
+    return (five_day_flat(spark, base_dir, with_position=True).withColumn("day", date_prefix("the_date")),
+            daily_flat(spark, base_dir, with_position=True).withColumn("day", date_prefix("forecast_date")))
 
 
 def five_day_history(spark: SparkSession, base_dir: str) -> DataFrame:

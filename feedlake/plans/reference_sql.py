@@ -80,7 +80,7 @@ daily_carried AS (
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wc
   FROM daily_w),
 flatd AS (
-  SELECT site_id, request_id, run_ts, timezone, timezone_offset,
+  SELECT site_id, request_id, run_ts, timezone, timezone_offset, pos - 1 AS lead,
     strftime(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(d->>'dt' AS BIGINT) + timezone_offset), '%Y-%m-%d %H:%M:%S') AS forecast_date,
     strftime(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(d->>'sunrise' AS BIGINT) + timezone_offset), '%Y-%m-%d %H:%M:%S') AS sunrise,
     strftime(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(d->>'sunset' AS BIGINT) + timezone_offset), '%Y-%m-%d %H:%M:%S') AS sunset,
@@ -607,6 +607,89 @@ FULL_REFRESH = "\nUNION ALL\n".join([
 ])
 
 # Stream jobs drain to the same tables as their batch counterparts.
+# ---------------------------------------------------------------- stored tables compared and kept
+PRODUCTION_LOG_COMPACTION = "WITH " + _PRODUCTION_LOG + """,
+left_over AS (
+  SELECT * FROM log l WHERE production_time >= TIMESTAMP '2025-10-28' OR NOT EXISTS (
+    SELECT 1 FROM log m WHERE m.site_id = l.site_id AND m.production_time = l.production_time AND m.time_inserted > l.time_inserted)),
+kept AS (SELECT CAST(production_time AS DATE) AS day, count(*) AS rows_after,
+                CAST(sum(CAST(production AS DECIMAL(38,10))) AS DOUBLE) / 1000.0::DOUBLE AS kwh_after FROM left_over GROUP BY ALL)
+SELECT day, rows_before, rows_after, kwh_after
+FROM (SELECT CAST(production_time AS DATE) AS day, count(*) AS rows_before FROM log GROUP BY ALL) JOIN kept USING (day)"""
+
+STORE_RECONCILIATION = "WITH " + _PRODUCTION_LOG + _CURRENT + """,
+newest_logged AS (SELECT * FROM log QUALIFY rank() OVER (PARTITION BY site_id, production_time ORDER BY time_inserted DESC) = 1),
+times AS (
+  SELECT coalesce(e.site_id, l.site_id) AS site_id, coalesce(e.reading_time, l.production_time) AS t,
+         any_value(e.value) AS v, count(l.site_id) AS logged, count(*) FILTER (l.production = e.value) AS equal
+  FROM (SELECT * FROM current WHERE value IS NOT NULL) e
+  FULL JOIN newest_logged l ON e.site_id = l.site_id AND e.reading_time = l.production_time GROUP BY ALL)
+SELECT site_id, CAST(t AS DATE) AS day,
+       count(*) FILTER (v IS NOT NULL AND logged > 0 AND equal = logged) AS agreeing,
+       count(*) FILTER (v IS NOT NULL AND logged > 0 AND equal < logged) AS different,
+       count(*) FILTER (v IS NOT NULL AND logged = 0) AS only_fallback,
+       count(*) FILTER (v IS NULL) AS only_log,
+       coalesce(sum(v) FILTER (logged = 0), 0) / 1000.0::DOUBLE AS missed_kwh
+FROM times GROUP BY ALL"""
+
+SITE_DAY_REPORT_UPSERT = "WITH " + _FLAT5 + ", " + _DAILY_ENERGY + """,
+energy_days AS (SELECT site_id, CAST(reading_time AS DATE) AS day, max(updated_at) AS energy_updated_at FROM current GROUP BY ALL),
+power_sets AS (
+  SELECT site_id, reading_time AS t, run_ts, request_id, max(watts) AS watts
+  FROM power_readings WHERE """ + _VALID_TIME + """ GROUP BY ALL HAVING count(DISTINCT coalesce(CAST(watts AS VARCHAR), '<null>')) = 1),
+power_now AS (SELECT * FROM power_sets QUALIFY row_number() OVER (PARTITION BY site_id, t ORDER BY run_ts DESC, request_id DESC) = 1),
+power_days AS (SELECT site_id, CAST(CAST(t AS TIMESTAMP) AS DATE) AS day, max(watts) AS peak_watts, max(run_ts) AS power_updated_at FROM power_now GROUP BY ALL),
+forecast_days AS (
+  SELECT site_id, CAST(left(the_date, 10) AS DATE) AS day, min_temp, max_temp, day_phrase, run_ts AS forecast_updated_at FROM flat5
+  QUALIFY row_number() OVER (PARTITION BY site_id, left(the_date, 10) ORDER BY run_ts DESC, request_id DESC) = 1)
+SELECT site_id, day, energy_kwh, energy_updated_at, peak_watts, power_updated_at, min_temp, max_temp, day_phrase, forecast_updated_at
+FROM daily JOIN energy_days USING (site_id, day) FULL JOIN power_days USING (site_id, day) FULL JOIN forecast_days USING (site_id, day)"""
+
+# Every day asks anew what its polls would have given: the current state is built once per day looked back on.
+MODEL_INPUT_AS_KNOWN = "WITH " + _FORECASTS + ", " + _DAILY_ENERGY + """,
+starts AS (
+  SELECT d.site_id, d.day, d.energy_kwh, d.completeness,
+         CAST(CAST(d.day AS TIMESTAMP) AT TIME ZONE s.timezone AT TIME ZONE 'UTC' AS TIMESTAMP) AS start
+  FROM daily d JOIN sites s ON s.site_id = d.site_id),
+five AS (
+  SELECT s.site_id, s.day, f.run_ts AS five_day_run, f.min_temp, f.max_temp, f.day_precip
+  FROM starts s JOIN flat5 f ON f.site_id = s.site_id AND left(f.the_date, 10) = CAST(s.day AS VARCHAR) AND f.run_ts < s.start
+  QUALIFY row_number() OVER (PARTITION BY s.site_id, s.day ORDER BY f.run_ts DESC, f.request_id DESC) = 1),
+sky AS (
+  SELECT s.site_id, s.day, f.run_ts AS daily_run, f.cloud_pct, f.rain, f.snow,
+         date_diff('second', CAST(f.sunrise AS TIMESTAMP), CAST(f.sunset AS TIMESTAMP)) / 3600.0::DOUBLE AS daylight
+  FROM starts s JOIN flatd f ON f.site_id = s.site_id AND left(f.forecast_date, 10) = CAST(s.day AS VARCHAR) AND f.run_ts < s.start
+  QUALIFY row_number() OVER (PARTITION BY s.site_id, s.day ORDER BY f.run_ts DESC, f.request_id DESC, f.lead DESC) = 1),
+looked_back AS (
+  SELECT s.site_id, s.day, CAST(p.reading_time AS DATE) AS past, p.value
+  FROM starts s JOIN poll_sets p ON p.site_id = s.site_id AND p.n_values = 1 AND p.run_ts < s.start
+   AND CAST(p.reading_time AS DATE) >= s.day - 7 AND CAST(p.reading_time AS DATE) < s.day
+  QUALIFY row_number() OVER (PARTITION BY s.site_id, s.day, p.reading_time ORDER BY p.run_ts DESC, p.request_id DESC) = 1),
+past AS (
+  SELECT site_id, day, avg(kwh) AS past_kwh FROM (
+    SELECT site_id, day, past, CAST(sum(CAST(value AS DECIMAL(38,10))) AS DOUBLE) / 1000.0::DOUBLE AS kwh FROM looked_back GROUP BY ALL)
+  GROUP BY ALL)
+SELECT s.site_id, s.day, energy_kwh, completeness, five_day_run, min_temp, max_temp, day_precip, daily_run, cloud_pct, rain, snow, daylight, past_kwh
+FROM starts s LEFT JOIN five USING (site_id, day) LEFT JOIN sky USING (site_id, day) LEFT JOIN past USING (site_id, day)"""
+
+FORECAST_SKILL_BY_PROVIDER = "WITH " + _FORECASTS + ", " + _DAILY_ENERGY + """,
+truth AS (
+  SELECT y.site_id, y.day, y.specific_yield / avg(y.specific_yield) OVER (PARTITION BY y.site_id) AS y
+  FROM yields y JOIN daily d ON d.site_id = y.site_id AND d.day = y.day WHERE d.completeness >= 0.9
+  QUALIFY avg(y.specific_yield) OVER (PARTITION BY y.site_id) <> 0),
+pairs AS (
+  SELECT provider, lead, c, t, text, y FROM (
+    SELECT 'five_day' AS provider, site_id, left(the_date, 10) AS day, lead, CAST(NULL AS DOUBLE) AS c, max_temp AS t, day_phrase AS text FROM flat5
+    UNION ALL
+    SELECT 'daily', site_id, left(forecast_date, 10), lead, cloud_pct, max_temp, weather_main FROM flatd) f
+  JOIN truth ON truth.site_id = f.site_id AND CAST(truth.day AS VARCHAR) = f.day),
+by_text AS (SELECT provider, lead, count(*) * var_pop(y) AS within FROM pairs GROUP BY provider, lead, text)
+SELECT provider, CAST(lead AS INTEGER) AS lead, count(*) AS pairs,
+       CASE WHEN count(c) > 0 THEN sqrt(var_pop(y) - CASE WHEN min(c) < max(c) THEN covar_pop(y, c) ^ 2 / var_pop(c) ELSE 0 END) END AS cloud_error,
+       sqrt(var_pop(y) - CASE WHEN min(t) < max(t) THEN covar_pop(y, t) ^ 2 / var_pop(t) ELSE 0 END) AS temp_error,
+       sqrt((SELECT sum(within) FROM by_text b WHERE b.provider = pairs.provider AND b.lead = pairs.lead) / count(*)) AS condition_error
+FROM pairs GROUP BY provider, lead"""
+
 BY_QUERY = {
     "forecast_payload_validation": FORECAST_PAYLOAD_VALIDATION,
     "flatten_five_day": FLATTEN_FIVE_DAY,
@@ -664,6 +747,11 @@ BY_QUERY = {
     "forecast_convergence_by_lead": FORECAST_CONVERGENCE_BY_LEAD,
     "condition_frequency_top3": CONDITION_FREQUENCY_TOP3,
     "energy_vs_weather_daily": ENERGY_VS_WEATHER_DAILY,
+    "production_log_compaction": PRODUCTION_LOG_COMPACTION,
+    "store_reconciliation": STORE_RECONCILIATION,
+    "site_day_report_upsert": SITE_DAY_REPORT_UPSERT,
+    "model_input_as_known": MODEL_INPUT_AS_KNOWN,
+    "forecast_skill_by_provider": FORECAST_SKILL_BY_PROVIDER,
     "stream_energy_upsert": ENERGY_CURRENT_UPSERT,
     "stream_power_upsert": POWER_CURRENT_UPSERT,
     "stream_lookback_append": PRODUCTION_LOG_APPEND,
