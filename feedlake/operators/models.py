@@ -1,90 +1,12 @@
-"""Learned and rule-based reports: the daily energy model, profile clusters and anomaly flags.
-
-Training and scoring run on Spark ML; features are built with joins and
-aggregations over the snapshot histories, so no forecast taken on or after the
-predicted day can leak into its features.
-"""
+"""Profile clusters, fitted with Spark ML, and rule-based anomaly flags."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions import daylight_hours
-from feedlake.session import ensure_checkpoint_dir
-
-FORECAST_FEATURES = ["cloud_pct", "rain", "snow", "daylight", "daily_max", "daily_min",
-                     "five_max", "five_min", "five_precip", "lead_days", "latitude"]
-# The weather terms that move a site's output in proportion to its size.
-MODEL_FEATURES = ["cloud_pct", "rain", "snow", "five_precip", "daylight"]
-
-
-def _latest_before(history: DataFrame, date_col: str, keys: DataFrame, values: list) -> DataFrame:
-    """For each (site_id, day) in ``keys``: the newest snapshot of that date polled before the day began (UTC)."""
-    start = F.col("day").cast("timestamp_ntz")
-    j = keys.join(history.withColumnRenamed(date_col, "day"), ["site_id", "day"], "inner").where(
-        F.col("time_recorded") < start)
-    best = F.max_by(F.struct(*values), F.col("time_recorded"))
-    return j.groupBy("site_id", "day").agg(best.alias("_f"), F.max("time_recorded").alias("_taken"))
-
-
-def forecast_features(days: DataFrame, five_day_history: DataFrame, daily_history: DataFrame,
-                      sites: DataFrame) -> DataFrame:
-    """Per (site_id, day): the forecasts known before the day, and the site's latitude."""
-    keys = days.select("site_id", "day").distinct()
-    d = _latest_before(daily_history, "forecast_date", keys, [
-        F.col("cloud_pct").cast("double").alias("cloud_pct"), F.col("rain").alias("rain"), F.col("snow").alias("snow"),
-        daylight_hours("sunrise", "sunset").alias("daylight"), F.col("max_temp").alias("daily_max"),
-        F.col("min_temp").alias("daily_min")])
-    f = _latest_before(five_day_history, "the_date", keys, [
-        F.col("max_temp").alias("five_max"), F.col("min_temp").alias("five_min"),
-        F.col("day_precip").cast("double").alias("five_precip")])
-    out = (keys.join(d.select("site_id", "day", "_f.*", F.col("_taken").alias("_taken_d")), ["site_id", "day"], "left")
-           .join(f.select("site_id", "day", "_f.*"), ["site_id", "day"], "left")
-           .join(sites.select("site_id", "latitude"), "site_id", "left"))
-    return out.withColumn("lead_days", F.datediff(F.col("day"), F.to_date("_taken_d")).cast("double")).drop("_taken_d")
-
-
-def train_and_predict(labels: DataFrame, features: DataFrame, cut_day: str) -> DataFrame:
-    """Fit on labelled days before ``cut_day``; predict the labelled days from it on.
-
-    The target is the day's energy relative to the site's mean training label, so one
-    model serves sites of every size: cloud cover, rain, snow and hours of daylight
-    move every site's output in proportion. Predictions are scaled back by that mean
-    (the mean over all training labels for sites without any). Missing forecasts are
-    filled with the training means, never with zeros (which would read as a clear sky).
-    The older a forecast is, the less it says: its distance from the training mean is
-    divided by the days it was taken ahead.
-    """
-    cut = F.lit(cut_day).cast("date")
-    ensure_checkpoint_dir(labels.sparkSession)
-    # fitting passes over the rows many times: materialise them once in the shared folder
-    rows = labels.join(features, ["site_id", "day"], "left").checkpoint()
-    train = rows.where(F.col("day") < cut)
-    site_mean = train.groupBy("site_id").agg(F.avg("energy_kwh").alias("site_mean"))
-    overall = train.agg(F.avg("energy_kwh")).first()[0]
-    means = train.agg(*[F.avg(c).alias(c) for c in MODEL_FEATURES]).first()
-    trust = 1 / F.greatest(F.col("lead_days"), F.lit(1.0))
-    weighed = {c: F.lit(means[c]) + (F.col(c) - F.lit(means[c])) * trust for c in MODEL_FEATURES if means[c] is not None}
-    rows = (rows.withColumns(weighed).join(site_mean, "site_id", "left")
-            .withColumn("site_mean", F.coalesce(F.col("site_mean"), F.lit(overall)))
-            .withColumn("ratio", F.when(F.col("site_mean") > 0, F.col("energy_kwh") / F.col("site_mean"))))
-    train = rows.where((F.col("day") < cut) & F.col("ratio").isNotNull())
-    test = rows.where(F.col("day") >= cut)
-    imputed = [f"{c}_f" for c in MODEL_FEATURES]
-    model = Pipeline(stages=[
-        Imputer(inputCols=MODEL_FEATURES, outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="ratio", regParam=0.01, elasticNetParam=0.0),
-    ]).fit(train)
-    predicted = F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("site_mean")
-    return model.transform(test).select("site_id", "day", predicted.alias("predicted_kwh"))
-
-
 def hourly_profiles(E: DataFrame) -> DataFrame:
     """Per site, the share of its energy produced in each local hour of the day (24 values)."""
     by_hour = (E.where(F.col("value").isNotNull())

@@ -110,6 +110,25 @@ def current_state(typed: DataFrame, time_name: str = "reading_time", value_name:
                        F.col("run_ts").alias("updated_at"), "request_id")
 
 
+# ---------------------------------------------------------------- all or nothing
+def strict_readings(raw: DataFrame) -> DataFrame:
+    """Readings with ``reading_time`` parsed; the job fails on the first one that does not convert."""
+    message = F.concat(F.lit("reading_time does not convert: "), F.coalesce("reading_time", F.lit("NULL")))
+    parsed = F.when(valid_local_time("reading_time"), parse_local_timestamp("reading_time")).otherwise(F.raise_error(message))
+    return raw.withColumn("reading_time", parsed)
+
+
+def poll_verdicts(raw: DataFrame) -> DataFrame:
+    """One row per poll with ``bad_rows``: rows whose time does not parse or has another value in the same poll.
+
+    Identical rows count once. Copies combine before they are shuffled, and a poll's times spread over tasks.
+    """
+    n_rows = F.count(F.lit(1))
+    times = distinct_rows(raw).groupBy("site_id", "request_id", "run_ts", "reading_time").agg(n_rows.alias("_n"))
+    bad = F.when(~F.coalesce(valid_local_time("reading_time"), F.lit(False)) | (F.col("_n") > 1), F.col("_n")).otherwise(0)
+    return times.groupBy("site_id", "request_id", "run_ts").agg(F.sum(bad).alias("bad_rows"))
+
+
 # ---------------------------------------------------------------- revision log
 def _marks_before(tops: DataFrame) -> DataFrame:
     """For each poll the greatest ``_top`` of the site's earlier polls, as ``_mark``.

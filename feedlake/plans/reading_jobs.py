@@ -139,3 +139,23 @@ def csv_scan_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'raw_solar_energy_csv')}/raw_solar_energy"
     staged.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
     return readings_csv.read_csv_inferred(spark, path)
+
+
+def strict_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load each poll whole or not at all into the current-state tables; report what became of every poll.
+
+    A poll with a bad row leaves no trace in the tables, and the other polls load all the same.
+    """
+    folder, poll, reports = new_work_dir(spark, "strict_load"), ["site_id", "request_id", "run_ts"], []
+    for feed, raw in (("energy", inputs.raw_energy(spark, base_dir)), ("power", inputs.raw_power(spark, base_dir))):
+        verdicts_path, path = f"{folder}/{feed}_polls", f"{folder}/{feed}_current"
+        tables.append_rows(readings.poll_verdicts(raw), verdicts_path)
+        verdicts = spark.read.parquet(verdicts_path)
+        whole = raw.join(verdicts.where("bad_rows = 0"), poll, "left_semi")
+        current = readings.newest_per_key(readings.strict_readings(whole), ["site_id", "reading_time"], ["value"])
+        tables.append_rows(current.withColumn("day", F.to_date("reading_time")), path, ["day"])
+        stored = spark.read.schema(current.schema).parquet(path).groupBy(*poll).agg(F.count(F.lit(1)).alias("current_rows"))
+        reports.append(verdicts.join(stored, poll, "left").select(
+            F.lit(feed).alias("feed"), *poll, (F.col("bad_rows") == 0).alias("loaded"), "bad_rows",
+            F.coalesce("current_rows", F.lit(0)).cast("long").alias("current_rows")))
+    return reports[0].unionByName(reports[1])

@@ -690,6 +690,21 @@ SELECT provider, CAST(lead AS INTEGER) AS lead, count(*) AS pairs,
        sqrt((SELECT sum(within) FROM by_text b WHERE b.provider = pairs.provider AND b.lead = pairs.lead) / count(*)) AS condition_error
 FROM pairs GROUP BY provider, lead"""
 
+STRICT_LOAD = """
+WITH raw AS (
+  SELECT DISTINCT 'energy' AS feed, site_id, request_id, run_ts, reading_time, value FROM energy_readings
+  UNION ALL SELECT DISTINCT 'power', site_id, request_id, run_ts, reading_time, watts FROM power_readings),
+marked AS (
+  SELECT *, coalesce(NOT (""" + _VALID_TIME + """), true)
+            OR count(*) OVER (PARTITION BY feed, site_id, request_id, run_ts, reading_time) > 1 AS bad FROM raw),
+polls AS (SELECT feed, site_id, request_id, run_ts, count(*) FILTER (bad) AS bad_rows FROM marked GROUP BY ALL),
+stored AS (
+  SELECT feed, site_id, request_id, run_ts, count(*) AS current_rows FROM (
+    SELECT m.* FROM marked m JOIN polls p USING (feed, site_id, request_id, run_ts) WHERE p.bad_rows = 0
+    QUALIFY row_number() OVER (PARTITION BY feed, site_id, reading_time ORDER BY run_ts DESC, request_id DESC) = 1) GROUP BY ALL)
+SELECT feed, site_id, request_id, run_ts, bad_rows = 0 AS loaded, bad_rows, coalesce(current_rows, 0) AS current_rows
+FROM polls LEFT JOIN stored USING (feed, site_id, request_id, run_ts)"""
+
 BY_QUERY = {
     "forecast_payload_validation": FORECAST_PAYLOAD_VALIDATION,
     "flatten_five_day": FLATTEN_FIVE_DAY,
@@ -747,6 +762,7 @@ BY_QUERY = {
     "forecast_convergence_by_lead": FORECAST_CONVERGENCE_BY_LEAD,
     "condition_frequency_top3": CONDITION_FREQUENCY_TOP3,
     "energy_vs_weather_daily": ENERGY_VS_WEATHER_DAILY,
+    "strict_load": STRICT_LOAD,
     "production_log_compaction": PRODUCTION_LOG_COMPACTION,
     "store_reconciliation": STORE_RECONCILIATION,
     "site_day_report_upsert": SITE_DAY_REPORT_UPSERT,

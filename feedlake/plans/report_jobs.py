@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import floor_hour, ntz
-from feedlake.operators import energy, forecast_reports, forecasts, geo, models, quality, readings
+from feedlake.operators import energy, forecast_reports, forecasts, geo, models, outlook, quality, readings
 from feedlake.plans import inputs
 from feedlake.sources.landing import read_landing
 
@@ -17,6 +17,8 @@ PROXIMITY_KM = 25.0
 # label only when nearly all its quarter hours have a value.
 MODEL_CUT_DAY = "2025-10-27"
 MODEL_MIN_COMPLETENESS = 0.9
+OUTLOOK_AS_OF = "2025-10-29 00:00:00"
+OUTLOOK_DAYS = 5
 
 
 def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,9 +208,23 @@ def daily_energy_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame
     """Predict each site's daily energy from forecasts known before the day, for the last days of the span."""
     daily = _daily(spark, base_dir)
     labels = daily.where(F.col("completeness") >= MODEL_MIN_COMPLETENESS).select("site_id", "day", "energy_kwh")
-    feats = models.forecast_features(labels, inputs.five_day_history(spark, base_dir),
-                                     inputs.daily_history(spark, base_dir), inputs.sites(spark, base_dir))
-    return models.train_and_predict(labels, feats, MODEL_CUT_DAY)
+    cut = F.lit(MODEL_CUT_DAY).cast("date")
+    targets = labels.where(F.col("day") >= cut).select("site_id", "day", F.lit(1).alias("ahead"))
+    expected = outlook.expected_generation(labels.where(F.col("day") < cut), targets, *inputs.dated_forecasts(spark, base_dir),
+                                           inputs.sites(spark, base_dir))
+    return expected.select("site_id", "day", "predicted_kwh")
+
+
+def generation_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected energy of every site on the five days from the as-of time on, from what had landed by then."""
+    as_of = ntz(OUTLOOK_AS_OF)
+    polls = inputs.raw_energy(spark, base_dir).where(F.col("run_ts") < as_of)
+    daily = energy.daily_energy(readings.current_state(readings.typed_readings(polls, distinct=False)))
+    labels = daily.where((F.col("completeness") >= MODEL_MIN_COMPLETENESS) & (F.col("day") < F.to_date(as_of)))
+    sites, days_ahead = inputs.sites(spark, base_dir), F.explode(F.sequence(F.lit(1), F.lit(OUTLOOK_DAYS)))
+    targets = sites.select("site_id", days_ahead.alias("ahead")).withColumn("day", F.date_add(F.to_date(as_of), F.col("ahead") - 1))
+    known = [rows.where(F.col("run_ts") < as_of) for rows in inputs.dated_forecasts(spark, base_dir)]
+    return outlook.expected_generation(labels.select("site_id", "day", "energy_kwh"), targets, *known, sites)
 
 
 def site_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

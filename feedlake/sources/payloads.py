@@ -34,9 +34,14 @@ def _parse(body: Column, schema: T.StructType) -> Column:
 
 
 def _is_object(parsed: Column, body: Column) -> Column:
-    """Exactly one complete JSON object, with white space around it or not."""
+    """Exactly one complete JSON object, with white space around it or not.
+
+    A body could close the list that is put around it for parsing. Such a body is no value of a
+    plain field, so it is tried as one too.
+    """
+    as_field = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
     return F.coalesce(parsed[_CORRUPT].isNull() & (F.size(parsed["bodies"]) == 1) & F.get(parsed["bodies"], F.lit(0)).isNotNull()
-                      & body.rlike(r"^\s*\{"), F.lit(False))
+                      & body.rlike(r"^\s*\{") & as_field.isNotNull(), F.lit(False))
 
 
 def _five_day_missing(p: Column) -> Column:
