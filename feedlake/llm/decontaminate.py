@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.llm.fm_index import FMIndex
+from feedlake.llm.tables import stored
 from feedlake.llm.words import ALPHANUMERIC, find_words, text_slices, word_hashes
 
 #: Characters of item texts that are searched in one go and sent to every task.
@@ -190,3 +192,20 @@ def without_passages(text_column: str = "text") -> Column:
     ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text).cast("long")))
     kept = F.zip_with(starts, ends, lambda a, z: F.substring(text, (a + 1).cast("int"), (z - a).cast("int")))
     return F.when(F.size(spans) > 0, F.array_join(kept, "\n")).otherwise(text)
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without the benchmark passages in ``text``; what stood around a cut is joined by a line break.
+
+    Words around a cut can form a passage again, so texts that were cut are searched once more,
+    until none is. Each search takes the texts cut in the one before and every cut shortens them.
+    ``benchmark`` and odd rows are as in ``find_passages``.
+    """
+    columns, clean = docs.columns, []
+    while True:
+        found = find_passages(docs, benchmark, window)
+        cut = stored(found.withColumn("text", without_passages()).withColumn("passages", F.size("passages.spans") > 0), "cut_passages")
+        clean.append(cut.where("not passages").select(columns))
+        docs = cut.where("passages").select(columns)
+        if docs.isEmpty():
+            return reduce(DataFrame.unionAll, clean)

@@ -33,7 +33,9 @@ from feedlake.operators.geo import connected_components
 from feedlake.session import ensure_checkpoint_dir
 
 #: Column entries that one block of the first product holds in a task.
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
+#: Text bytes worked on at a time.
+TEXT_BYTES = 1 << 20
 #: Columns below this hash, a quarter of all, take part in the first product.
 FIRST_COLUMNS = np.uint64(1 << 62)
 #: Slots of the fixed-size table of ids that still have to be compared (16 MB).
@@ -44,7 +46,7 @@ PARITY_WORDS = 8
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for _, data, offsets in text_slices(column):
+    for _, data, offsets in text_slices(column, TEXT_BYTES):
         words = find_words(data, offsets, SPACED)
         hashes = word_hashes(words)
         shingles = ngram_hashes(hashes, size)
@@ -59,19 +61,24 @@ def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
+def _checksums(shingles: np.ndarray) -> tuple[int, int]:
+    """Two sums that tell sets apart."""
+    return (int(shingles.sum(dtype=np.uint64)) - (1 << 63),
+            int((shingles * shingles ^ (shingles >> np.uint64(7))).sum(dtype=np.uint64)) - (1 << 63))
+
+
 def _summaries(size: int):
     """Per document: set size, two checksums of the set, and its entries in the first columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, low, high, first = [], [], [], []
+            count, sums, first = [], [], []
             for s in _sets(batch.column(1), size):
                 count.append(len(s))
-                low.append(int(s.sum(dtype=np.uint64)) - (1 << 63))
-                high.append(int((s * s ^ (s >> np.uint64(7))).sum(dtype=np.uint64)) - (1 << 63))
+                sums.append(_checksums(s))
                 first.append(s[: np.searchsorted(s, FIRST_COLUMNS)])
-            yield pa.record_batch([batch.column(0), pa.array(count, pa.int64()), pa.array(low, pa.int64()),
-                                   pa.array(high, pa.int64()), pa.array([len(f) for f in first], pa.int64()),
-                                   _binary(first)], ["node", "n", "low", "high", "n_first", "first"])
+            yield pa.record_batch([batch.column(0), pa.array(count, pa.int64()), *[pa.array([pair[k] for pair in sums], pa.int64()) for k in (0, 1)],
+                                   pa.array([len(f) for f in first], pa.int64()), _binary(first)],
+                                  ["id", "n", "low", "high", "n_first", "first"])
     return run
 
 
@@ -133,10 +140,10 @@ def _shared_in_block(table: pa.Table) -> pa.Table:
                      "shared": pa.array(np.concatenate([counts, joined("counts", np.int64)]), pa.int64())})
 
 
-def _id_bits(nodes: DataFrame) -> np.ndarray:
-    """A table of fixed size that tells for every id whether it may be among ``nodes``."""
-    slot = F.pmod(F.col("node"), F.lit(ID_SLOTS))
-    words = nodes.groupBy(F.floor(slot / 32).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(node, {ID_SLOTS}) % 32))")).alias("bits"))
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size that tells for every id whether it may be among ``ids``."""
+    slot = F.pmod(F.col("id"), F.lit(ID_SLOTS))
+    words = ids.groupBy(F.floor(slot / 32).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(id, {ID_SLOTS}) % 32))")).alias("bits"))
     table = np.zeros(ID_SLOTS // 32, dtype=np.uint32)
     found = words.toPandas()
     table[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
@@ -148,7 +155,7 @@ def _parity(shingles: np.ndarray) -> list[int]:
 
     Two sets differ in at least as many shingles as their sketches in bits.
     """
-    odd = np.bincount((shingles & (64 * PARITY_WORDS - 1)), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -158,11 +165,13 @@ def _whole_sets(size: int, bits):
         for batch in batches:
             slot = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False) % ID_SLOTS
             batch = batch.filter(pa.array((bits.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1))
-            sets = [s.view(np.int64) for s in _sets(batch.column(1), size)]
-            flat = np.concatenate([*sets, np.empty(0, dtype=np.int64)])
+            sets = list(_sets(batch.column(1), size))
+            sums = [_checksums(s) for s in sets]
+            flat = np.concatenate([*sets, np.empty(0, dtype=np.uint64)]).view(np.int64)
             bounds = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(bounds, pa.array(flat)),
-                                   pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))], ["node", "shingles", "parity"])
+            yield pa.record_batch([batch.column(0), *[pa.array([pair[k] for pair in sums], pa.int64()) for k in (0, 1)],
+                                   pa.ListArray.from_arrays(bounds, pa.array(flat)),
+                                   pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))], ["id", "low", "high", "shingles", "parity"])
     return run
 
 
@@ -222,16 +231,19 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     of fewer than ``size`` words has its whole word sequence as its one shingle; a text without
     words, or NULL, has none and is its own group. Documents link when their sets have a Jaccard
     similarity of at least ``percent`` hundredths; groups are what links connect. Ids are whole
-    numbers; repeated rows come back as often as they went in, a row with a NULL id has a NULL
-    group and takes no part. Other columns are ignored.
+    numbers; repeated rows come back as often as they went in, and different texts with one id are
+    one document's, so their groups are one. A row with a NULL id has a NULL group and takes no
+    part. Other columns are ignored.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
-    summary = stored(texts.mapInArrow(_summaries(size), "node long, n long, low long, high long, n_first long, first binary"),
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    summary = stored(texts.mapInArrow(_summaries(size), "id long, n long, low long, high long, n_first long, first binary"),
                      "jaccard_summaries")
-    members = summary.where("n > 0 and node is not null").select("node", "n", "low", "high", "n_first")
-    classes = stored(members.groupBy("n", "low", "high", "n_first").agg(F.min("node").alias("head")), "jaccard_classes")
+    members = summary.where("n > 0 and id is not null").select("id", "n", "low", "high", "n_first")
+    # a node is a set, whatever ids its documents have
+    classes = stored(members.groupBy("n", "low", "high", "n_first").agg(F.min("id").alias("head"))
+                     .withColumn("node", F.monotonically_increasing_id()), "jaccard_classes")
 
     entries = classes.agg(F.sum("n_first")).first()[0] or 0
     blocks = max(spark.sparkContext.defaultParallelism, entries // BLOCK_ENTRIES + 1)
@@ -241,18 +253,20 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
               .groupBy("low").agg(F.sum("shared").alias("shared")))
     lone = F.col("n_first") - F.coalesce("shared", F.lit(0))
     candidates = stored(classes.join(shared, "low", "left").where(lone <= F.floor((100 - percent) * F.col("n") / 100))
-                        .select(F.col("head").alias("node")).distinct(), "jaccard_candidates")
+                        .select(F.col("head").alias("id"), "low", "high", "node"), "jaccard_candidates")
     bits = spark.sparkContext.broadcast(_id_bits(candidates))
-    sets = stored(texts.mapInArrow(_whole_sets(size, bits), "node long, shingles array<long>, parity array<long>")
-                  .join(candidates, "node", "left_semi").dropDuplicates(["node"]), "jaccard_sets")
+    sets = stored(texts.mapInArrow(_whole_sets(size, bits), "id long, low long, high long, shingles array<long>, parity array<long>")
+                  .join(candidates, ["id", "low", "high"]).dropDuplicates(["node"]).select("node", "shingles", "parity"), "jaccard_sets")
 
-    # an id with several different texts connects their classes
-    repeated = members.groupBy("node").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("node")
-    bridges = (members.join(repeated, "node", "left_semi").join(classes, ["n", "low", "high"])
-               .select(F.col("node").alias("a"), F.col("head").alias("b")).where("a != b"))
+    # an id with several different texts connects their sets
+    repeated = members.groupBy("id").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("id")
+    placed = members.join(repeated, "id", "left_semi").join(classes, ["n", "low", "high", "n_first"]).select("id", F.col("node").alias("a"))
+    bridges = placed.join(placed.groupBy("id").agg(F.min("a").alias("b")), "id").select("a", "b").where("a != b").distinct()
     links = _links(sets, percent).unionByName(bridges)
-    groups = connected_components(classes.select(F.col("head").alias("node")).distinct(), links)
-    labelled = classes.join(groups, classes["head"] == groups["node"]).select("n", "low", "high", "label")
-    return (summary.drop("first").join(labelled, ["n", "low", "high"], "left")
-            .select(F.col("node").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.coalesce("label", "node").alias("component_id")))
+    groups = connected_components(classes.select("node"), links)
+    labelled = classes.join(groups, "node")
+    smallest = labelled.groupBy("label").agg(F.min("head").alias("component"))
+    found = labelled.join(smallest, "label").select("n", "low", "high", "component")
+    return (summary.drop("first").join(found, ["n", "low", "high"], "left")
+            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
+                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))

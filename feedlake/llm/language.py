@@ -109,9 +109,12 @@ def has_letter(column: str = "text") -> Column:
 def _examples(training: DataFrame) -> DataFrame:
     """At most LANDMARKS + EXAMPLES different texts per language, by the texts' hashes, with their places from 1."""
     hashed = training.where(has_letter() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
+    different, wanted = hashed.select("lang", "hash").distinct(), LANDMARKS + EXAMPLES
+    # hashes are spread evenly: the smallest ones lie below a few times their share, so few rows per language are put in order
+    share = different.groupBy("lang").agg((F.lit(4.0 * wanted) / F.count(F.lit(1))).alias("share"))
+    low = different.join(F.broadcast(share), "lang").where(F.col("hash") / F.lit(2.0**64) + 0.5 <= F.col("share")).drop("share")
     order = Window.partitionBy("lang").orderBy("hash")
-    chosen = (hashed.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= LANDMARKS + EXAMPLES))
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= wanted)
     return hashed.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text", "place")
 
 

@@ -13,6 +13,8 @@ import tiktoken
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's own pre-tokenizer cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's own mark for the end of a text; it is one token wherever it stands in a text.
+END_MARK, END_MARK_ID = "<|endoftext|>", 50256
 #: Words remembered at a time.
 MEMORY = 400_000
 
@@ -21,7 +23,7 @@ _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
 
 
 class ByteTokens:
-    """Ids as little-endian unsigned 32-bit numbers. Strings of special tokens in a text are ordinary text.
+    """Ids as little-endian unsigned 32-bit numbers.
 
     No token reaches over the space before a word, so each word is encoded once and looked up afterwards.
     """
@@ -36,6 +38,8 @@ class ByteTokens:
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if END_MARK in text:
+            return np.array([END_MARK_ID], dtype="<u4").tobytes().join(self.encode(part) for part in text.split(END_MARK))
         if _LOOSE_SPACE.search(text):
             return self._plain(text)
         first, *words = text.split(" ")

@@ -38,8 +38,8 @@ class Words:
     bounds: np.ndarray
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about SLICE_BYTES: first row, bytes, and each text's offsets. NULL is an empty text."""
+def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``size`` bytes: first row, bytes, and each text's offsets. NULL is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -50,7 +50,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.empty(0, dtype=np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         own = offsets[first : last + 1]
         yield first, data[own[0] : own[-1]], own - own[0]
         first = last
@@ -75,10 +75,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Wor
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(1 << size.bit_length(), base, dtype=np.uint64)
         table[0] = 1
         table = np.multiply.accumulate(table)
-        if size <= SLICE_BYTES + 1:
+        if len(table) <= 2 * SLICE_BYTES:
             _powers[base] = table
     return table
 

@@ -40,8 +40,10 @@ def test_held_out_documents_are_told_apart(spark):
     rows = [(k, _made_up(r, good if k % 4 else bad, 80)) for k in range(400)] + [(1000, None), (1001, "")]
     targets = spark.createDataFrame([(k,) for k in range(200) if k % 4], "doc_id long")
     got = {x.doc_id: x for x in resample(documents(spark, rows), targets).collect()}
-    later = range(200, 400)
-    assert sum(got[k].kept for k in later if k % 4) >= 0.95 * 150 and sum(got[k].kept for k in later if not k % 4) <= 2
+    assert sum(got[k].kept for k in range(200, 400) if not k % 4) <= 2
+    # with room for the wanted texts alone, exactly these are drawn: no noise bridges the gap between the weights
+    drawn = {x.doc_id: x.kept for x in resample(documents(spark, rows), targets, keep=300).collect()}
+    assert all(drawn[k] == bool(k % 4) for k in range(400))
     assert got[1000].log_weight == got[1001].log_weight == 0
     assert sum(x.kept for x in resample(documents(spark, rows), targets, keep=17).collect()) == 17
     assert all(x.kept for x in resample(documents(spark, rows), targets.limit(0)).collect())

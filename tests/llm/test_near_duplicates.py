@@ -45,5 +45,13 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(4, "a b c d e"), (4, "a b c d e"), (None, "a b c d e"), (2, "A B c d e")]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n long")
     got = sorted(map(tuple, jaccard_groups(docs).collect()), key=str)
-    assert [g[0] for g in got] == [2, 4, 4, None] and {g[2] for g in got if g[0]} == {2}
+    assert [g[0] for g in got] == [2, 4, 4, None] and {g[2] for g in got if g[0]} == {2} and got[-1][2] is None
     assert jaccard_groups(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id(spark):
+    base = [f"w{k}" for k in range(60)]
+    near = " ".join(base[:-1])
+    rows = [(1, "something else entirely here"), (1, " ".join(base)), (8, near), (9, "alone as ever it was"), (5, "something else entirely here")]
+    got = jaccard_groups(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (5, 1), (8, 1), (9, 9)]

@@ -18,13 +18,13 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def plain_ids(texts):
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_ids_equal_the_tokenizer():
     r = random.Random(2)
     texts = [t for _, t in corpus()] + ["".join(r.choice(" \n\ta1'.é\x1c漢") for _ in range(25)) for _ in range(1500)]
+    texts += ["a <|endoftext|> b", "<|endoftext|><|endoftext|> ", "x<|endoftext|>\n\n y <|endoftext", " <|endoftext|>"]
     tokens = ByteTokens(FOLDER)
     assert [np.frombuffer(tokens.encode(t or ""), dtype="<u4").tolist() for t in texts] == plain_ids(texts)
 
