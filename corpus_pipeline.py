@@ -3,6 +3,9 @@
 Each stage takes all that the one before kept and is written before the next one reads it:
 quality rules and the importance sample reject documents, one of each group of near duplicates
 stays, passages of benchmark items are cut out, and what is left is packed.
+
+Stages judge rows, not ids: a document without an id is kept or rejected like any other, and of
+repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -13,33 +16,56 @@ from pyspark.sql import functions as F
 from feedlake.llm import decontaminate, fertility, importance, jaccard, jobs, packing
 from feedlake.llm.tables import read_table, stored
 
+#: A row's number within a stage.
+ROW = "stage_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number each, stored so that it stays the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _by_number(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col(ROW).alias("doc_id"), "text", "lang")
+
+
+def _only(numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose numbers are the ``doc_id`` of ``kept``."""
+    return numbered.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _only(docs, fertility.quality_verdicts(docs).where("kept"))
+    """Rejects texts of too few or too repetitive words, and those far outside their language's vocabulary measures.
+
+    NULL and empty texts are rejected.
+    """
+    numbered = _numbered(docs)
+    return _only(numbered, fertility.quality_verdicts(_by_number(numbered)).where("kept"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _only(docs, importance.resample(docs, jobs.wanted_documents(spark, sf_dir)).where("kept"))
+    """Rejects documents that do not read like those labelled good and not toxic; without such labels, none."""
+    numbered = _numbered(docs)
+    wanted = numbered.join(jobs.wanted_documents(spark, sf_dir), "doc_id", "left_semi").select(F.col(ROW).alias("doc_id"))
+    return _only(numbered, importance.resample(_by_number(numbered), wanted).where("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group."""
-    return _only(docs, jaccard.jaccard_groups(docs, size=5, percent=80).where("doc_id = component_id"))
+    """Keeps one document of each group that shares at least 80 hundredths of its five-word shingles."""
+    numbered = _numbered(docs)
+    return _only(numbered, jaccard.jaccard_groups(_by_number(numbered), size=5, percent=80).where("doc_id = component_id"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts benchmark passages out of the texts; ``n_chars`` follows the text."""
-    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    cut = found.withColumn("text", decontaminate.without_passages())
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cuts benchmark passages out of the texts; ``n_chars``, if there, follows the text."""
+    cut = decontaminate.cut_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Places of all documents, cut into pieces where too long, in sequences of 2048 tokens."""
     return packing.pack_documents(docs, capacity=2048)
 
 
