@@ -4,8 +4,9 @@ Each stage takes all that the one before kept and is written before the next one
 quality rules and the importance sample reject documents, one of each group of near duplicates
 stays, passages of benchmark items are cut out, and what is left is packed.
 
-Stages judge rows, not ids: a document without an id is kept or rejected like any other, and of
-repeated rows one stays.
+A document without an id is kept or rejected like any other, and goes by its text's hash until
+then. Rows that share an id are one document: they are kept or rejected together, and one of them
+is left among near duplicates.
 """
 
 from __future__ import annotations
@@ -16,22 +17,21 @@ from pyspark.sql import functions as F
 from feedlake.llm import decontaminate, fertility, importance, jaccard, jobs, packing
 from feedlake.llm.tables import read_table, stored
 
-#: A row's number within a stage.
-ROW = "stage_row"
+#: Column that names a document within a stage.
+KEY = "stage_key"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number each, stored so that it stays the same."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id"))))
 
 
-def _by_number(numbered: DataFrame) -> DataFrame:
-    return numbered.select(F.col(ROW).alias("doc_id"), "text", "lang")
+def _by_key(docs: DataFrame) -> DataFrame:
+    return _keyed(docs).select(F.col(KEY).alias("doc_id"), "text", "lang")
 
 
-def _only(numbered: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose numbers are the ``doc_id`` of ``kept``."""
-    return numbered.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose keys are the ``doc_id`` of ``kept``."""
+    return _keyed(docs).join(kept.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,21 +39,21 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     NULL and empty texts are rejected.
     """
-    numbered = _numbered(docs)
-    return _only(numbered, fertility.quality_verdicts(_by_number(numbered)).where("kept"))
+    return _only(docs, fertility.quality_verdicts(_by_key(docs)).where("kept"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that do not read like those labelled good and not toxic; without such labels, none."""
-    numbered = _numbered(docs)
-    wanted = numbered.join(jobs.wanted_documents(spark, sf_dir), "doc_id", "left_semi").select(F.col(ROW).alias("doc_id"))
-    return _only(numbered, importance.resample(_by_number(numbered), wanted).where("kept"))
+    return _only(docs, importance.resample(_by_key(docs), jobs.wanted_documents(spark, sf_dir)).where("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares at least 80 hundredths of its five-word shingles."""
-    numbered = _numbered(docs)
-    return _only(numbered, jaccard.jaccard_groups(_by_number(numbered), size=5, percent=80).where("doc_id = component_id"))
+    groups = jaccard.jaccard_groups(_by_key(docs), size=5, percent=80).where("doc_id = component_id")
+    rows = stored(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept_documents")
+    # only rows that repeat are shuffled with their texts
+    repeated = _keyed(_only(docs, rows.where("rows > 1"))).dropDuplicates([KEY]).select(docs.columns)
+    return _only(docs, rows.where("rows = 1")).unionAll(repeated)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
