@@ -4,34 +4,39 @@ Each stage takes all that the one before kept and is written before the next one
 quality rules and the importance sample reject documents, one of each group of near duplicates
 stays, passages of benchmark items are cut out, and what is left is packed.
 
-A document without an id is kept or rejected like any other, and goes by its text's hash until
-then. Rows that share an id are one document: they are kept or rejected together, and one of them
-is left among near duplicates.
+A document without an id is kept or rejected like any other. Texts that share an id are judged
+each; among near duplicates they are one document, of which one row stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import decontaminate, fertility, importance, jaccard, jobs, packing
 from feedlake.llm.tables import read_table, stored
 
-#: Column that names a document within a stage.
+#: Column that names a row within a stage.
 KEY = "stage_key"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id"))))
+def _text_key() -> Column:
+    """Names a text with its id, which is what the rejecting stages judge."""
+    return F.xxhash64("doc_id", "text", "lang")
 
 
-def _by_key(docs: DataFrame) -> DataFrame:
-    return _keyed(docs).select(F.col(KEY).alias("doc_id"), "text", "lang")
+def _document_key() -> Column:
+    """Names a document by its id or, without one, by its text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("no id")))
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(key.alias("doc_id"), "text", "lang")
+
+
+def _only(docs: DataFrame, kept: DataFrame, key: Column) -> DataFrame:
     """The documents whose keys are the ``doc_id`` of ``kept``."""
-    return _keyed(docs).join(kept.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
+    return docs.withColumn(KEY, key).join(kept.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,21 +44,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     NULL and empty texts are rejected.
     """
-    return _only(docs, fertility.quality_verdicts(_by_key(docs)).where("kept"))
+    return _only(docs, fertility.quality_verdicts(_keyed(docs, _text_key())).where("kept"), _text_key())
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that do not read like those labelled good and not toxic; without such labels, none."""
-    return _only(docs, importance.resample(_by_key(docs), jobs.wanted_documents(spark, sf_dir)).where("kept"))
+    wanted = docs.join(jobs.wanted_documents(spark, sf_dir), "doc_id", "left_semi").select(_text_key().alias("doc_id"))
+    return _only(docs, importance.resample(_keyed(docs, _text_key()), wanted).where("kept"), _text_key())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares at least 80 hundredths of its five-word shingles."""
-    groups = jaccard.jaccard_groups(_by_key(docs), size=5, percent=80).where("doc_id = component_id")
+    groups = jaccard.jaccard_groups(_keyed(docs, _document_key()), size=5, percent=80).where("doc_id = component_id")
     rows = stored(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept_documents")
     # only rows that repeat are shuffled with their texts
-    repeated = _keyed(_only(docs, rows.where("rows > 1"))).dropDuplicates([KEY]).select(docs.columns)
-    return _only(docs, rows.where("rows = 1")).unionAll(repeated)
+    repeated = _only(docs, rows.where("rows > 1"), _document_key()).withColumn(KEY, _document_key()).dropDuplicates([KEY])
+    return _only(docs, rows.where("rows = 1"), _document_key()).unionAll(repeated.select(docs.columns))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
