@@ -1,21 +1,21 @@
 """Groups of documents linked by the Jaccard similarity of their word shingles.
 
 The documents form a sparse matrix with one row per document and one column per
-shingle. Two documents can only link when each shares a size-derived part of its
-shingles with others, so the product of the matrix with itself is taken in steps
-that drop what cannot reach the bound:
+shingle. Overlaps of rows are entries of the matrix's product with itself, taken in
+blocks of columns that drop what cannot reach the bound:
 
 1. Equal shingle sets become one row.
-2. A quarter of the columns, in blocks of hash ranges, is enough to rule out every
-   row with too many shingles of its own.
+2. A quarter of the columns is enough to rule out every row that has too many of
+   them alone.
 3. For the remaining rows the columns are ordered rarest first. Two linked rows share
-   one of the first ``n - ceil(t * n) + 1`` columns, so only those are multiplied.
-4. Each row is first compared with the one row it overlaps most among the heads of its
-   columns; a large group of near copies is joined that way without listing its pairs.
-   Then the remaining pairs between different groups are compared, unless sizes and parity
-   sketches show that they differ in too much.
-
-Every comparison is exact on the whole sets, and no column or group is capped.
+   one of the first ``n - ceil(t * n) + 1`` columns, so the product starts with these heads.
+4. Each row is first compared with the one row it overlaps most among the heads; a large
+   group of near copies is joined that way without listing its pairs.
+5. Between different groups the product of the heads adds up each pair's overlap. Pairs whose
+   overlap stays below what their sizes ask for, even if all columns to come were shared, go.
+   For the others it is completed over the whole rows.
+
+Every overlap that decides a link is exact, and no column or group is capped.
 """
 
 from __future__ import annotations
@@ -32,11 +32,9 @@ from feedlake.llm.words import SPACED, find_words, ngram_hashes, text_slices, wo
 from feedlake.operators.geo import connected_components
 from feedlake.session import ensure_checkpoint_dir
 
-#: Column entries that one block of the first product holds in a task.
-BLOCK_ENTRIES = 1_000_000
 #: Text bytes worked on at a time.
 TEXT_BYTES = 1 << 20
-#: Columns below this hash, a quarter of all, take part in the first product.
+#: Columns below this hash, a quarter of all, rule out rows.
 FIRST_COLUMNS = np.uint64(1 << 62)
 #: Slots of the fixed-size table of ids that still have to be compared (16 MB).
 ID_SLOTS = 1 << 27
@@ -57,8 +55,9 @@ def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield ngram_hashes(hashes[first:last], last - first)[: int(last > first)]
 
 
-def _binary(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([a.tobytes() for a in arrays], pa.binary())
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    flat = np.concatenate([*arrays, np.empty(0, dtype=np.uint64)]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(flat))
 
 
 def _checksums(shingles: np.ndarray) -> tuple[int, int]:
@@ -77,67 +76,16 @@ def _summaries(size: int):
                 sums.append(_checksums(s))
                 first.append(s[: np.searchsorted(s, FIRST_COLUMNS)])
             yield pa.record_batch([batch.column(0), pa.array(count, pa.int64()), *[pa.array([pair[k] for pair in sums], pa.int64()) for k in (0, 1)],
-                                   pa.array([len(f) for f in first], pa.int64()), _binary(first)],
+                                   pa.array([len(f) for f in first], pa.int64()), _lists(first)],
                                   ["id", "n", "low", "high", "n_first", "first"])
     return run
 
 
-def _runs(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct entries by column, and which of them stand in a column with other rows."""
-    order = np.lexsort((owners, columns))
-    columns, owners = columns[order], owners[order]
-    keep = np.ones(len(columns), dtype=bool)
-    keep[1:] = (columns[1:] != columns[:-1]) | (owners[1:] != owners[:-1])
-    columns, owners = columns[keep], owners[keep]
-    same = columns[1:] == columns[:-1]
-    return columns, owners, np.append(same, False)[: len(columns)] | np.append(False, same)[: len(columns)]
-
-
-def _to_blocks(blocks: int):
-    """Deal the entries of many rows into column blocks; equal sets have the same owner.
-
-    A column that several rows of the batch hold is known to be shared: it goes out once
-    without an owner, and its owners are counted here. A very common column so costs one
-    entry per batch.
-    """
-    width = np.uint64((int(FIRST_COLUMNS) + blocks - 1) // blocks)
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            lengths = [len(b) // 8 for b in sets.values()]
-            columns = np.frombuffer(b"".join(sets.values()), dtype=np.uint64)
-            if not len(columns):
-                continue
-            columns, owners, shared = _runs(columns, np.repeat(np.array(list(sets), dtype=np.int64), lengths))
-            counted, counts = np.unique(owners[shared], return_counts=True)
-            head = np.append(True, columns[1:] != columns[:-1])
-            columns, owners, shared = columns[head], owners[head], shared[head]
-            ids, starts = np.unique((columns // width).astype(np.int64), return_index=True)
-            ends = np.append(starts[1:], len(columns))
-            part = np.arange(len(counted)) % len(ids)
-            yield pa.record_batch(
-                [pa.array(ids, pa.int64()), _binary([columns[a:z] for a, z in zip(starts, ends)]),
-                 _binary([owners[a:z] for a, z in zip(starts, ends)]),
-                 _binary([shared[a:z] for a, z in zip(starts, ends)]),
-                 _binary([counted[part == k] for k in range(len(ids))]),
-                 _binary([counts[part == k] for k in range(len(ids))])],
-                ["block", "columns", "owners", "counted_before", "known", "counts"])
-    return run
-
-
-def _shared_in_block(table: pa.Table) -> pa.Table:
-    """How many columns of the block each row shares with another row."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-    columns, owners, before = joined("columns", np.uint64), joined("owners", np.int64), joined("counted_before", bool)
-    known_shared = np.unique(columns[before])
-    columns, owners, shared = _runs(columns[~before], owners[~before])
-    if len(known_shared):
-        at = np.minimum(np.searchsorted(known_shared, columns), len(known_shared) - 1)
-        shared |= known_shared[at] == columns
-    found, counts = np.unique(owners[shared], return_counts=True)
-    return pa.table({"low": pa.array(np.concatenate([found, joined("known", np.int64)]), pa.int64()),
-                     "shared": pa.array(np.concatenate([counts, joined("counts", np.int64)]), pa.int64())})
+def _lone_columns(summary: DataFrame) -> DataFrame:
+    """How many of its first columns each set, named by its checksum ``low``, has alone."""
+    entries = summary.select("low", F.explode("first").alias("shingle"))
+    return (entries.groupBy("shingle").agg(F.min("low").alias("low"), F.max("low").alias("other")).where("low = other")
+            .groupBy("low").agg(F.count(F.lit(1)).alias("lone")))
 
 
 def _id_bits(ids: DataFrame) -> np.ndarray:
@@ -167,16 +115,14 @@ def _whole_sets(size: int, bits):
             batch = batch.filter(pa.array((bits.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1))
             sets = list(_sets(batch.column(1), size))
             sums = [_checksums(s) for s in sets]
-            flat = np.concatenate([*sets, np.empty(0, dtype=np.uint64)]).view(np.int64)
-            bounds = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
             yield pa.record_batch([batch.column(0), *[pa.array([pair[k] for pair in sums], pa.int64()) for k in (0, 1)],
-                                   pa.ListArray.from_arrays(bounds, pa.array(flat)),
+                                   _lists(sets),
                                    pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))], ["id", "low", "high", "shingles", "parity"])
     return run
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose whole sets reach the similarity."""
+    """Pairs ``a, b`` whose overlap over all columns reaches the similarity."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"))
     common = F.size(F.array_intersect("sa", "sb"))
@@ -194,7 +140,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     order = Window.partitionBy("node").orderBy("rows", "shingle")
     own = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("node"))
     heads = stored(shared.withColumn("own", own).withColumn("place", F.row_number().over(order))
-                   .where("own + place <= allowed + 1").select("shingle", "node", "n", "own"), "jaccard_heads")
+                   .where("own + place <= allowed + 1")
+                   .select("shingle", "node", "n", "own", (F.col("own") + F.col("place")).alias("at")), "jaccard_heads")
 
     # near copies often link with the text they were made from and not with each other: it has the fewest columns of its own
     pivots = heads.groupBy("shingle").agg(F.min(F.struct("own", F.xxhash64("node").alias("h"), F.col("node").alias("b"))).alias("p"))
@@ -216,10 +163,19 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     # linked sets differ in at most this part of their shingles, and in at least as many as they have alone
     most = F.lit(100 - percent) * (F.col("a_n") + F.col("b_n"))
     differing = sum(F.bit_count(F.col(f"a_p{k}").bitwiseXOR(F.col(f"b_p{k}"))) for k in range(PARITY_WORDS))
-    rest = (minor.join(others, "shingle")
-            .where((F.col("a_label") != F.col("b_label")) & ((100 + percent) * (F.col("a_own") + F.col("b_own")) <= most)
-                   & ((100 + percent) * F.abs(F.col("a_n") - F.col("b_n")) <= most) & ((100 + percent) * differing <= most))
-            .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
+    # a column gives each pair once: two rows outside its main group meet in both orders
+    once = (F.col("b_label") == F.col("b_main")) | (F.col("a_node") < F.col("b_node"))
+    in_order = F.col("a_node") < F.col("b_node")
+    met = (minor.join(others, "shingle")
+           .where((F.col("a_label") != F.col("b_label")) & once & ((100 + percent) * (F.col("a_own") + F.col("b_own")) <= most)
+                  & ((100 + percent) * F.abs(F.col("a_n") - F.col("b_n")) <= most) & ((100 + percent) * differing <= most))
+           .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"),
+                   (F.col("a_n") + F.col("b_n")).alias("both"),
+                   *[F.when(in_order, F.col(f"{x}_n") - F.col(f"{x}_at")).otherwise(F.col(f"{y}_n") - F.col(f"{y}_at")).alias(f"{x}_left")
+                     for x, y in ("ab", "ba")]))
+    # the columns after the last shared one of the heads can add no more than the shorter rest
+    overlaps = met.groupBy("a", "b", "both").agg(F.count(F.lit(1)).alias("common"), F.min("a_left").alias("a_left"), F.min("b_left").alias("b_left"))
+    rest = overlaps.where((100 + percent) * (F.col("common") + F.least("a_left", "b_left")) >= percent * F.col("both")).select("a", "b")
     return first.unionByName(_confirmed(rest, sets, percent))
 
 
@@ -238,21 +194,15 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    summary = stored(texts.mapInArrow(_summaries(size), "id long, n long, low long, high long, n_first long, first binary"),
+    summary = stored(texts.mapInArrow(_summaries(size), "id long, n long, low long, high long, n_first long, first array<long>"),
                      "jaccard_summaries")
     members = summary.where("n > 0 and id is not null").select("id", "n", "low", "high", "n_first")
     # a node is a set, whatever ids its documents have
     classes = stored(members.groupBy("n", "low", "high", "n_first").agg(F.min("id").alias("head"))
                      .withColumn("node", F.monotonically_increasing_id()), "jaccard_classes")
 
-    entries = classes.agg(F.sum("n_first")).first()[0] or 0
-    blocks = max(spark.sparkContext.defaultParallelism, entries // BLOCK_ENTRIES + 1)
-    dealt = summary.where("n_first > 0").select("low", "first").mapInArrow(
-        _to_blocks(blocks), "block long, columns binary, owners binary, counted_before binary, known binary, counts binary")
-    shared = (dealt.groupBy("block").applyInArrow(_shared_in_block, "low long, shared long")
-              .groupBy("low").agg(F.sum("shared").alias("shared")))
-    lone = F.col("n_first") - F.coalesce("shared", F.lit(0))
-    candidates = stored(classes.join(shared, "low", "left").where(lone <= F.floor((100 - percent) * F.col("n") / 100))
+    alone = F.coalesce("lone", F.lit(0)) <= F.floor((100 - percent) * F.col("n") / 100)
+    candidates = stored(classes.join(_lone_columns(summary), "low", "left").where(alone)
                         .select(F.col("head").alias("id"), "low", "high", "node"), "jaccard_candidates")
     bits = spark.sparkContext.broadcast(_id_bits(candidates))
     sets = stored(texts.mapInArrow(_whole_sets(size, bits), "id long, low long, high long, shingles array<long>, parity array<long>")
