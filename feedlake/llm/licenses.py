@@ -29,10 +29,12 @@ TEMPLATES = {
 
 _CUE = re.compile(r"licen[cs]|copyright|copyleft|warrant|redistribut|permission is hereby", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: Best-compressed templates whose wording is compared.
-COMPARED = 3
 #: Changed words in a row over which a notice goes on.
 GAP = 3
+#: Differing words for each word of a template, from which on a notice is another license's.
+DIFFERENT = 0.25
+#: Words that a notice shares with a template's wording, or half of the wording if that is less.
+SHARED = 10
 
 _FOUND = ("doc_id long, block int, line int, notice string, license_id string, plain_bytes int, template_bytes int, reduction double, "
           "missing array<string>, added array<string>, exact boolean")
@@ -92,8 +94,32 @@ def blocks(text: str, templates: list[tuple[list[str], set]]) -> Iterator[tuple[
             done = last
 
 
+def _compare(wording: list[str], words: list[str]) -> tuple[int, int, int, list[str], list[str]]:
+    """Where ``words`` hold the wording: first word and end, number of shared words, and the words missing and added there.
+
+    The place grows from the longest run of equal words to neighbouring runs that are long or close.
+    """
+    same = difflib.SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()[:-1]
+    if not same:
+        return 0, 0, 0, wording, []
+    first = last = max(range(len(same)), key=lambda k: same[k].size)
+    while last + 1 < len(same) and (same[last + 1].size >= GAP or same[last + 1].b - same[last].b - same[last].size <= GAP):
+        last += 1
+    while first and (same[first - 1].size >= GAP or same[first].b - same[first - 1].b - same[first - 1].size <= GAP):
+        first -= 1
+    same = same[first : last + 1]
+    start, end = same[0].b, same[-1].b + same[-1].size
+    # a few words missing at an end were changed to those in their place
+    before, after = same[0].a, len(wording) - same[-1].a - same[-1].size
+    start, end = start - min(start, before if before <= GAP else 0), min(len(words), end + (after if after <= GAP else 0))
+    shared_wording, shared_words = [{k + j for k, size in runs for j in range(size)}
+                                    for runs in ([(m.a, m.size) for m in same], [(m.b, m.size) for m in same])]
+    return (start, end, len(shared_words), [w for k, w in enumerate(wording) if k not in shared_wording],
+            [words[k] for k in range(start, end) if k not in shared_words])
+
+
 class Matcher:
-    """Ranks templates for a block by compressed size, then compares the wording of the best."""
+    """Ranks templates for a block by compressed size, then compares the wording of all that save bytes."""
 
     def __init__(self, templates: dict[str, str]):
         options = {"level": 9, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
@@ -104,24 +130,23 @@ class Matcher:
         self.wordings = [(words, _triples(words)) for words in self._words.values()]
         self.match = lru_cache(maxsize=10_000)(self._match)
 
-    def _match(self, notice: str) -> tuple | None:
-        """The winner with its sizes and wording differences; None when no template makes the block smaller."""
-        data, words = notice.encode(), _WORD.findall(notice.lower())
-        plain = len(self._plain.compress(data))
-        sizes = sorted((len(c.compress(data)), name) for name, c in self._primed.items())
-        compared = []
-        for size, name in sizes[:COMPARED]:
+    def _match(self, block: str) -> tuple:
+        """The notice's place in the block, and the winner with its sizes and wording differences, if there is one."""
+        data, found = block.encode(), list(_WORD.finditer(block))
+        words, plain = [w[0].lower() for w in found], len(self._plain.compress(data))
+        confirmed = []
+        for size, name in sorted((len(c.compress(data)), name) for name, c in self._primed.items()):
             if size < plain:
-                missing, added = [], []
-                for kind, a, b, c, d in difflib.SequenceMatcher(None, self._words[name], words, autojunk=False).get_opcodes():
-                    if kind != "equal":
-                        missing += self._words[name][a:b]
-                        added += words[c:d]
-                compared.append((len(missing) + len(added), size, name, missing, added))
-        if not compared:
-            return None
-        _, size, name, missing, added = min(compared)
-        return name, plain, size, 1 - size / plain, missing, added, not missing and not added
+                wording = self._words[name]
+                start, end, shared, missing, added = _compare(wording, words)
+                # wording that is cut short is no other license's, but changed wording may be
+                changed = len(added) + min(len(missing), len(added))
+                if shared >= min(SHARED, len(wording) / 2) and changed <= DIFFERENT * len(wording):
+                    confirmed.append((len(missing) + len(added) - shared, size, name, start, end, missing, added))
+        if not confirmed:
+            return 0, len(block), None, None, None, None, [], [], False
+        _, size, name, start, end, missing, added = min(confirmed)
+        return (found[start].start(), found[end - 1].end(), name, plain, size, 1 - size / plain, missing, added, not missing and not added)
 
 
 def _scan(templates: dict[str, str]):
@@ -133,8 +158,9 @@ def _scan(templates: dict[str, str]):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for number, (line, notice) in enumerate(blocks(text or "", matcher.wordings)):
-                    rows.append((doc_id, number, line, notice, *(matcher.match(notice) or (None, None, None, None, [], [], False))))
+                for number, (line, block) in enumerate(blocks(text or "", matcher.wordings)):
+                    start, end, *match = matcher.match(block)
+                    rows.append((doc_id, number, line + block.count("\n", 0, start), block[start:end], *match))
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
     return run
@@ -144,11 +170,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, id_c
                   text_column: str = "text") -> DataFrame:
     """One row per candidate block with the license notice it comes closest to.
 
-    ``templates`` maps license ids to their wording. A block is compressed with each as a dictionary; among those
-    that save most bytes the one with the fewest different words wins. ``missing`` and ``added`` are the words that the
-    notice lacks or has beside the template; ``exact`` says there are none. A block that no template helps
-    to compress has a NULL license. Texts without candidate lines, empty ones and NULL give no rows; repeated rows
-    are scanned each; other columns are ignored.
+    ``templates`` maps license ids to their wording. A block is compressed with each as a dictionary, and its words are
+    compared with the wording of all that save bytes; the one that shares most words beyond the different ones wins. ``notice`` is the
+    part of the block that holds the wording, wherever in a line it stands. ``missing`` and ``added`` are the words that it lacks or has
+    beside the template; ``exact`` says there are none. A block whose wording is no template's has a NULL license and is
+    given whole. Texts without candidate lines, empty ones and NULL give no rows; repeated rows are scanned each; other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(_scan(templates or TEMPLATES), _FOUND)

@@ -90,6 +90,17 @@ def test_license_wording(spark):
     assert (got[5].missing, got[5].added) == (["3"], ["2"])
 
 
+def test_license_notices_inside_lines_and_of_unknown_licenses(spark):
+    rows = [(1, "The code is on our site. Released under the MIT License. Ask the team for more."),
+            (2, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+            (3, "Released under the Zlib License."), (4, "word " * 20000 + TEMPLATES["BSD-3-Clause"] + " word" * 20000)]
+    found = scan_licenses(documents(spark, rows + rows[:1])).collect()
+    got = {r.doc_id: (r.license_id, r.exact) for r in found}
+    assert got == {1: ("MIT", True), 2: (None, False), 3: (None, False), 4: ("BSD-3-Clause", True)}
+    assert [r.notice for r in found if r.doc_id == 1] == 2 * ["Released under the MIT License"]
+    assert scan_licenses(documents(spark, rows).limit(0)).count() == 0
+
+
 def test_wrapped_license_notices_are_whole(spark):
     rows = [(k, "Intro.\n\n" + textwrap.fill(TEMPLATES[name], 80) + tail) for k, (name, tail) in enumerate([
         ("MIT-permission", ", including without\nlimitation the rights to use it"), ("BSD-3-Clause", "\nMore."), ("CC-BY-4.0", "\nMore.")])]
