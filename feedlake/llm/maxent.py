@@ -223,8 +223,7 @@ def _word_counts(vocabulary: DataFrame) -> Counts:
     frequent = vocabulary.where(F.col("count") >= least).toPandas()
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
     counts, suffix = frequent["count"].to_numpy(np.int64), frequent["suffix"].to_numpy(np.int64)
-    best = [k for k in np.lexsort((words, -counts)) if words[k] != END][:TOP_WORDS] if len(words) < 1 << 10 else \
-        [k for k in np.argsort(-counts, kind="stable")[: TOP_WORDS + 1] if words[k] != END][:TOP_WORDS]
+    best = [k for k in np.lexsort((words, -counts))[: TOP_WORDS + 1] if words[k] != END][:TOP_WORDS]
     mass = np.full(CLASSES, SMOOTHING)
     for suffix_class, number, words_in in vocabulary.groupBy("suffix").agg(F.sum("count"), F.count(F.lit(1))).collect():
         mass[suffix_class] += number + SMOOTHING * words_in
