@@ -21,8 +21,8 @@ TARGET_DOCUMENTS = 50_000
 TARGET_LOSS = 0.02
 #: Standard deviations by which the number of target texts with an n-gram differs from the expected one where it counts in full.
 CLEAR = 3.0
-#: Independent n-grams that all of a text's n-grams together count as, at most. Neighbouring words depend on each other.
-INDEPENDENT = 20
+#: Power of the models' mean ratio for one n-gram that a text of any length is weighed by.
+POWER = 20
 
 
 def _features(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,7 +68,7 @@ def _weights(size: int, ratios):
             weight = np.zeros(batch.num_rows)
             for row, bucket in _features(batch.column(1), size):
                 total, grams = [np.bincount(row, weights=w, minlength=batch.num_rows) for w in (each[bucket], None)]
-                weight += total * (INDEPENDENT / np.maximum(grams, INDEPENDENT))
+                weight += POWER * total / np.maximum(grams, 1)
                 rows, buckets = _once(row, bucket)
                 weight += np.minimum(0, np.bincount(rows, weights=clear[buckets], minlength=batch.num_rows))
             yield pa.record_batch([batch.column(0), pa.array(weight)], ["doc_id", "log_weight"])
@@ -81,7 +81,7 @@ def resample(docs: DataFrame, targets: DataFrame, keep: int | None = None, size:
 
     ``targets`` holds the ids (``doc_id``) of documents known to be wanted. Two models of hashed n-grams are
     counted, one of the target texts and one of all texts. A document's weight is the mean log ratio of its n-grams, taken
-    once for each of them but ``INDEPENDENT`` times at most, and, where it is negative, the sum of the log ratios of the different n-grams that clearly
+    ``POWER`` times whatever its length, and, where it is negative, the sum of the log ratios of the different n-grams that clearly
     more or fewer target texts hold than expected: a few insults weigh in a long text too, and ordinary words of a long one do not add up. Adding Gumbel noise to the weights and keeping the ``keep`` largest sums draws documents
     without replacement in proportion to their weights. The noise depends on id and ``seed`` alone. Half of the
     targets, ``TARGET_DOCUMENTS`` at most, fit the model. Without ``keep``, as many documents are kept as have at
