@@ -1,9 +1,10 @@
 """Score texts with a hashed maximum-entropy language model.
 
-Every word belongs to one of a few classes: each of the most frequent words has its own, a
-text's end has one, and the others share classes by their last letters. A word's probability is
-its class's, from a softmax over hashed features of the two words before, times the
-word's share of its class by counts of the training texts.
+A word's probability has three factors: a softmax over classes of words, a softmax over the slots of its class, and
+its share of its slot by counts of the training texts. The most frequent words have a slot each, in classes of similar
+frequency; the others share classes by their last letters and slots by hash. Both softmaxes start from the counted
+shares and add weights of the word before, the word before that (a skip feature) and both together, hashed to the rows
+of two tables. Gradient steps train these weights: every task runs over its own texts, and the tasks' tables are averaged.
 """
 
 from __future__ import annotations
@@ -21,21 +22,22 @@ from feedlake.llm.tables import stored
 from feedlake.llm.words import SPACED, Words, find_words, mix, text_slices, word_hashes
 
 CLASSES = 32
-TOP_WORDS = 15
-END_CLASS = TOP_WORDS
-SUFFIX_CLASSES = CLASSES - TOP_WORDS - 1
-#: Rows of the weight table; features of the context are hashed to them.
-FEATURES = 1 << 15
+SLOTS = 32
+#: Words with a slot of their own; the first of them is a text's end.
+NAMED = CLASSES // 2 * SLOTS
+SUFFIX_CLASSES = CLASSES - NAMED // SLOTS
+#: Rows of a weight table for each square root of the training tokens, and the least and most rows. Every task holds the
+#: tables, so they grow slower than the texts and stay below 100 MB.
+ROWS_PER_ROOT = 8
+LEAST_ROWS, MOST_ROWS = 1 << 14, 1 << 18
 #: Words whose counts go to every task, at most; the counts of the others are joined.
 FREQUENT = 1 << 19
 #: Added to the count of every word, and for one unseen word.
 SMOOTHING = 0.1
-#: Observations that a feature needs to outweigh the class shares.
-PRIOR = 5.0
-#: Levels of evidence, by how often a feature was seen.
-LEVELS = 16
-BATCH = 8192
-RATE = 0.05
+#: Parts of the training texts, after each of which the tasks' weights are averaged.
+ROUNDS = 2
+BATCH = 4096
+RATE = 0.2
 
 END = np.uint64(0xE0D)
 START = np.uint64(0x57A)
@@ -43,7 +45,7 @@ START = np.uint64(0x57A)
 
 @dataclass
 class Counts:
-    """Frequent words by hash with their counts, the most frequent ones, and the weight of each class."""
+    """Frequent words by hash with their counts, the words with own slots, and the counted weight of each class's slots."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -59,142 +61,123 @@ class Counts:
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts, each closed by an end; their suffix classes; the text of each."""
+    """Tokens of all texts, each closed by an end; the slot that each has if it is rare; the text of each."""
     texts = len(words.offsets) - 1
     at = np.arange(len(words.starts)) + words.text
     tokens = np.full(len(at) + texts, END, dtype=np.uint64)
     tokens[at] = word_hashes(words)
     last = words.data[words.ends - 1].astype(np.int64) | 32
     before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)].astype(np.int64) | 32, 0)
-    suffix = np.full(len(tokens), END_CLASS, dtype=np.int64)
-    suffix[at] = TOP_WORDS + 1 + (last * 31 + before * 7) % SUFFIX_CLASSES
-    return tokens, suffix, np.repeat(np.arange(texts), np.diff(words.bounds) + 1)
+    shared = np.zeros(len(tokens), dtype=np.int64)
+    shared[at] = NAMED + (last * 31 + before * 7) % SUFFIX_CLASSES * SLOTS + (tokens[at] % np.uint64(SLOTS)).astype(np.int64)
+    return tokens, shared, np.repeat(np.arange(texts), np.diff(words.bounds) + 1)
 
 
-def _classes(tokens: np.ndarray, suffix: np.ndarray, top: np.ndarray) -> np.ndarray:
+def _slots(tokens: np.ndarray, shared: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Slot of each token, numbered over all classes."""
     order = np.argsort(top)
-    if not len(top):
-        return suffix
     at = np.minimum(np.searchsorted(top[order], tokens), len(top) - 1)
-    return np.where(top[order][at] == tokens, order[at], suffix)
+    return np.where(top[order][at] == tokens, order[at], shared)
 
 
 def _context(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: the word before, the word before that, both, and none."""
+    """Features of each token's context: the word before, the word before that, and both."""
     one = np.append(START, tokens[:-1])
     two = np.append(np.array([START, START]), tokens[:-2])[: len(tokens)]
     first = np.append(True, text[1:] != text[:-1])
     one[first] = START
     two[first | np.append(True, first[:-1])] = START
-    rows = np.stack([one + np.uint64(1), two * np.uint64(3) + np.uint64(2), mix(one) + two * np.uint64(5)])
-    hashed = (mix(rows) % np.uint64(FEATURES - 1)).astype(np.int64) + 1
-    return np.concatenate([hashed, np.zeros((1, len(tokens)), dtype=np.int64)])
+    return mix(np.stack([one + np.uint64(1), two * np.uint64(3) + np.uint64(2), mix(one) + two * np.uint64(5)]))
 
 
-def _normal(scores: np.ndarray) -> np.ndarray:
-    """Log softmax of each row. The scores are sums of a few bounded weights, so their exponentials stay finite."""
-    return scores - np.log(np.exp(scores) @ np.ones(scores.shape[1], dtype=scores.dtype))[:, None]
+def _levels(mass: np.ndarray, context: np.ndarray, slots: np.ndarray, rows: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For both softmaxes: table rows of each token's features, log shares by counts alone, and the right outcome."""
+    own, slot = np.divmod(slots, SLOTS)
+    by_class = mass.reshape(CLASSES, SLOTS)
+    inside = mix(context + own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    size = np.uint64(rows)
+    return [((context % size).astype(np.int64), np.log(by_class.sum(axis=1) / mass.sum()).astype(np.float32), own),
+            ((inside % size).astype(np.int64), np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)[own], slot)]
 
 
-def _log_shares(table: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Log probability of each class in each context."""
-    scores = table.take(context[0], axis=0)
-    for rows in context[1:-1]:
-        scores += table.take(rows, axis=0)
-    return _normal(scores + table[0])
+def _log_shares(table: np.ndarray, rows: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Log probability of each outcome in each context."""
+    scores = counted + table.take(rows[0], axis=0)
+    for more in rows[1:]:
+        scores += table.take(more, axis=0)
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores - np.log(np.exp(scores) @ np.ones(scores.shape[1], dtype=scores.dtype))[:, None]
 
 
-def _observe(counts):
-    """How often each context feature was followed by each class."""
-    def compute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        observed = np.zeros(FEATURES * CLASSES)
-        for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
-                tokens, suffix, text = _tokens(find_words(data, offsets, SPACED))
-                target = _classes(tokens, suffix, counts.value.top)
-                for rows in _context(tokens, text):
-                    observed += np.bincount(rows * CLASSES + target, minlength=len(observed))
-        return observed
-    return compute
+def _step(table: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.ndarray, counted: np.ndarray, goal: np.ndarray) -> None:
+    """One gradient step on the weights of the features that occur, each by its own rate."""
+    miss = -np.exp(_log_shares(table, rows, counted))
+    miss[np.arange(len(goal)), goal] += 1
+    flat = rows.reshape(-1)
+    order = np.argsort(flat)
+    first = np.flatnonzero(np.append(True, np.diff(flat[order]) != 0))
+    own, slope = flat[order[first]], np.add.reduceat(miss.take(order % len(goal), axis=0), first, axis=0)
+    squares[own] += slope * slope
+    table[own] += RATE * slope / np.sqrt(squares[own])
+    seen[own] += np.diff(np.append(first, len(flat)))
 
 
 def _train(counts, model):
-    """Gradient steps on the trust in each level of evidence, over a task's texts; the task's weight is its steps."""
+    """A task's gradient steps over its texts. Gives its weights times how often it saw their features, and these numbers."""
     def compute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        table, level = model.value
-        trust, squares, steps = np.full(LEVELS, 0.5), np.full(LEVELS, 1e-6), 0
+        known, (tables, before) = counts.value, model.value
+        tables, rows = tables.copy(), tables.shape[1]
+        squares = np.repeat(before[:, :, None] / SLOTS + 0.1, SLOTS, axis=2).astype(np.float32)
+        seen = np.zeros((2, rows), dtype=np.float32)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
-                tokens, suffix, text = _tokens(find_words(data, offsets, SPACED))
-                target, context = _classes(tokens, suffix, counts.value.top), _context(tokens, text)[:-1]
+                tokens, shared, text = _tokens(find_words(data, offsets, SPACED))
+                slots, context = _slots(tokens, shared, known.top), _context(tokens, text)
                 for a in range(0, len(tokens), BATCH):
-                    own, goal = context[:, a : a + BATCH], target[a : a + BATCH]
-                    evidence = [table.take(rows, axis=0) for rows in own]
-                    levels = level[own]
-                    scores = table[0] + sum(e * trust[k].astype(np.float32)[:, None] for e, k in zip(evidence, levels))
-                    share = np.exp(_normal(scores))
-                    slope = np.zeros(LEVELS)
-                    for e, k in zip(evidence, levels):
-                        gain = e[np.arange(len(goal)), goal] - np.einsum("ij,ij->i", e, share)
-                        slope += np.bincount(k, weights=gain, minlength=LEVELS)
-                    slope /= len(goal)
-                    squares += slope * slope
-                    trust += RATE * slope / np.sqrt(squares)
-                    steps += 1
-        padded = np.zeros(SLICES)
-        padded[:LEVELS], padded[LEVELS] = trust * steps, steps
-        return padded
+                    for k, level in enumerate(_levels(known.mass, context[:, a : a + BATCH], slots[a : a + BATCH], rows)):
+                        _step(tables[k], squares[k], seen[k], *level)
+        return np.append((tables * seen[:, :, None]).reshape(-1), seen)
     return compute
 
 
-def _weight_table(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log ratios of what was observed after each feature to the class shares, and each feature's level of evidence.
-
-    Row 0 holds the log shares of the classes.
-    """
-    shares, seen = (observed[0] + 1) / (observed[0] + 1).sum(), observed.sum(axis=1)
-    table = np.log((observed + PRIOR * shares) / ((seen + PRIOR)[:, None] * shares)).astype(np.float32)
-    table[0] = np.log(shares)
-    return table, np.minimum(np.log2(seen + 1) / 2, LEVELS - 1).astype(np.int64)
-
-
-def _weights(halves: list[DataFrame], counts) -> np.ndarray:
-    """The weight table: what each feature says about the next class, as far as gradient steps trust it.
-
-    The features of a context overlap, and rare ones say less than they seem to. So one half of the training
-    texts is observed, and the other half teaches how far to trust each level of evidence. The final table is
-    of both halves.
-    """
-    context = halves[0].sparkSession.sparkContext
-    first, second = [summed(half, _observe(counts), FEATURES * CLASSES).reshape(FEATURES, CLASSES) for half in halves]
-    learnt = summed(halves[1], _train(counts, context.broadcast(_weight_table(first))), SLICES)
-    trust = learnt[:LEVELS] / max(1.0, learnt[LEVELS])
-    table, level = _weight_table(first + second)
-    table[1:] *= trust[level[1:]].astype(np.float32)[:, None]
-    return table
+def _weights(training: DataFrame, counts, tokens: int) -> np.ndarray:
+    """Both weight tables. A feature's weights are averaged over the tasks by how often each of them saw it."""
+    context = training.sparkSession.sparkContext
+    rows = min(MOST_ROWS, max(LEAST_ROWS, 1 << int(ROWS_PER_ROOT * tokens ** 0.5).bit_length()))
+    tables, seen = np.zeros((2, rows, SLOTS), dtype=np.float32), np.zeros((2, rows), dtype=np.float32)
+    for number in range(ROUNDS):
+        part = training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
+        model = context.broadcast((tables, seen))
+        total = summed(part, _train(counts, model), 2 * rows * (SLOTS + 1))
+        model.destroy()
+        weighted, now = total[: tables.size].reshape(tables.shape), total[tables.size :].reshape(seen.shape)
+        tables = np.where(now[:, :, None] > 0, weighted / np.maximum(now, 1)[:, :, None], tables).astype(np.float32)
+        seen = (seen + now).astype(np.float32)
+    return tables
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, offsets in text_slices(batch.column(0)):
-            tokens, suffix, _ = _tokens(find_words(data, offsets, SPACED))
+            tokens, shared, _ = _tokens(find_words(data, offsets, SPACED))
             found, first, times = np.unique(tokens, return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(suffix[first], pa.int32()), pa.array(times, pa.int64())],
-                                  ["word", "suffix", "count"])
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(shared[first], pa.int32()), pa.array(times, pa.int64())],
+                                  ["word", "slot", "count"])
 
 
 def _score(counts, weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = counts.value, weights.value
+        known, tables = counts.value, weights.value
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(2)):
-                tokens, suffix, text = _tokens(find_words(data, offsets, SPACED))
-                classes, context, texts = _classes(tokens, suffix, known.top), _context(tokens, text), len(offsets) - 1
-                share = np.empty(len(tokens))
+                tokens, shared, text = _tokens(find_words(data, offsets, SPACED))
+                slots, context, texts = _slots(tokens, shared, known.top), _context(tokens, text), len(offsets) - 1
+                share = np.zeros(len(tokens))
                 for a in range(0, len(tokens), BATCH):
-                    goal = classes[a : a + BATCH]
-                    share[a : a + BATCH] = _log_shares(table, context[:, a : a + BATCH])[np.arange(len(goal)), goal]
-                share = share / np.log(10) - np.log10(known.mass[classes])
+                    for table, (rows, counted, goal) in zip(
+                            tables, _levels(known.mass, context[:, a : a + BATCH], slots[a : a + BATCH], tables.shape[1])):
+                        share[a : a + BATCH] += _log_shares(table, rows, counted)[np.arange(len(goal)), goal]
+                share = share / np.log(10) - np.log10(known.mass[slots])
                 count = known.find(tokens)
                 frequent = count > 0
                 rest = tokens[~frequent].view(np.int64)
@@ -222,16 +205,16 @@ def _word_counts(vocabulary: DataFrame) -> Counts:
         least = int(np.ceil(2 ** (number / 4) - 1e-9))
     frequent = vocabulary.where(F.col("count") >= least).toPandas()
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    counts, suffix = frequent["count"].to_numpy(np.int64), frequent["suffix"].to_numpy(np.int64)
-    best = [k for k in np.lexsort((words, -counts))[: TOP_WORDS + 1] if words[k] != END][:TOP_WORDS]
-    mass = np.full(CLASSES, SMOOTHING)
-    for suffix_class, number, words_in in vocabulary.groupBy("suffix").agg(F.sum("count"), F.count(F.lit(1))).collect():
-        mass[suffix_class] += number + SMOOTHING * words_in
-    for k, word in enumerate(best):
-        mass[k] += counts[word] + SMOOTHING
-        mass[suffix[word]] -= counts[word] + SMOOTHING
+    counts, slots = frequent["count"].to_numpy(np.int64), frequent["slot"].to_numpy(np.int64)
+    best = [k for k in np.lexsort((words, -counts))[:NAMED] if words[k] != END][: NAMED - 1]
+    mass = np.full(CLASSES * SLOTS, SMOOTHING)
+    for slot, number, words_in in vocabulary.groupBy("slot").agg(F.sum("count"), F.count(F.lit(1))).collect():
+        mass[slot] += number + SMOOTHING * (words_in - (slot == 0))
+    for k, word in enumerate(best, 1):
+        mass[k] = counts[word] + SMOOTHING
+        mass[slots[word]] -= counts[word] + SMOOTHING
     order = np.argsort(words)
-    return Counts(words[order], counts[order], words[best], mass)
+    return Counts(words[order], counts[order], np.append(END, words[best]), np.maximum(mass, SMOOTHING))
 
 
 def language_scores(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -246,14 +229,12 @@ def language_scores(docs: DataFrame, held_out, id_column: str = "doc_id", text_c
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.col(text_column).alias("text"))
     training = texts.where(~F.col("held_out")).select("text")
-    vocabulary = stored(training.mapInArrow(_count_words, "word long, suffix int, count long").groupBy("word")
-                        .agg(F.min("suffix").alias("suffix"), F.sum("count").alias("count")), "maxent_vocabulary")
+    vocabulary = stored(training.mapInArrow(_count_words, "word long, slot int, count long").groupBy("word")
+                        .agg(F.min("slot").alias("slot"), F.sum("count").alias("count")), "maxent_vocabulary")
     tokens, different = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     known = _word_counts(vocabulary)
     counts = context.broadcast(known)
-    half = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(2)) == 0
-    halves = [texts.where(~F.col("held_out") & own).select("text") for own in (half, ~half)]
-    weights = context.broadcast(_weights(halves, counts))
+    weights = context.broadcast(_weights(training, counts, tokens))
 
     scored = stored(texts.mapInArrow(_score(counts, weights), "doc_id long, held_out boolean, n_tokens long, frequent long, "
                                      "context double, counted double, rest array<long>")
