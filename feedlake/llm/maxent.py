@@ -27,17 +27,19 @@ SLOTS = 32
 NAMED = CLASSES // 2 * SLOTS
 SUFFIX_CLASSES = CLASSES - NAMED // SLOTS
 #: Rows of a weight table for each square root of the training tokens, and the least and most rows. Every task holds the
-#: tables, so they grow slower than the texts and stay below 100 MB.
-ROWS_PER_ROOT = 8
-LEAST_ROWS, MOST_ROWS = 1 << 14, 1 << 18
+#: tables, so they grow slower than the texts and stay below 40 MB.
+ROWS_PER_ROOT = 2
+LEAST_ROWS, MOST_ROWS = 1 << 14, 1 << 17
 #: Words whose counts go to every task, at most; the counts of the others are joined.
 FREQUENT = 1 << 19
 #: Added to the count of every word, and for one unseen word.
 SMOOTHING = 0.1
 #: Parts of the training texts, after each of which the tasks' weights are averaged.
 ROUNDS = 2
-BATCH = 4096
-RATE = 0.2
+BATCH = 2048
+RATE = 0.6
+#: Greatest size of a weight.
+LIMIT = 20.0
 
 END = np.uint64(0xE0D)
 START = np.uint64(0x57A)
@@ -100,26 +102,36 @@ def _levels(mass: np.ndarray, context: np.ndarray, slots: np.ndarray, rows: int)
             ((inside % size).astype(np.int64), np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)[own], slot)]
 
 
-def _log_shares(table: np.ndarray, rows: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Log probability of each outcome in each context."""
+def _shares(table: np.ndarray, rows: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Probability of each outcome in each context. Weights are at most LIMIT, so the exponentials stay finite."""
     scores = counted + table.take(rows[0], axis=0)
     for more in rows[1:]:
         scores += table.take(more, axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores) @ np.ones(scores.shape[1], dtype=scores.dtype))[:, None]
+    np.exp(scores, out=scores)
+    scores /= (scores @ np.ones(scores.shape[1], dtype=scores.dtype))[:, None]
+    return scores
 
 
 def _step(table: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.ndarray, counted: np.ndarray, goal: np.ndarray) -> None:
-    """One gradient step on the weights of the features that occur, each by its own rate."""
-    miss = -np.exp(_log_shares(table, rows, counted))
+    """One gradient step on the weights of the features that occur, each feature at its own rate."""
+    miss = -_shares(table, rows, counted)
     miss[np.arange(len(goal)), goal] += 1
     flat = rows.reshape(-1)
     order = np.argsort(flat)
-    first = np.flatnonzero(np.append(True, np.diff(flat[order]) != 0))
-    own, slope = flat[order[first]], np.add.reduceat(miss.take(order % len(goal), axis=0), first, axis=0)
-    squares[own] += slope * slope
-    table[own] += RATE * slope / np.sqrt(squares[own])
-    seen[own] += np.diff(np.append(first, len(flat)))
+    ordered = flat[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    times, own = np.diff(np.append(first, len(flat))), ordered[first]
+    slope = miss.take(order[first] % len(goal), axis=0)
+    # Most features occur once in a batch; only the others need a sum.
+    several = times > 1
+    if several.any():
+        each = order[np.repeat(several, times)] % len(goal)
+        slope[several] = np.add.reduceat(miss.take(each, axis=0), np.cumsum(times[several]) - times[several], axis=0)
+    squares[own] += np.einsum("ij,ij->i", slope, slope)
+    slope *= (RATE / np.sqrt(squares[own]))[:, None]
+    slope += table.take(own, axis=0)
+    table[own] = np.clip(slope, -LIMIT, LIMIT, out=slope)
+    seen[own] += times
 
 
 def _train(counts, model):
@@ -127,7 +139,7 @@ def _train(counts, model):
     def compute(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         known, (tables, before) = counts.value, model.value
         tables, rows = tables.copy(), tables.shape[1]
-        squares = np.repeat(before[:, :, None] / SLOTS + 0.1, SLOTS, axis=2).astype(np.float32)
+        squares = (before + 0.1).astype(np.float32)
         seen = np.zeros((2, rows), dtype=np.float32)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
@@ -176,8 +188,8 @@ def _score(counts, weights):
                 for a in range(0, len(tokens), BATCH):
                     for table, (rows, counted, goal) in zip(
                             tables, _levels(known.mass, context[:, a : a + BATCH], slots[a : a + BATCH], tables.shape[1])):
-                        share[a : a + BATCH] += _log_shares(table, rows, counted)[np.arange(len(goal)), goal]
-                share = share / np.log(10) - np.log10(known.mass[slots])
+                        share[a : a + BATCH] += np.log10(_shares(table, rows, counted)[np.arange(len(goal)), goal])
+                share -= np.log10(known.mass[slots])
                 count = known.find(tokens)
                 frequent = count > 0
                 rest = tokens[~frequent].view(np.int64)
