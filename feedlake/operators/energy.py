@@ -8,6 +8,8 @@ aggregation or a window partitioned by site (and day); none collects a group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,25 @@ def specific_yield(daily: DataFrame, sites: DataFrame) -> DataFrame:
                     (F.col("energy_kwh") / F.col("capacity_kw")).alias("specific_yield")))
 
 
+def incomplete_windows(E: DataFrame, sites: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Runs of consecutive days from ``first`` to ``last`` on which a site lacks quarter hours, as request windows.
+
+    A stored NULL is not lacking; times off the quarter hour do not count. Readings are reduced to one count per site
+    and day before they meet the calendar of the sites.
+    """
+    time = F.col("reading_time")
+    on_quarter = (F.minute(time) % 15 == 0) & (F.second(time) == 0)
+    held = (E.where(on_quarter & (F.to_date(time) >= F.lit(first)) & (F.to_date(time) <= F.lit(last)))
+            .groupBy("site_id", F.to_date(time).alias("day")).agg(F.count(F.lit(1)).alias("_held")))
+    days = sites.select("site_id").distinct().withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    lacking = (days.join(held, ["site_id", "day"], "left")
+               .withColumn("_slots", F.lit(int(QUARTER_HOURS_PER_DAY)) - F.coalesce("_held", F.lit(0))).where("_slots > 0"))
+    place = F.row_number().over(Window.partitionBy("site_id").orderBy("day"))
+    return (lacking.withColumn("_run", F.date_sub("day", place)).groupBy("site_id", "_run")
+            .agg(F.min("day").cast("string").alias("window_start"), F.max("day").cast("string").alias("window_end"),
+                 F.count(F.lit(1)).alias("days"), F.sum("_slots").alias("missing_slots")).drop("_run"))
+
+
 def _valued_neighbours(E: DataFrame) -> DataFrame:
     """Each valued quarter hour with the previous valued one of the same site and day."""
     w = Window.partitionBy("site_id", "_day").orderBy("reading_time")

@@ -110,6 +110,21 @@ def current_state(typed: DataFrame, time_name: str = "reading_time", value_name:
                        F.col("run_ts").alias("updated_at"), "request_id")
 
 
+def value_history(typed: DataFrame) -> DataFrame:
+    """Every value that the current-state table held, with the period in which it held it.
+
+    ``valid_from`` is the time of the poll that brought the value, ``valid_to`` that of the poll that replaced it by
+    another one (NULL while current). A NULL is a value too. Of polls made at the same time the last one counts. Polls
+    reduce to one row per quarter hour and poll time before the windows, which run inside single quarter hours.
+    """
+    states = newest_per_key(unambiguous_polls(typed), ["site_id", "reading_time", "run_ts"], ["value"], order=("request_id",))
+    own = Window.partitionBy("site_id", "reading_time").orderBy("run_ts")
+    changes = (states.withColumn("_first", F.row_number().over(own) == 1).withColumn("_before", F.lag("value").over(own))
+               .where(F.col("_first") | ~F.col("value").eqNullSafe(F.col("_before"))))
+    return changes.select("site_id", "reading_time", "value", F.col("run_ts").alias("valid_from"),
+                          F.lead("run_ts").over(own).alias("valid_to"))
+
+
 # ---------------------------------------------------------------- all or nothing
 def strict_readings(raw: DataFrame) -> DataFrame:
     """Readings with ``reading_time`` parsed; the job fails on the first one that does not convert."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.functions import format_window_bound, ntz, shift_days
-from feedlake.operators import forecasts, readings
+from feedlake.operators import energy, forecasts, readings
 from feedlake.plans import inputs
 from feedlake.session import new_work_dir
 from feedlake.sinks import tables
@@ -21,6 +21,8 @@ LOOKBACK_CUT = "2025-10-20 00:00:00"
 LOOKBACK_HOURS = 4
 # As-of date of the request windows example.
 WINDOWS_AS_OF = dt.date(2025, 11, 4)
+# Local dates that the plan of repeated requests covers.
+REFETCH_FIRST, REFETCH_LAST = dt.date(2025, 10, 7), dt.date(2025, 11, 2)
 
 
 def readings_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,6 +56,14 @@ def energy_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _current_upsert(spark, inputs.raw_energy(spark, base_dir), "solar_values", "reading_time", "value")
 
 
+def energy_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value each quarter hour of energy ever had, so that a report of any past moment can be made again."""
+    typed = readings.typed_readings(inputs.raw_energy(spark, base_dir), distinct=False)
+    path = f"{new_work_dir(spark, 'solar_value_history')}/solar_value_history"
+    tables.append_rows(readings.value_history(typed).withColumn("day", F.to_date("reading_time")), path, ["day"])
+    return spark.read.parquet(path).drop("day")
+
+
 def power_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-state power table: per site and quarter hour, the newest poll's watts."""
     return _current_upsert(spark, inputs.raw_power(spark, base_dir), "solar_power_values", "time_recorded", "watts")
@@ -159,3 +169,8 @@ def strict_load(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(feed).alias("feed"), *poll, (F.col("bad_rows") == 0).alias("loaded"), "bad_rows",
             F.coalesce("current_rows", F.lit(0)).cast("long").alias("current_rows")))
     return reports[0].unionByName(reports[1])
+
+
+def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy requests that would fill the days left incomplete by outages, failed polls and short windows."""
+    return energy.incomplete_windows(inputs.energy_current(spark, base_dir), inputs.sites(spark, base_dir), REFETCH_FIRST, REFETCH_LAST)

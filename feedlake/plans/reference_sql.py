@@ -247,6 +247,33 @@ READINGS_CSV_SCAN = "WITH " + _ENERGY_VALID + "\nSELECT DISTINCT * FROM valid"
 
 ENERGY_CURRENT_UPSERT = "WITH " + _ENERGY_VALID + _CURRENT + "\nSELECT * FROM current"
 
+ENERGY_VALUE_HISTORY = "WITH " + _ENERGY_VALID + _CURRENT + """,
+states AS (
+  SELECT site_id, reading_time, run_ts, arg_max(struct_pack(v := value), request_id) AS state
+  FROM poll_sets WHERE n_values = 1 GROUP BY ALL),
+changes AS (
+  SELECT s.* FROM states s ASOF LEFT JOIN states b
+  ON s.site_id = b.site_id AND s.reading_time = b.reading_time AND s.run_ts > b.run_ts
+  WHERE b.run_ts IS NULL OR s.state.v IS DISTINCT FROM b.state.v)
+SELECT c.site_id, c.reading_time, c.state.v AS value, c.run_ts AS valid_from, min(n.run_ts) AS valid_to
+FROM changes c LEFT JOIN changes n ON c.site_id = n.site_id AND c.reading_time = n.reading_time AND n.run_ts > c.run_ts
+GROUP BY ALL"""
+
+REFETCH_PLAN = "WITH " + _ENERGY_VALID + _CURRENT + """,
+slots AS (
+  SELECT s.site_id, t.slot FROM (SELECT DISTINCT site_id FROM sites) s,
+    range(TIMESTAMP '2025-10-07', TIMESTAMP '2025-11-03', INTERVAL 15 MINUTE) t(slot)),
+lacking AS (
+  SELECT site_id, CAST(slot AS DATE) AS day, count(*) AS n FROM slots
+  ANTI JOIN current ON slots.site_id = current.site_id AND slots.slot = current.reading_time GROUP BY ALL),
+starts AS (
+  SELECT l.*, (SELECT max(a.day) FROM lacking a WHERE a.site_id = l.site_id AND a.day <= l.day AND NOT EXISTS (
+    SELECT 1 FROM lacking b WHERE b.site_id = a.site_id AND b.day = a.day - 1)) AS first_day
+  FROM lacking l)
+SELECT site_id, strftime(first_day, '%Y-%m-%d') AS window_start, strftime(max(day), '%Y-%m-%d') AS window_end,
+       count(*) AS days, CAST(sum(n) AS BIGINT) AS missing_slots
+FROM starts GROUP BY site_id, first_day"""
+
 POWER_CURRENT_UPSERT = "WITH " + _POWER_VALID + _CURRENT + """
 SELECT site_id, reading_time AS time_recorded, value AS watts, updated_at FROM current"""
 
@@ -729,6 +756,8 @@ BY_QUERY = {
     "readings_csv_scan": READINGS_CSV_SCAN,
     "readings_validation": READINGS_VALIDATION,
     "energy_current_upsert": ENERGY_CURRENT_UPSERT,
+    "energy_value_history": ENERGY_VALUE_HISTORY,
+    "refetch_plan": REFETCH_PLAN,
     "power_current_upsert": POWER_CURRENT_UPSERT,
     "production_log_append": PRODUCTION_LOG_APPEND,
     "production_log_current": PRODUCTION_LOG_CURRENT,
