@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import daylight_hours, floor_hour
-from feedlake.functions.aggregates import exact_sum
+from feedlake.functions.aggregates import EXACT_SUM_TYPE, exact_sum
 
 QUARTER_HOURS_PER_DAY = 96.0
 QUARTER_HOUR_SECONDS = 900
@@ -57,6 +57,29 @@ def incomplete_windows(E: DataFrame, sites: DataFrame, first: dt.date, last: dt.
                  F.count(F.lit(1)).alias("days"), F.sum("_slots").alias("missing_slots")).drop("_run"))
 
 
+def fleet_output(E: DataFrame, sites: DataFrame) -> DataFrame:
+    """The fleet's energy at each instant in UTC: as reported, and scaled up for the sites without a value.
+
+    Each zone's part is scaled by its own capacity, since sites of one zone see the sun at the same time. A clock time
+    that occurs twice means the earlier instant; one that the zone skips is left out. Sites without a capacity above 0
+    are not of the fleet. Values meet in one row per instant and zone, which combines before its shuffle.
+    """
+    fleet = sites.where(F.col("capacity_kw") > 0).select("site_id", "timezone", "capacity_kw")
+    zones = (fleet.groupBy("timezone").agg(exact_sum(F.col("capacity_kw")).alias("_zone"))
+             .withColumn("_fleet", F.sum(F.col("_zone").cast(EXACT_SUM_TYPE)).over(Window.partitionBy()).cast("double")))
+    utc, local = F.lit("UTC"), F.col("reading_time")
+    parts = (E.where(F.col("value").isNotNull()).join(fleet, "site_id")
+             .withColumn("utc_time", F.convert_timezone(F.col("timezone"), utc, local))
+             .where(F.convert_timezone(utc, F.col("timezone"), F.col("utc_time")) == local)
+             .groupBy("utc_time", "timezone")
+             .agg(exact_sum(F.col("value")).alias("_part"), exact_sum(F.col("capacity_kw")).alias("_seen")))
+    scaled = parts.join(zones, "timezone").withColumn("_scaled", F.col("_part") * (F.col("_zone") / F.col("_seen")))
+    return scaled.groupBy("utc_time").agg(
+        (exact_sum(F.col("_part")) / F.lit(1000000.0)).alias("reported_mwh"),
+        (exact_sum(F.col("_scaled")) / F.lit(1000000.0)).alias("estimated_mwh"),
+        (exact_sum(F.col("_seen")) / F.max("_fleet")).alias("coverage"))
+
+
 def _valued_neighbours(E: DataFrame) -> DataFrame:
     """Each valued quarter hour with the previous valued one of the same site and day."""
     w = Window.partitionBy("site_id", "_day").orderBy("reading_time")

@@ -174,3 +174,8 @@ def strict_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy requests that would fill the days left incomplete by outages, failed polls and short windows."""
     return energy.incomplete_windows(inputs.energy_current(spark, base_dir), inputs.sites(spark, base_dir), REFETCH_FIRST, REFETCH_LAST)
+
+
+def fleet_output_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole fleet's output at each instant, across time zones, with an estimate for sites whose values are missing."""
+    return energy.fleet_output(inputs.energy_current(spark, base_dir), inputs.sites(spark, base_dir))

@@ -274,6 +274,20 @@ SELECT site_id, strftime(first_day, '%Y-%m-%d') AS window_start, strftime(max(da
        count(*) AS days, CAST(sum(n) AS BIGINT) AS missing_slots
 FROM starts GROUP BY site_id, first_day"""
 
+FLEET_OUTPUT_CURVE = "WITH " + _ENERGY_VALID + _CURRENT + """,
+fleet AS (SELECT site_id, timezone AS tz, capacity_kw AS kw FROM sites WHERE capacity_kw > 0),
+late AS (
+  SELECT f.*, c.value, c.reading_time AS clock, timezone('UTC', timezone(f.tz, c.reading_time)) AS u
+  FROM current c JOIN fleet f ON c.site_id = f.site_id WHERE c.value IS NOT NULL),
+instants AS (
+  SELECT *, CASE WHEN timezone(tz, timezone('UTC', u - INTERVAL 1 HOUR)) = clock THEN u - INTERVAL 1 HOUR ELSE u END AS utc_time
+  FROM late WHERE timezone(tz, timezone('UTC', u)) = clock),
+parts AS (SELECT utc_time, tz, sum(value) AS part, sum(kw) AS seen FROM instants GROUP BY ALL)
+SELECT utc_time, sum(part) / 1000000.0::DOUBLE AS reported_mwh,
+       sum(part * (SELECT sum(kw) FROM fleet f WHERE f.tz = p.tz) / seen) / 1000000.0::DOUBLE AS estimated_mwh,
+       sum(seen) / (SELECT sum(kw) FROM fleet) AS coverage
+FROM parts p GROUP BY utc_time"""
+
 POWER_CURRENT_UPSERT = "WITH " + _POWER_VALID + _CURRENT + """
 SELECT site_id, reading_time AS time_recorded, value AS watts, updated_at FROM current"""
 
@@ -758,6 +772,7 @@ BY_QUERY = {
     "energy_current_upsert": ENERGY_CURRENT_UPSERT,
     "energy_value_history": ENERGY_VALUE_HISTORY,
     "refetch_plan": REFETCH_PLAN,
+    "fleet_output_curve": FLEET_OUTPUT_CURVE,
     "power_current_upsert": POWER_CURRENT_UPSERT,
     "production_log_append": PRODUCTION_LOG_APPEND,
     "production_log_current": PRODUCTION_LOG_CURRENT,

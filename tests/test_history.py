@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from feedlake.operators.energy import incomplete_windows
+from feedlake.operators.energy import fleet_output, incomplete_windows
 from feedlake.operators.readings import value_history
 
 NOON = dt.datetime(2024, 5, 1, 12)
@@ -32,3 +32,13 @@ def test_incomplete_days_join_to_windows(spark):
     got = {tuple(r) for r in incomplete_windows(stored, sites, first, dt.date(2024, 5, 5)).collect()}
     assert got == {(1, "2024-05-02", "2024-05-03", 2, 100), (1, "2024-05-05", "2024-05-05", 1, 96),
                    (2, "2024-05-01", "2024-05-05", 5, 480)}
+
+
+def test_fleet_output_over_clock_changes(spark):
+    sites = spark.createDataFrame([(1, "Europe/Berlin", 10.0), (2, "Europe/Berlin", 30.0), (3, "UTC", 10.0), (4, "UTC", None)],
+                                  "site_id long, timezone string, capacity_kw double")
+    twice, skipped, utc = dt.datetime(2025, 10, 26, 2, 30), dt.datetime(2025, 3, 30, 2, 30), dt.datetime(2025, 10, 26, 0, 30)
+    rows = [(1, twice, 1e6), (1, skipped, 5e6), (3, utc, 2e6), (4, utc, 9e6), (2, utc, None), (3, skipped, 0.0)]
+    stored = spark.createDataFrame(rows, "site_id long, reading_time timestamp_ntz, value double")
+    got = {r.utc_time: (r.reported_mwh, r.estimated_mwh, r.coverage) for r in fleet_output(stored, sites).collect()}
+    assert got == {utc: (3.0, 6.0, 0.4), skipped: (0.0, 0.0, 0.2)}
