@@ -80,6 +80,26 @@ def fleet_output(E: DataFrame, sites: DataFrame) -> DataFrame:
         (exact_sum(F.col("_seen")) / F.max("_fleet")).alias("coverage"))
 
 
+def clock_shift(E: DataFrame, sites: DataFrame, suspect_minutes: int = 45) -> DataFrame:
+    """How many minutes each site's output lies after the sun, by the median over its complete days.
+
+    A day's output is centred where its energy balances; the sun's noon follows from longitude and time zone. A shift of
+    ``suspect_minutes`` or more either way suggests a wrong time zone, longitude or logger clock.
+    """
+    time, power = F.col("reading_time"), F.when(F.col("value") > 0, F.col("value"))
+    minute = F.hour(time) * 60 + F.minute(time) + 7.5
+    days = (E.where((F.minute(time) % 15 == 0) & (F.second(time) == 0)).groupBy("site_id", F.to_date(time).alias("day"))
+            .agg(F.count(F.lit(1)).alias("_held"), (F.sum(power * minute) / F.sum(power)).alias("_centre"))
+            .where((F.col("_held") == int(QUARTER_HOURS_PER_DAY)) & F.col("_centre").isNotNull()))
+    noon = F.timestamp_add("HOUR", F.lit(12), F.col("day").cast("timestamp_ntz"))
+    ahead = F.timestamp_diff("MINUTE", F.convert_timezone(F.col("timezone"), F.lit("UTC"), noon), noon)
+    difference = F.col("_centre") - (720 - 4 * F.col("longitude") + ahead)
+    return (days.join(sites.select("site_id", "timezone", "longitude"), "site_id")
+            .withColumn("_shift", difference - 1440 * F.round(difference / 1440))
+            .groupBy("site_id").agg(F.count(F.lit(1)).alias("days"), F.median("_shift").alias("shift_minutes"))
+            .withColumn("suspect", F.abs("shift_minutes") >= suspect_minutes))
+
+
 def _valued_neighbours(E: DataFrame) -> DataFrame:
     """Each valued quarter hour with the previous valued one of the same site and day."""
     w = Window.partitionBy("site_id", "_day").orderBy("reading_time")

@@ -179,3 +179,8 @@ def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def fleet_output_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole fleet's output at each instant, across time zones, with an estimate for sites whose values are missing."""
     return energy.fleet_output(inputs.energy_current(spark, base_dir), inputs.sites(spark, base_dir))
+
+
+def site_clock_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites whose time zone, longitude or logger clock disagrees with the sun, and by how many minutes."""
+    return energy.clock_shift(inputs.energy_current(spark, base_dir), inputs.sites(spark, base_dir))

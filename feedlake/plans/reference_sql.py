@@ -288,6 +288,23 @@ SELECT utc_time, sum(part) / 1000000.0::DOUBLE AS reported_mwh,
        sum(seen) / (SELECT sum(kw) FROM fleet) AS coverage
 FROM parts p GROUP BY utc_time"""
 
+SITE_CLOCK_CHECK = "WITH " + _ENERGY_VALID + _CURRENT + """,
+quarters AS (
+  SELECT site_id, CAST(reading_time AS DATE) AS day, greatest(coalesce(value, 0), 0) AS v,
+         date_diff('minute', date_trunc('day', reading_time), reading_time) + 7.5::DOUBLE AS m
+  FROM current WHERE epoch(reading_time) % 900 = 0),
+centres AS (
+  SELECT site_id, day, sum(v * m) / sum(v) AS centre FROM quarters GROUP BY ALL HAVING count(*) = 96 AND sum(v) > 0),
+differences AS (
+  SELECT s.site_id, c.centre - 720 + 4 * s.longitude
+         - date_diff('minute', timezone('UTC', timezone(s.timezone, c.day + INTERVAL 12 HOUR)), c.day + INTERVAL 12 HOUR) AS d
+  FROM centres c JOIN sites s ON c.site_id = s.site_id),
+shifts AS (
+  SELECT site_id, count(*) AS days,
+         median(CASE WHEN d > 720 THEN d - 1440 WHEN d < -720 THEN d + 1440 ELSE d END) AS shift_minutes
+  FROM differences GROUP BY ALL)
+SELECT *, shift_minutes >= 45 OR shift_minutes <= -45 AS suspect FROM shifts"""
+
 POWER_CURRENT_UPSERT = "WITH " + _POWER_VALID + _CURRENT + """
 SELECT site_id, reading_time AS time_recorded, value AS watts, updated_at FROM current"""
 
@@ -773,6 +790,7 @@ BY_QUERY = {
     "energy_value_history": ENERGY_VALUE_HISTORY,
     "refetch_plan": REFETCH_PLAN,
     "fleet_output_curve": FLEET_OUTPUT_CURVE,
+    "site_clock_check": SITE_CLOCK_CHECK,
     "power_current_upsert": POWER_CURRENT_UPSERT,
     "production_log_append": PRODUCTION_LOG_APPEND,
     "production_log_current": PRODUCTION_LOG_CURRENT,

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from feedlake.operators.energy import fleet_output, incomplete_windows
+from feedlake.operators.energy import clock_shift, fleet_output, incomplete_windows
 from feedlake.operators.readings import value_history
 
 NOON = dt.datetime(2024, 5, 1, 12)
@@ -42,3 +42,12 @@ def test_fleet_output_over_clock_changes(spark):
     stored = spark.createDataFrame(rows, "site_id long, reading_time timestamp_ntz, value double")
     got = {r.utc_time: (r.reported_mwh, r.estimated_mwh, r.coverage) for r in fleet_output(stored, sites).collect()}
     assert got == {utc: (3.0, 6.0, 0.4), skipped: (0.0, 0.0, 0.2)}
+
+
+def test_clock_shift_against_the_sun(spark):
+    slots = [dt.datetime(2024, 5, 1) + dt.timedelta(minutes=15 * k) for k in range(96)]
+    rows = [(site, s, float(max(0, 20 - abs(k - 47.5 - late)))) for site, late in ((1, 0), (2, 4)) for k, s in enumerate(slots)]
+    stored = spark.createDataFrame(rows + [(3, s, 1.0) for s in slots[1:]], "site_id long, reading_time timestamp_ntz, value double")
+    sites = spark.createDataFrame([(k, "UTC", 0.0) for k in (1, 2, 3)], "site_id long, timezone string, longitude double")
+    got = {r.site_id: (r.days, round(r.shift_minutes, 6), r.suspect) for r in clock_shift(stored, sites).collect()}
+    assert got == {1: (1, 0.0, False), 2: (1, 60.0, True)}
