@@ -115,19 +115,14 @@ def stream_request_volume(spark: SparkSession, base_dir: str, max_files_per_trig
 
 
 def stream_reading_dedup(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Energy rows with later-arriving identical copies dropped (Spark's streaming deduplication).
+    """Energy rows with later-arriving identical copies dropped.
 
-    The state of seen rows lives in the checkpoint, so a restart emits no row twice;
-    the file sink commits each micro-batch exactly once.
+    The table itself tells which rows were seen, so a restart emits no row twice and the
+    checkpoint holds no copy of them.
     """
     store = Store(new_work_dir(spark, "stream_reading_dedup"))
-    out = store.target("energy_readings_dedup")
-    for _ in range(2):
-        stream = read_landing_stream(spark, base_dir, "energy_readings", max_files_per_trigger)
-        query = (stream.dropDuplicates().writeStream.format("parquet").option("path", out)
-                 .option("checkpointLocation", f"{store.root}/checkpoints/reading_dedup")
-                 .queryName("reading_dedup").outputMode("append").trigger(availableNow=True).start())
-        query.awaitTermination()
-    return spark.read.schema(schemas.ENERGY_READINGS).parquet(out)
+    handler = sinks.DistinctAppend(store, "energy_readings_dedup")
+    _drain_twice(spark, base_dir, "energy_readings", handler, store, "reading_dedup", max_files_per_trigger)
+    return handler.read(spark, schemas.ENERGY_READINGS)
 
 

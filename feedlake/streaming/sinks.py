@@ -124,7 +124,38 @@ class CurrentStateUpsert:
         changed_days = [row[0] for row in touched.select(F.to_date(self.time_name)).distinct().collect()]
         if changed_days:
             kept = table.read(changed_days).join(touched, ["site_id", self.time_name], "left_anti")
-            table.replace(kept.unionByName(changes.withColumn("day", F.to_date(self.time_name))), changed_days)
+            table.replace(kept.unionByName(changes), changed_days)
+
+
+class DistinctAppend:
+    """Append the rows of each micro-batch that no earlier one held, each once.
+
+    Rows are copies if they are equal in every column, NULL equal to NULL. Copies share the day
+    of their poll, so a micro-batch is compared with the stored rows of its own days. It writes
+    under its batch id and leaves that out of the comparison, so a replay writes the same again.
+    """
+
+    def __init__(self, store: Store, name: str):
+        self.store, self.name = store, name
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The distinct rows so far, with the columns of ``schema``."""
+        path = self.store.target(self.name)
+        if not tables.path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        stored = StructType([*schema.fields, *StructType.fromDDL("run_day date, batch_id bigint").fields])
+        return spark.read.schema(stored).parquet(path).select(*schema.names)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, self.store.target(self.name)
+        rows = readings.distinct_rows(batch).withColumn("run_day", F.to_date("run_ts"))
+        if tables.path_exists(spark, path):
+            days = [row[0] for row in batch.select(F.to_date("run_ts")).distinct().collect()]
+            stored = StructType([*rows.schema.fields, *StructType.fromDDL("batch_id bigint").fields])
+            seen = tables.in_partitions(spark.read.schema(stored).parquet(path), "run_day", days).where(F.col("batch_id") != batch_id)
+            rows = rows.join(seen, [F.equal_null(rows[c], seen[c]) for c in rows.columns], "left_anti")
+        (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "run_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_day", "batch_id").parquet(path))
 
 
 class LookbackAppend:
