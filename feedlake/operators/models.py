@@ -7,6 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.operators.energy import with_day
+
+
 def hourly_profiles(E: DataFrame) -> DataFrame:
     """Per site, the share of its energy produced in each local hour of the day (24 values)."""
     by_hour = (E.where(F.col("value").isNotNull())
@@ -65,8 +68,8 @@ def anomaly_flags(E: DataFrame, sites: DataFrame, over_capacity: float = 1.2,
     * ``spike``: more than ``spike_factor`` times both neighbouring quarter hours and more
       than 5% of the nameplate quarter hour.
     """
-    w = Window.partitionBy("site_id", F.to_date("reading_time")).orderBy("reading_time")
-    rows = (E.where(F.col("value").isNotNull())
+    w = Window.partitionBy("site_id", "day").orderBy("reading_time")
+    rows = (with_day(E).where(F.col("value").isNotNull())
             .withColumn("prev", F.lag("value").over(w)).withColumn("next", F.lead("value").over(w))
             .join(sites.select("site_id", "capacity_kw", "latitude", "longitude", "timezone"), "site_id", "left"))
     rise, set_ = solar_day_bounds(F.to_date("reading_time"), F.col("latitude"), F.col("longitude"), F.col("timezone"))

@@ -153,8 +153,7 @@ def load_readings(spark: SparkSession, store: Store, energy: DataFrame, power: D
     written: dict[str, int] = {}
     for name, raw, time_name, value_name in [("solar_values", energy, "reading_time", "value"),
                                              ("solar_power_values", power, "time_recorded", "watts")]:
-        batch = (readings.current_state(readings.typed_readings(raw, distinct=False), time_name, value_name)
-                 .withColumn("day", F.to_date(time_name)))
+        batch = readings.current_state(readings.typed_readings(raw, distinct=False), time_name, value_name)
         written[name] = tables.upsert_table(spark, store.target(name), batch, ["site_id", time_name],
                                             ["updated_at", "request_id"], "day", store.scratch(name, cycle))
     written["solar_production"] = extend_production_log(spark, store, energy, store.scratch("solar_production", cycle))

@@ -115,7 +115,7 @@ class CurrentStateUpsert:
         newer = polls.where(~F.col("ambiguous") & F.col("_known").isNull() & (F.col("_newest").isNull() | (position > F.col("_newest"))))
         changes = readings.newest_per_key(newer, key, ["value"]).join(withdrawn, key, "left_anti")
         changes = changes.select("site_id", F.col("reading_time").alias(self.time_name), F.col("value").alias(self.value_name),
-                                 F.col("run_ts").alias("updated_at"), "request_id")
+                                 F.col("run_ts").alias("updated_at"), "request_id", F.to_date("reading_time").alias("day"))
         touched = newer.select(*key).distinct()
         if not withdrawn.isEmpty():
             changes = changes.unionByName(readings.current_state(self._seen(spark, withdrawn), self.time_name, self.value_name))
