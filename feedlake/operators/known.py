@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import daylight_hours
 from feedlake.functions.aggregates import exact_sum
+from feedlake.operators.energy import with_day
 
 
 def poll_day(run_ts: str | Column, timezone: str | Column) -> Column:
@@ -35,13 +36,13 @@ def recent_energy(polls: DataFrame, days_back: int = 7) -> DataFrame:
     ``polls`` has one unambiguous row per site, reading_time and poll, with its value and
     ``known_from``. A past day's energy differs from one day to the next while corrections
     arrive, so each quarter hour keeps its newest value as of each of the ``days_back`` days
-    that look back on it, in one aggregation that combines before its shuffle.
+    that look back on it, in one aggregation.
     """
-    day, row = F.to_date("reading_time"), F.struct("run_ts", "request_id", "value")
+    row = F.struct("run_ts", "request_id", "value")
     ahead = range(1, days_back + 1)
-    as_of = [F.max(F.when(F.col("known_from") < F.date_add(day, k), row)).alias(f"v{k}") for k in ahead]
-    slots = polls.groupBy("site_id", "reading_time").agg(*as_of)
-    totals = slots.groupBy("site_id", day.alias("past")).agg(*[(exact_sum(F.col(f"v{k}.value")) / F.lit(1000.0)).alias(f"e{k}") for k in ahead])
+    as_of = [F.max(F.when(F.col("known_from") < F.date_add("day", k), row)).alias(f"v{k}") for k in ahead]
+    slots = with_day(polls).groupBy("site_id", "day", "reading_time").agg(*as_of)
+    totals = slots.groupBy("site_id", F.col("day").alias("past")).agg(*[(exact_sum(F.col(f"v{k}.value")) / F.lit(1000.0)).alias(f"e{k}") for k in ahead])
     seen = F.explode(F.array(*[F.struct(F.date_add("past", k).alias("day"), F.col(f"e{k}").alias("kwh")) for k in ahead]))
     return (totals.select("site_id", seen.alias("s")).select("site_id", "s.*")
             .groupBy("site_id", "day").agg(F.avg("kwh").alias("past_kwh")))
