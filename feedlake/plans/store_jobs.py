@@ -35,8 +35,8 @@ def production_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_day_loads(spark: SparkSession, base_dir: str) -> dict[str, tuple[DataFrame, list[str], list[str]]]:
     """What the three loads write to the site day report: rows, the columns they own, and those that order their updates."""
     current = inputs.energy_current(spark, base_dir)
-    updated = current.groupBy("site_id", F.to_date("reading_time").alias("day")).agg(F.max("updated_at").alias("energy_updated_at"))
-    power = (inputs.power_current(spark, base_dir).groupBy("site_id", F.to_date("time_recorded").alias("day"))
+    updated = current.groupBy("site_id", "day").agg(F.max("updated_at").alias("energy_updated_at"))
+    power = (inputs.power_current(spark, base_dir).groupBy("site_id", "day")
              .agg(F.max("watts").alias("peak_watts"), F.max("updated_at").alias("power_updated_at")))
     five, _ = inputs.dated_forecasts(spark, base_dir)
     forecast = readings.newest_per_key(five, ["site_id", "day"], ["min_temp", "max_temp", "day_phrase"]).withColumnsRenamed(
@@ -63,7 +63,7 @@ def store_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and day, where the current-state energy table and the production log agree, and the energy that the log lacks."""
     folder = new_work_dir(spark, "store_reconciliation")
     current = inputs.energy_current(spark, base_dir).where("value is not null").select(
-        "site_id", F.col("reading_time").alias("time"), "value", F.to_date("reading_time").alias("day"))
+        "site_id", F.col("reading_time").alias("time"), "value", "day")
     log = forecasts.latest_per_key(inputs.production_log(spark, base_dir), ["site_id", "production_time"], "time_inserted").select(
         "site_id", F.col("production_time").alias("time"), F.col("production").alias("value"), F.to_date("production_time").alias("day"))
     stored = []
