@@ -82,6 +82,9 @@ def test_a_cycle_reads_no_history_outside_its_days(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
     landed = [read_landing(spark, base, name) for name in ("energy_readings", "power_readings", "forecast_payloads")]
     last = dt.datetime(2025, 10, 20, 14)
+    # a made-up power reading, as the hour may have none
+    landed[1] = landed[1].unionByName(spark.createDataFrame(
+        [(1, 1, last - dt.timedelta(minutes=30), "2025-10-20 09:00:00", 5.0)], landed[1].schema))
 
     def run(store, name, start, end, first):
         parts = [table.where((F.col("run_ts") >= ntz(start)) & (F.col("run_ts") < ntz(end))) for table in landed]
