@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from feedlake.llm.fm_index import FMIndex
 from feedlake.llm.tables import stored
-from feedlake.llm.words import ALPHANUMERIC, find_words, text_slices, word_hashes
+from feedlake.llm.words import ALPHANUMERIC, SHORT_SLICE_BYTES, find_words, text_slices, word_hashes
 
 #: Characters of item texts that are searched in one go and sent to every task.
 BLOCK_CHARS = 8_000_000
@@ -83,7 +83,7 @@ def _search(phrases, text_at: int, earlier_at: int | None):
         for batch in batches:
             earlier = batch.column(earlier_at).to_pylist() if earlier_at is not None else None
             found: list[dict] = []
-            for first, data, offsets in text_slices(batch.column(text_at)):
+            for first, data, offsets in text_slices(batch.column(text_at), SHORT_SLICE_BYTES):
                 words = find_words(data, offsets, ALPHANUMERIC)
                 hashes = word_hashes(words)
                 symbols = np.zeros(len(hashes), dtype=np.int64)

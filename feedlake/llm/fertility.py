@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from feedlake.llm.tables import stored
 from feedlake.llm.tokens import tokenizer_folder
-from feedlake.llm.words import SPACED, Words, find_words, mix, ngram_hashes, span_hashes, text_slices, word_hashes
+from feedlake.llm.words import SHORT_SLICE_BYTES, SPACED, Words, find_words, mix, ngram_hashes, span_hashes, text_slices, word_hashes
 
 PIECES_FILE = "piece_bpe_32k.model"
 SYMBOLS = b"#*$%&|<>"
@@ -66,27 +67,39 @@ class WordPieces:
     def __init__(self, folder: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES_FILE))
         self.is_byte = np.array([self._model.is_byte(k) for k in range(self._model.get_piece_size())])
-        self._known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without known words: sorted hashes, and where the pieces of each word begin and end."""
+        self._hashes, self._pieces = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)
+        self._begins = self._ends = np.empty(0, dtype=np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids = self._model.encode(words, num_threads=1)
+        ends = len(self._pieces) + np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        begins = np.append(len(self._pieces), ends)[:-1]
+        self._pieces = np.concatenate([self._pieces, np.fromiter(chain.from_iterable(ids), dtype=np.int32)])
+        hashes = np.concatenate([self._hashes, hashes])
+        order = np.argsort(hashes)
+        self._hashes = hashes[order]
+        self._begins, self._ends = np.concatenate([self._begins, begins])[order], np.concatenate([self._ends, ends])[order]
 
     def measures(self, words: Words) -> dict[str, np.ndarray]:
         """Per text: code points per token, share of byte-fallback tokens, and entropy of the tokens in bits."""
         texts = len(words.offsets) - 1
         different, first, inverse = np.unique(word_hashes(words, fold=False), return_index=True, return_inverse=True)
-        known, keys = self._known, different.tolist()
-        missing = [k for k, key in enumerate(keys) if key not in known]
-        if len(known) + len(missing) > MEMORY:
-            known.clear()
-            missing = range(len(keys))
-        raw = words.data.tobytes()
-        spans = zip(words.starts[first[missing]].tolist(), words.ends[first[missing]].tolist())
-        for k, ids in zip(missing, self._model.encode([raw[a:z].decode() for a, z in spans], num_threads=1)):
-            known[keys[k]] = np.array(ids, dtype=np.int32)
-        pieces = [known[key] for key in keys]
-        sizes = np.array([len(p) for p in pieces], dtype=np.int64)
-        flat, begin = np.concatenate([*pieces, np.empty(0, dtype=np.int32)]), np.cumsum(sizes) - sizes
-        count = sizes[inverse]
-        at = np.repeat(begin[inverse] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        token, text = flat[at], np.repeat(words.text, count)
+        missing = np.flatnonzero(np.searchsorted(self._hashes, different) == np.searchsorted(self._hashes, different, "right"))
+        if len(self._hashes) + len(missing) > MEMORY:
+            self._forget()
+            missing = np.arange(len(different))
+        if len(missing):
+            raw = words.data.tobytes()
+            spans = zip(words.starts[first[missing]].tolist(), words.ends[first[missing]].tolist())
+            self._learn(different[missing], [raw[a:z].decode() for a, z in spans])
+        known = np.searchsorted(self._hashes, different)
+        begin, count = self._begins[known][inverse], (self._ends - self._begins)[known][inverse]
+        at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        token, text = self._pieces[at], np.repeat(words.text, count)
         total = np.maximum(1, np.bincount(text, minlength=texts))
         pair, times = np.unique(text * np.int64(len(self.is_byte)) + token, return_counts=True)
         of = pair // len(self.is_byte)
@@ -102,7 +115,7 @@ def _measure(text_at: int, folder: str):
         pieces = WordPieces(folder)
         for batch in batches:
             parts = []
-            for _, data, offsets in text_slices(batch.column(text_at)):
+            for _, data, offsets in text_slices(batch.column(text_at), SHORT_SLICE_BYTES):
                 words = find_words(data, offsets, SPACED)
                 parts.append(text_counts(words) | pieces.measures(words))
             columns = [pa.array(np.concatenate([p[name] for p in parts]) if parts else [], kind)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import SLICES, summed
 from feedlake.llm.tables import stored, with_running_totals
-from feedlake.llm.words import SPACED, find_words, ngram_hashes, text_slices, word_hashes
+from feedlake.llm.words import SHORT_SLICE_BYTES, SPACED, find_words, ngram_hashes, text_slices, word_hashes
 
 #: Hash buckets of the two generative models.
 BUCKETS = 1 << 19
@@ -27,7 +27,7 @@ POWER = 20
 
 def _features(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row and bucket of every n-gram of whole texts."""
-    for first, data, offsets in text_slices(column):
+    for first, data, offsets in text_slices(column, SHORT_SLICE_BYTES):
         words = find_words(data, offsets, SPACED)
         grams = ngram_hashes(word_hashes(words), size)
         inside = words.text[: len(grams)] == words.text[size - 1 :]

@@ -28,12 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.tables import stored
-from feedlake.llm.words import SPACED, find_words, ngram_hashes, text_slices, word_hashes
+from feedlake.llm.words import SHORT_SLICE_BYTES, SPACED, find_words, ngram_hashes, text_slices, word_hashes
 from feedlake.operators.geo import connected_components
 from feedlake.session import ensure_checkpoint_dir
 
-#: Text bytes worked on at a time.
-TEXT_BYTES = 1 << 20
 #: Columns below this hash, a quarter of all, rule out rows.
 FIRST_COLUMNS = np.uint64(1 << 62)
 #: Slots of the fixed-size table of ids that still have to be compared (16 MB).
@@ -44,7 +42,7 @@ PARITY_WORDS = 8
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for _, data, offsets in text_slices(column, TEXT_BYTES):
+    for _, data, offsets in text_slices(column, SHORT_SLICE_BYTES):
         words = find_words(data, offsets, SPACED)
         hashes = word_hashes(words)
         shingles = ngram_hashes(hashes, size)

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 #: Text bytes worked on at a time; a longer single text is worked on alone.
 SLICE_BYTES = 4 << 20
+#: The same for steps that hold many numbers for each byte, so that a task needs little memory.
+SHORT_SLICE_BYTES = 1 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32

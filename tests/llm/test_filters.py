@@ -3,15 +3,19 @@
 import math
 import random
 import textwrap
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from feedlake.llm import fertility
 from feedlake.llm.fertility import quality_verdicts
 from feedlake.llm.importance import resample
 from feedlake.llm.licenses import TEMPLATES, scan_licenses
 from feedlake.llm.maxent import language_scores
 from feedlake.llm.quotations import quoted_conversations
+from feedlake.llm.tokens import tokenizer_folder
 from tests.llm.texts import SPACED, corpus, documents, fold
 
 
@@ -34,6 +38,17 @@ def _made_up(r, words, count):
     return " ".join(r.choice(words) for _ in range(count))
 
 
+def test_measuring_texts_takes_little_memory():
+    # made-up texts: 8 MB, of words that come again
+    texts = [" ".join(f"word{(k * n) % 5000}" for n in range(1, 1001)) for k in range(1, 901)]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    rows = sum(measured.num_rows for measured in fertility._measure(0, tokenizer_folder(None))(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and peak < 150e6
+
+
 def test_held_out_documents_are_told_apart(spark):
     r = random.Random(1)
     good, bad = [f"good{k}" for k in range(300)], [f"bad{k}" for k in range(300)]
