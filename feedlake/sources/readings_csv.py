@@ -51,13 +51,12 @@ def readings_validation(energy: DataFrame, power: DataFrame) -> DataFrame:
     ``energy`` and ``power`` have columns site_id, request_id, run_ts, reading_time,
     value. Reasons, first match wins: ``bad_time``, ``ambiguous_time`` (the poll gives
     its valid time two or more different values), ``duplicate`` (landed more than once
-    identically; ``copies`` counts the occurrences). The rows are shuffled once, on
-    ``(feed, site_id, request_id, reading_time)``, which serves the copy count and the
-    ambiguity check alike.
+    identically; ``copies`` counts the occurrences). The rows are shuffled once, by poll,
+    which serves the copy count and the ambiguity check alike. Rows of one poll resemble
+    each other, so they stay small on the way.
     """
-    rows = (energy.withColumn("feed", F.lit("energy"))
-            .unionByName(power.withColumn("feed", F.lit("power")))
-            .repartition("feed", "site_id", "request_id", "reading_time"))
+    rows = readings.spread(energy.withColumn("feed", F.lit("energy")).unionByName(power.withColumn("feed", F.lit("power"))),
+                           "feed", "site_id", "request_id")
     keys = ["feed", "site_id", "request_id", "reading_time"]
     counted = rows.groupBy(*keys, "run_ts", "value").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*keys)

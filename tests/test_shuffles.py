@@ -7,6 +7,7 @@ import pytest
 from feedlake.operators import energy, readings
 from feedlake.plans import report_jobs
 from feedlake.plans.cycle import Store
+from feedlake.sources.readings_csv import readings_validation
 from feedlake.streaming import sinks
 
 
@@ -42,6 +43,12 @@ def test_distinct_readings_are_shuffled_before_they_are_compared(polls):
     assert typed.count() == polls.count()
 
 
+def test_validation_deals_polls_over_a_fixed_number_of_tasks(polls):
+    found = readings_validation(polls.union(polls), polls.limit(0))
+    assert plan_of(found).count("Exchange ") == plan_of(found).count("REPARTITION_BY_NUM") == 1
+    assert {(r.reason, r.copies) for r in found.collect()} == {("duplicate", 2)} and found.count() == polls.count()
+
+
 def test_production_log_shuffles_readings_once(polls):
     log = readings.production_log(readings.typed_readings(polls, distinct=False))
     plan = plan_of(log)
