@@ -55,6 +55,13 @@ def test_production_log_shuffles_readings_once(polls):
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Scan ")
 
 
+def test_production_log_joins_readings_where_they_are(spark, polls, tmp_path):
+    polls.write.parquet(str(tmp_path / "polls"))
+    log = readings.production_log(readings.typed_readings(spark.read.parquet(str(tmp_path / "polls")), distinct=False))
+    assert plan_of(log).split("Join ")[0].endswith("ShuffledHash")
+    assert log.count() == 2 * (48 + 5)
+
+
 def test_clusters_read_stored_profiles(spark, data_dir):
     clusters = report_jobs.site_profile_clusters(spark, f"{data_dir}/sf0.001")
     assert clusters.inputFiles() and all("site_profiles" in name for name in clusters.inputFiles())
