@@ -121,10 +121,10 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if repeated is not None:
         raise ValueError(f"the batch holds a key more than once: {repeated.asDict()}")
     exists = path_exists(spark, path)
-    days = [row[0] for row in staged.select(partition_col).distinct().collect()]
-    target = (in_partitions(spark.read.schema(batch.schema).parquet(path), partition_col, days) if exists
-              else spark.createDataFrame([], batch.schema))
-    stage_overwrite(upsert_changes(target, staged, keys, order), changes_path)
+    days = [row[0] for row in staged.select(partition_col).distinct().collect()] if exists else []
+    target = in_partitions(spark.read.schema(batch.schema).parquet(path), partition_col, days) if exists else None
+    # every row of a first batch is new: nothing to shuffle and compare
+    stage_overwrite(upsert_changes(target, staged, keys, order) if exists else staged, changes_path)
     changes = spark.read.schema(batch.schema).parquet(changes_path)
     n_changed = changes.count()
     if n_changed == 0:

@@ -7,6 +7,7 @@ import pytest
 from feedlake.operators import energy, readings
 from feedlake.plans import report_jobs
 from feedlake.plans.cycle import Store
+from feedlake.sinks import tables
 from feedlake.sources.readings_csv import readings_validation
 from feedlake.streaming import sinks
 
@@ -62,6 +63,16 @@ def test_production_log_joins_readings_where_they_are(spark, polls, tmp_path):
     assert log.count() == 2 * (48 + 5)
 
 
+def test_first_upsert_compares_with_nothing(spark, polls, tmp_path, monkeypatch):
+    compared = []
+    monkeypatch.setattr(tables, "upsert_changes", lambda *args, whole=tables.upsert_changes: compared.append(1) or whole(*args))
+    state = readings.current_state(readings.typed_readings(polls, distinct=False))
+    written = [tables.upsert_table(spark, str(tmp_path / "table"), state, ["site_id", "reading_time"], ["updated_at", "request_id"],
+                                   "day", str(tmp_path / f"changes{k}")) for k in range(2)]
+    assert written == [96, 0] and len(compared) == 1
+    assert spark.read.parquet(str(tmp_path / "table")).count() == spark.read.parquet(str(tmp_path / "changes0")).count() == 96
+
+
 def test_clusters_read_stored_profiles(spark, data_dir):
     clusters = report_jobs.site_profile_clusters(spark, f"{data_dir}/sf0.001")
     assert clusters.inputFiles() and all("site_profiles" in name for name in clusters.inputFiles())
