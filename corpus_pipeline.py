@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import decontaminate, fertility, importance, jaccard, jobs, packing
-from feedlake.llm.tables import read_table, stored
+from feedlake.llm.tables import id_finder, read_table, stored
 
 #: Column that names a row within a stage.
 KEY = "stage_key"
@@ -34,9 +34,21 @@ def _keyed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("doc_id"), "text", "lang")
 
 
-def _only(docs: DataFrame, kept: DataFrame, key: Column) -> DataFrame:
-    """The documents whose keys are the ``doc_id`` of ``kept``."""
-    return docs.withColumn(KEY, key).join(kept.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").select(docs.columns)
+def _chosen(docs: DataFrame, judged: DataFrame, key: Column, one_each: bool = False) -> DataFrame:
+    """The documents whose keys, the ``doc_id`` of ``judged``, have a row that is ``kept``; with ``one_each``, one row of each.
+
+    Few texts are shuffled: a table of fixed size names the keys that may be rejected or repeated, and only their documents
+    are looked up. The others stay where they are.
+    """
+    keys = stored(judged.groupBy(F.col("doc_id").alias(KEY)).agg(F.coalesce(F.bool_or("kept"), F.lit(False)).alias("kept"),
+                                                                 F.count(F.lit(1)).alias("rows")), "judged_keys")
+    rejected = keys.where("not kept")
+    may_hold = id_finder((keys.where("not kept or rows > 1") if one_each else rejected).select(F.col(KEY).alias("id")))
+    keyed, is_open = docs.withColumn(KEY, key), F.arrow_udf(may_hold, "boolean")(key)
+    looked_up = keyed.where(is_open).join(rejected, KEY, "left_anti")
+    if one_each:
+        looked_up = looked_up.dropDuplicates([KEY])
+    return keyed.where(~is_open).select(docs.columns).unionAll(looked_up.select(docs.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,22 +56,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     NULL and empty texts are rejected.
     """
-    return _only(docs, fertility.quality_verdicts(_keyed(docs, _text_key())).where("kept"), _text_key())
+    return _chosen(docs, fertility.quality_verdicts(_keyed(docs, _text_key())), _text_key())
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents that do not read like those labelled good and not toxic; without such labels, none."""
-    wanted = docs.join(jobs.wanted_documents(spark, sf_dir), "doc_id", "left_semi").select(_text_key().alias("doc_id"))
-    return _only(docs, importance.resample(_keyed(docs, _text_key()), wanted).where("kept"), _text_key())
+    named = docs.select("doc_id", _text_key().alias(KEY))
+    wanted = named.join(jobs.wanted_documents(spark, sf_dir), "doc_id", "left_semi").select(F.col(KEY).alias("doc_id"))
+    return _chosen(docs, importance.resample(_keyed(docs, _text_key()), wanted), _text_key())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares at least 80 hundredths of its five-word shingles."""
-    groups = jaccard.jaccard_groups(_keyed(docs, _document_key()), size=5, percent=80).where("doc_id = component_id")
-    rows = stored(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept_documents")
-    # only rows that repeat are shuffled with their texts
-    repeated = _only(docs, rows.where("rows > 1"), _document_key()).withColumn(KEY, _document_key()).dropDuplicates([KEY])
-    return _only(docs, rows.where("rows = 1"), _document_key()).unionAll(repeated.select(docs.columns))
+    groups = jaccard.jaccard_groups(_keyed(docs, _document_key()), size=5, percent=80)
+    return _chosen(docs, groups.withColumn("kept", F.col("doc_id") == F.col("component_id")), _document_key(), one_each=True)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

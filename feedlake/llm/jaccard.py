@@ -27,15 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import stored
+from feedlake.llm.tables import id_finder, stored
 from feedlake.llm.words import SHORT_SLICE_BYTES, SPACED, find_words, ngram_hashes, text_slices, word_hashes
 from feedlake.operators.geo import connected_components
 from feedlake.session import ensure_checkpoint_dir
 
 #: Columns below this hash, a quarter of all, rule out rows.
 FIRST_COLUMNS = np.uint64(1 << 62)
-#: Slots of the fixed-size table of ids that still have to be compared (16 MB).
-ID_SLOTS = 1 << 27
 #: 64-bit words of a set's parity sketch.
 PARITY_WORDS = 8
 
@@ -86,16 +84,6 @@ def _lone_columns(summary: DataFrame) -> DataFrame:
             .groupBy("low").agg(F.count(F.lit(1)).alias("lone")))
 
 
-def _id_bits(ids: DataFrame) -> np.ndarray:
-    """A table of fixed size that tells for every id whether it may be among ``ids``."""
-    slot = F.pmod(F.col("id"), F.lit(ID_SLOTS))
-    words = ids.groupBy(F.floor(slot / 32).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(id, {ID_SLOTS}) % 32))")).alias("bits"))
-    table = np.zeros(ID_SLOTS // 32, dtype=np.uint32)
-    found = words.toPandas()
-    table[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
-    return table
-
-
 def _parity(shingles: np.ndarray) -> list[int]:
     """For each of a fixed number of bits, whether the set has an odd number of shingles there.
 
@@ -105,12 +93,11 @@ def _parity(shingles: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _whole_sets(size: int, bits):
-    """The sets of the documents whose ids ``bits`` may hold."""
+def _whole_sets(size: int, wanted):
+    """The sets of the documents whose ids may be ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False) % ID_SLOTS
-            batch = batch.filter(pa.array((bits.value[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1))
+            batch = batch.filter(wanted(batch.column(0)))
             sets = list(_sets(batch.column(1), size))
             sums = [_checksums(s) for s in sets]
             yield pa.record_batch([batch.column(0), *[pa.array([pair[k] for pair in sums], pa.int64()) for k in (0, 1)],
@@ -202,8 +189,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     alone = F.coalesce("lone", F.lit(0)) <= F.floor((100 - percent) * F.col("n") / 100)
     candidates = stored(classes.join(_lone_columns(summary), "low", "left").where(alone)
                         .select(F.col("head").alias("id"), "low", "high", "node"), "jaccard_candidates")
-    bits = spark.sparkContext.broadcast(_id_bits(candidates))
-    sets = stored(texts.mapInArrow(_whole_sets(size, bits), "id long, low long, high long, shingles array<long>, parity array<long>")
+    sets = stored(texts.mapInArrow(_whole_sets(size, id_finder(candidates)), "id long, low long, high long, shingles array<long>, parity array<long>")
                   .join(candidates, ["id", "low", "high"]).dropDuplicates(["node"]).select("node", "shingles", "parity"), "jaccard_sets")
 
     # an id with several different texts connects their sets

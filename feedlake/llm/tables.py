@@ -1,12 +1,19 @@
-"""Helpers shared by the text operators: stored intermediate tables and running totals over a global order."""
+"""Helpers shared by the text operators: stored intermediate tables, id lookups and running totals over a global order."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.session import new_work_dir
 
+#: Slots of the fixed-size table of ids (16 MB).
+ID_SLOTS = 1 << 27
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` (a Parquet file or folder) of a data folder."""
@@ -27,6 +34,23 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def id_finder(ids: DataFrame) -> Callable[[pa.Array], pa.Array]:
+    """A function for use in tasks that tells for each id whether it may be among the column ``id`` of ``ids``.
+
+    Every id of ``ids`` is found, whatever their number, and few others. NULL counts as 0.
+    """
+    slot = F.pmod(F.col("id"), F.lit(ID_SLOTS))
+    words = ids.groupBy(F.floor(slot / 32).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(id, {ID_SLOTS}) % 32))")).alias("bits"))
+    table, found = np.zeros(ID_SLOTS // 32, dtype=np.uint32), words.toArrow()
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+    bits = ids.sparkSession.sparkContext.broadcast(table)
+
+    def may_hold(column: pa.Array) -> pa.Array:
+        slots = column.fill_null(0).to_numpy(zero_copy_only=False) % ID_SLOTS
+        return pa.array((bits.value[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1)
+    return may_hold
+
+
 def with_running_totals(df: DataFrame, order: list[str], sums: dict[str, str], name: str) -> DataFrame:
     """Add the running and whole number of rows and sums of columns, over one order of all rows.
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedlake.llm.decontaminate import find_passages
@@ -56,3 +57,15 @@ def test_rejecting_stages_keep_clean_documents_without_an_id(spark, folder):
     assert ids(ruled).count(None) == 1 and ruled.count() >= 140 and ruled.where("text = 'too short'").count() == 0
     chosen = corpus_pipeline.quality_classifier(spark, docs.where("length(text) > 9"), folder)
     assert ids(chosen).count(None) == 1 and chosen.where("doc_id % 4 = 0").count() <= 2 and chosen.count() >= 130
+
+
+def test_texts_that_stay_are_not_shuffled(spark):
+    rows = [(k, f"text {k}") for k in range(400)] + [(7, "text 7"), (8, "text 8")]
+    judged = spark.createDataFrame([(k, k % 10 > 0) for k, _ in rows], "doc_id long, kept boolean")
+    docs, key = documents(spark, rows), F.col("doc_id")
+    kept = corpus_pipeline._chosen(docs, judged, key)
+    assert ids(kept) == sorted((k for k, _ in rows if k % 10), key=str)
+    assert ids(corpus_pipeline._chosen(docs, judged, key, one_each=True)) == sorted((k for k in range(400) if k % 10), key=str)
+    # the branch of the texts that stay reads and filters only
+    branches = kept._jdf.queryExecution().optimizedPlan().children()
+    assert "Join" not in branches.head().toString() and "Join" in branches.last().toString()
