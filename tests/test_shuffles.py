@@ -31,6 +31,14 @@ def test_daily_energy_shuffles_readings_once(polls):
     assert {(r.site_id, r.day.day, r.energy_kwh) for r in daily.collect()} == {(s, d, (48 + 276) / 1000) for s in (1, 2) for d in (1, 2)}
 
 
+def test_tasks_grow_with_the_readings(polls, monkeypatch):
+    per_task = polls.count() // 20
+    monkeypatch.setattr(readings, "TASK_ROWS", per_task)
+    current = readings.current_state(readings.typed_readings(polls, distinct=False))
+    assert "REPARTITION_BY_NUM" in plan_of(current) and f", {polls.count() // per_task + 1})" in plan_of(current)
+    assert current.count() == 96
+
+
 def test_revisions_shuffle_readings_before_they_are_grouped(polls):
     per_poll = readings.unambiguous_polls(readings.typed_readings(polls, distinct=False))
     stats = energy.revision_stats(per_poll)
