@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.session import ensure_checkpoint_dir
+from feedlake.sinks import tables
 
 #: Forecasts reach this many days ahead at most.
 DAYS_AHEAD = 10
@@ -68,20 +68,20 @@ def expected_generation(labels: DataFrame, targets: DataFrame, five_day: DataFra
     the others, or, without a known capacity, as the average site. Sites that are not registered
     count as lying on the equator, where the season matters least.
     """
-    ensure_checkpoint_dir(labels.sparkSession)
+    five_day = tables.stored(five_day.select("site_id", "day", "run_ts", "request_id", "day_phrase"), "forecast_conditions")
     latitudes = (sites.select("site_id", "latitude", "capacity_kw")
                  .join(labels.select("site_id").union(targets.select("site_id")).distinct(), "site_id", "right").na.fill({"latitude": 0.0}))
     size = F.avg(F.col("energy_kwh") / F.col("sun")).over(Window.partitionBy("site_id"))
-    days = (labels.where("energy_kwh is not null").join(latitudes, "site_id").withColumn("sun", sun_factor("day", "latitude"))
+    days = tables.stored(labels.where("energy_kwh is not null").join(latitudes, "site_id").withColumn("sun", sun_factor("day", "latitude"))
             .withColumn("size", size).where("size > 0").withColumn("weather", F.col("energy_kwh") / (F.col("size") * F.col("sun")))
-            .select("site_id", "day", "energy_kwh", "sun", "weather", "capacity_kw").checkpoint())
+            .select("site_id", "day", "energy_kwh", "sun", "weather", "capacity_kw"), "labelled_days")
 
     meant = (five_day.where(F.datediff("day", F.to_date("run_ts")).between(1, 3)).join(days, ["site_id", "day"])
              .groupBy("day_phrase").agg(F.avg("weather").alias("value")))
-    signals = (_known_signal(daily.withColumn("value", F.col("cloud_pct") / 100.0), "cloud")
+    signals = tables.stored(_known_signal(daily.withColumn("value", F.col("cloud_pct") / 100.0), "cloud")
                .join(_known_signal(five_day.join(meant, "day_phrase"), "condition"), ["site_id", "day", "ahead"], "full_outer")
                .withColumn("lead", F.least("cloud_lead", "condition_lead"))
-               .select("site_id", "day", "ahead", "lead", *SIGNALS).checkpoint())
+               .select("site_id", "day", "ahead", "lead", *SIGNALS), "forecast_signals")
     # the newest forecast of a training row is exactly so old: older ones are rows of their own
     training = signals.where("lead = ahead").join(days, ["site_id", "day"])
     means = training.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in SIGNALS]).first()

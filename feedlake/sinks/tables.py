@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.session import new_work_dir
+
 
 def _file_system(spark: SparkSession, path: str):
     """The path and its file system, as Hadoop objects of the session."""
@@ -43,6 +45,13 @@ def stage_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder and read it back, for steps that use it several times."""
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    stage_overwrite(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows grouped by the output partitions before a partitioned write.
 

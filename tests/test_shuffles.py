@@ -96,3 +96,11 @@ def test_distinct_append_compares_with_its_own_days(spark, polls, tmp_path):
     handler(polls.union(later), 1)
     handler(later, 2)
     assert handler.read(spark, polls.schema).count() == polls.count() + 1
+
+
+@pytest.mark.parametrize("job", [report_jobs.daily_energy_forecast_model, report_jobs.generation_outlook])
+def test_forecasts_of_energy_group_readings_once(spark, data_dir, monkeypatch, job):
+    grouped = []
+    monkeypatch.setattr(tables, "stored", lambda df, name, whole=tables.stored: grouped.append((name, plan_of(df))) or whole(df, name))
+    assert "REPARTITION_BY_NUM" not in plan_of(job(spark, f"{data_dir}/sf0.001"))
+    assert [name for name, plan in grouped if "REPARTITION_BY_NUM" in plan] == ["daily_energy"]
