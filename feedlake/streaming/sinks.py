@@ -81,7 +81,8 @@ class CurrentStateUpsert:
         spark = batch.sparkSession
         raw = _stage(readings.as_value(batch, self.value_col), self.store.scratch("batch", f"{self.name}-{batch_id}"))
         _write_batch_partition(readings.bad_rows(raw).withColumn("reason", F.lit("bad_time")), self.store.rejects(self.name), batch_id)
-        rows = readings.typed_readings(raw).withColumn("day", F.to_date("reading_time"))
+        # copies of a row need no comparison here: they count once wherever the rows are used
+        rows = readings.typed_readings(raw, distinct=False).withColumn("day", F.to_date("reading_time"))
         days = [row[0] for row in rows.select("day").distinct().collect()]
         if not days:
             return
@@ -113,10 +114,10 @@ class CurrentStateUpsert:
 
         withdrawn = polls.where("contradicts").select(*key).distinct()
         newer = polls.where(~F.col("ambiguous") & F.col("_known").isNull() & (F.col("_newest").isNull() | (position > F.col("_newest"))))
-        changes = readings.newest_per_key(newer, key, ["value"]).join(withdrawn, key, "left_anti")
-        changes = changes.select("site_id", F.col("reading_time").alias(self.time_name), F.col("value").alias(self.value_name),
+        newest = _stage(readings.newest_per_key(newer, key, ["value"]), self.store.scratch("newest", f"{self.name}-{batch_id}"))
+        changes = newest.join(withdrawn, key, "left_anti").select("site_id", F.col("reading_time").alias(self.time_name), F.col("value").alias(self.value_name),
                                  F.col("run_ts").alias("updated_at"), "request_id", F.to_date("reading_time").alias("day"))
-        touched = newer.select(*key).distinct()
+        touched = newest.select(*key)
         if not withdrawn.isEmpty():
             changes = changes.unionByName(readings.current_state(self._seen(spark, withdrawn), self.time_name, self.value_name))
             touched = touched.union(withdrawn).distinct()
