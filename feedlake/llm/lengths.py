@@ -16,7 +16,7 @@ def _lengths(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = ByteTokens(folder)
         for batch in batches:
-            yield pa.record_batch([pa.array([len(ids) // 4 for ids in encoded(batch.column(0).to_pylist(), tokens)], pa.int64())],
+            yield pa.record_batch([pa.array([len(ids) // 4 for ids in encoded(batch.column(0), tokens)], pa.int64())],
                                   ["length"])
     return run
 

@@ -25,7 +25,7 @@ def _pieces(capacity: int, folder: str):
         tokens, end = ByteTokens(folder), np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1).to_pylist(), tokens)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1), tokens)):
                 ids += end
                 total, start = len(ids) // 4, 0
                 length = total % capacity or capacity

@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -15,8 +16,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The vocabulary's own mark for the end of a text; it is one token wherever it stands in a text.
 END_MARK, END_MARK_ID = "<|endoftext|>", 50256
-#: Words remembered at a time.
-MEMORY = 400_000
+#: Words remembered at a time, and the characters of the longest; every task holds them beside its texts.
+MEMORY, LONGEST = 100_000, 40
 
 # a space that does not begin a word: there a text cannot be cut at its spaces
 _LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -46,17 +47,19 @@ class ByteTokens:
         known = self._known
         ids = [known.get(word) for word in words]
         if None in ids:
-            if len(known) > MEMORY:
-                known.clear()
             for k, word in enumerate(words):
                 if ids[k] is None:
-                    ids[k] = known[word] = self._plain(" " + word)
+                    ids[k] = known.get(word) or self._plain(" " + word)
+                    if len(word) <= LONGEST:
+                        if len(known) >= MEMORY:
+                            known.clear()
+                        known[word] = ids[k]
         return self._plain(first) + b"".join(ids)
 
 
-def encoded(texts: Iterator[str | None], tokens: ByteTokens) -> Iterator[bytes]:
-    """Ids of each text; NULL counts as an empty text."""
-    return (tokens.encode(text) if text else b"" for text in texts)
+def encoded(texts: pa.Array, tokens: ByteTokens) -> Iterator[bytes]:
+    """Ids of each text, one text after the other; NULL counts as an empty text."""
+    return (tokens.encode(text.as_py() or "") for text in texts)
 
 
 def tokenizer_folder(folder: str | None) -> str:

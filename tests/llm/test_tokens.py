@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -29,6 +30,16 @@ def test_ids_equal_the_tokenizer():
     assert [np.frombuffer(tokens.encode(t or ""), dtype="<u4").tolist() for t in texts] == plain_ids(texts)
 
 
+def test_remembered_words_take_little_memory():
+    tokens, texts = ByteTokens(FOLDER), [" ".join(f"w{k}" for k in range(n, n + 1000)) for n in range(0, 300_000, 1000)]
+    tracemalloc.start()
+    for text in [*texts, "a " + "long" * 1_000_000]:
+        tokens.encode(text)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 25_000_000
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rows = corpus()
     packed = pack_documents(documents(spark, rows), capacity=256).toPandas()
