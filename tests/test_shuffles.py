@@ -31,6 +31,21 @@ def test_daily_energy_shuffles_readings_once(polls):
     assert {(r.site_id, r.day.day, r.energy_kwh) for r in daily.collect()} == {(s, d, (48 + 276) / 1000) for s in (1, 2) for d in (1, 2)}
 
 
+def test_current_state_holds_readings_once_in_a_task(polls):
+    current = readings.current_state(readings.typed_readings(polls, distinct=False))
+    plan = plan_of(current)
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+    assert {(r.value, r.updated_at.hour) for r in current.collect()} == {(float(2 + hour), 2) for hour in range(24)}
+
+
+@pytest.mark.parametrize("values, ambiguous", [([1.0, 1.0], False), ([None, None], False), ([0.0, -0.0], False), ([1.0, 2.0], True), ([1.0, None], True)])
+def test_a_poll_is_ambiguous_when_its_values_differ(spark, values, ambiguous):
+    # made-up rows of one quarter hour in one poll
+    rows = [(1, 1, dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 2), value) for value in values]
+    typed = spark.createDataFrame(rows, "site_id long, request_id long, run_ts timestamp_ntz, reading_time timestamp_ntz, value double")
+    assert [(r.value, r.ambiguous) for r in readings.poll_values(typed).collect()] == [(max((v for v in values if v is not None), default=None), ambiguous)]
+
+
 def test_tasks_grow_with_the_readings(polls, monkeypatch):
     per_task = polls.count() // 20
     monkeypatch.setattr(readings, "TASK_ROWS", per_task)
