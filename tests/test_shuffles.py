@@ -46,7 +46,7 @@ def test_a_poll_is_ambiguous_when_its_values_differ(spark, values, ambiguous):
     assert [(r.value, r.ambiguous) for r in readings.poll_values(typed).collect()] == [(max((v for v in values if v is not None), default=None), ambiguous)]
 
 
-@pytest.mark.parametrize("report", [energy.fleet_output])
+@pytest.mark.parametrize("report", [energy.fleet_output, energy.clock_shift])
 def test_reports_hold_no_table_of_quarter_hours(spark, polls, report):
     sites = spark.createDataFrame([(1, "UTC", 0.0, 5.0), (2, "UTC", 0.0, 5.0)], "site_id long, timezone string, longitude double, capacity_kw double")
     plan = plan_of(report(readings.current_state(readings.typed_readings(polls, distinct=False)), sites))
